@@ -1,5 +1,7 @@
 """Calendar parts of epoch seconds. None of them depends on the session's time zone."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,12 @@ def hour_start(seconds: Column) -> Column:
 def rollover_period(day: Column, first: int = FIRST_PERIOD, month_days: int = MONTH_DAYS) -> Column:
     """Count days on across one month end: a day before `first` belongs to the next month."""
     return F.when(day < first, day + month_days).otherwise(day)
+
+
+def appearance_order(src: Column, seconds: Column, identifier: Column) -> Column:
+    """One decimal that sorts like (src, seconds, identifier), for times within a billion years.
+
+    The minimum of a number is found in a hash table, whereas that of a struct needs a sort.
+    """
+    moment = (src.cast("long") * 10**17 + seconds).cast("decimal(18, 0)")
+    return moment * F.lit(Decimal(2**64)) + identifier

@@ -3,7 +3,7 @@
 import logging
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from clickmill.functions.probability import clip, sigmoid
 from clickmill.models.settings import Boosting
 from clickmill.models.trees import ROOT, Model, Node, build_tree, log_odds
+from clickmill.session import Item, Result, run_side_by_side
 
 # The first fit runs for this many times the patience; each further one is twice as long.
 FIRST_FIT_PATIENCES = 4
+TASKS_PER_CORE = 4
 
 _NODE_LINE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: (\S+))$", re.MULTILINE)
 
@@ -94,6 +96,19 @@ def fit_and_validate(
         rounds = min(settings.max_rounds, 2 * rounds)
 
 
+def fit_each(
+    examples: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a fit per item, together while the examples are too few to keep the cluster busy.
+
+    Every running fit caches its own copy of the rows, so large ones run one after the other.
+    """
+    spark = examples.sparkSession
+    wanted_tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = math.ceil(wanted_tasks / max(examples.rdd.getNumPartitions(), 1))
+    return run_side_by_side(spark, fit, items, at_once)
+
+
 def probabilities(fits: Sequence[Fit]) -> Column:
     """An array of each fit's click probability for `features`, strictly between 0 and 1."""
     each_log_odds = log_odds(F.col("features"), [fit.model for fit in fits])

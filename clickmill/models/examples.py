@@ -81,7 +81,7 @@ def with_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
 def training_examples(
     vectors: DataFrame, n_cells: int, folds: DataFrame | None = None
 ) -> DataFrame:
-    """Store labelled vectors for boosting, with their `fold` if `folds` are given.
+    """Store vectors for boosting, with the `fold` of their impression if `folds` are given.
 
     Copies of a row become one row with a `weight`. `n_cells` is the number of rows times the
     size of their vectors.

@@ -38,6 +38,20 @@ def fold_losses(predictions: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame, impressions: DataFrame, n_bands: int = 20) -> DataFrame:
+    """Each run's mean prediction beside the click share, in equally wide bands of probability."""
+    band = F.least(F.floor(F.col("prob") * n_bands), F.lit(n_bands - 1)).cast("int")
+    return (
+        with_clicks(predictions, impressions)
+        .groupBy("run_id", band.alias("band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("prob").alias("mean_prob"),
+            F.avg("click").alias("click_share"),
+        )
+    )
+
+
 def align_runs(
     predictions: DataFrame, impressions: DataFrame
 ) -> tuple[DataFrame, dict[int, Column]]:

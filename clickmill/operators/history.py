@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.numeric import rounded_rate
 from clickmill.functions.probability import clip
-from clickmill.operators.keys import Keys, aggregate_keys, attach, key_columns
+from clickmill.operators.keys import Keys, aggregate_keys, key_columns, key_lookups
+from clickmill.operators.lookup import Lookup, join_lookups
 from clickmill.presets import FIRST_PERIOD, LAST_PERIOD
 from clickmill.schema import UNLABELLED
 
@@ -79,10 +80,20 @@ def rate_names(keys: Keys) -> list[str]:
     return [f"{key}_rate" for key in keys]
 
 
+def rate_lookups(rows: DataFrame, keys: Keys, rule: HistoryRule = ONE_WEEK) -> list[Lookup]:
+    """The lookups that give `rows` their own historical rates."""
+    rates = observed_rates(click_totals(rows, keys, rule), rule)
+    return key_lookups(rows, rates, keys, "rate", name="{}_rate", by=[rule.time])
+
+
 def add_rates(rows: DataFrame, keys: Keys, rule: HistoryRule = ONE_WEEK) -> DataFrame:
     """Add `<key>_rate` for every key. An empty history gives 0, and a null key gives null."""
-    rates = observed_rates(click_totals(rows, keys, rule), rule)
-    return attach(rows, rates, keys, "rate", name="{}_rate", by=[rule.time])
+    return join_lookups(rows, *rate_lookups(rows, keys, rule))
+
+
+def totals_before(totals: DataFrame, cutoff: int, inclusive: bool = False) -> DataFrame:
+    """Each key value's rows and label sum before a period; a value without any has zeros."""
+    return _sum_history(totals, F.col("period") < cutoff + inclusive)
 
 
 def rate_table(totals: DataFrame, first: int = FIRST_PERIOD, last: int = LAST_PERIOD) -> DataFrame:
@@ -90,18 +101,9 @@ def rate_table(totals: DataFrame, first: int = FIRST_PERIOD, last: int = LAST_PE
 
     This is the table to serve rates from, as new rows may bring any value in any period.
     """
-    target = F.col("target")
-    in_history = F.col("period") < F.greatest(target, F.lit(first + 1))
-    return (
-        totals.withColumn("target", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .groupBy(*key_columns(totals), target)
-        .agg(
-            F.sum(F.when(in_history, F.col("n_counted")).otherwise(0)).alias("n_rows"),
-            F.sum(F.when(in_history, F.col("label_sum")).otherwise(0)).alias("label_sum"),
-        )
-        .withColumnRenamed("target", "period")
-        .withColumn("rate", rounded_rate(F.col("label_sum"), F.col("n_rows")))
-    )
+    targeted = totals.withColumn("target", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    in_history = F.col("period") < F.greatest("target", F.lit(first + 1))
+    return _sum_history(targeted, in_history, "target").withColumnRenamed("target", "period")
 
 
 def rate_log_loss(labelled: DataFrame, keys: Keys, rule: HistoryRule = ONE_WEEK) -> DataFrame:
@@ -122,3 +124,14 @@ def rate_log_loss(labelled: DataFrame, keys: Keys, rule: HistoryRule = ONE_WEEK)
             (F.sum(loss) / F.sum(n_rows)).alias("log_loss"),
         )
     )
+
+
+def _sum_history(totals: DataFrame, in_history: Column, *by: str) -> DataFrame:
+    return (
+        totals.groupBy(*key_columns(totals), *by)
+        .agg(
+            F.sum(F.when(in_history, F.col("n_counted")).otherwise(0)).alias("n_rows"),
+            F.sum(F.when(in_history, F.col("label_sum")).otherwise(0)).alias("label_sum"),
+        )
+        .withColumn("rate", rounded_rate(F.col("label_sum"), F.col("n_rows")))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.lookup import DEMAND, Lookup, entry_bytes, join_lookups
-from clickmill.session import checkpoint
+from clickmill.session import checkpoint, stage
 
 # Column names, each a key by itself, or key names with the columns that make up each key.
 Keys = Sequence[str] | Mapping[str, Sequence[str]]
@@ -21,6 +21,7 @@ VALUE = ("number", "text")
 SECOND_VALUE = ("number_2", "text_2")
 KEY = ("key_name", *VALUE)
 
+_CHEAP_READ_BYTES = 256 * 1024**2
 _WHOLE_NUMBER_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
 
 
@@ -83,6 +84,7 @@ def key_lookups(
     demand = [f"n_rows AS {DEMAND}"] if "n_rows" in table.columns else []
     stored = checkpoint(table.selectExpr(*key_columns(table), *by, f"{value} AS _value", *demand))
     sizes = dict(stored.groupBy("key_name").agg(F.sum(entry_bytes(stored))).collect())
+    stored = _for_repeated_reads(stored, sum(sizes.values()), len(sizes))
     lookups = []
     for key_name, used in _places(rows, keys).items():
         entries = stored.where(F.col("key_name") == key_name).selectExpr(
@@ -107,6 +109,13 @@ def attach(
     return join_lookups(rows, *key_lookups(rows, table, keys, value, name, by))
 
 
+def _for_repeated_reads(stored: DataFrame, n_bytes: int, n_reads: int) -> DataFrame:
+    """Every key reads the table once. A large one is laid out so that each skips the others."""
+    if n_bytes * n_reads <= _CHEAP_READ_BYTES:
+        return stored.coalesce(1)
+    return stage(stored.sortWithinPartitions("key_name"))
+
+
 def _places(rows: DataFrame, keys: Keys) -> dict[str, dict[str, str]]:
     """For each key, which column of a key table holds which column of the rows."""
     types = dict(rows.dtypes)

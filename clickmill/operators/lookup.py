@@ -23,6 +23,11 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 DEMAND = "_demand"
 ROW_ID = "_row_id"
 
+# Spark generates one Java method for a chain of joins, and the JVM never compiles one beyond
+# 8,000 bytes. A coalesce that merges nothing ends the method and moves no rows.
+JOINS_PER_METHOD = 20
+_MORE_PARTITIONS_THAN_ANY_TABLE = 10**8
+
 _ENTRY_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -73,8 +78,10 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     budget = broadcast_budget(rows.sparkSession)
     joined = rows
     tails = {}
-    for lookup in lookups:
+    for n_joined, lookup in enumerate(lookups):
         on = list(lookup.on)
+        if n_joined and n_joined % JOINS_PER_METHOD == 0:
+            joined = joined.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
         if lookup.n_bytes <= budget:
             joined = joined.join(F.broadcast(lookup.entries.drop(DEMAND)), on, "left")
             continue

@@ -40,12 +40,9 @@ def merge_labelled_lines(table: VersionedTable, accepted: DataFrame) -> None:
     )
     is_later = F.col("stored_line.file_id").isNull() | (F.struct(*_LINE) > F.col("stored_line"))
     was_there = F.col("stored_action").isin("kept", "replaced")
-    changes = (
-        latest.join(stored, "instance_id", "left")
-        .where(is_later)
-        .select(*latest.columns, F.when(was_there, "replaced").otherwise("inserted").alias("action"))
-    )
-    table.upsert(changes, ["instance_id"])
+    action = F.when(was_there, "replaced").otherwise("inserted").alias("action")
+    winners = latest.join(stored, "instance_id", "left").where(is_later)
+    table.upsert(winners.select(*latest.columns, action), ["instance_id"])
 
 
 def merge_click_totals(table: VersionedTable, deliveries: DataFrame, keys: Sequence[str]) -> None:

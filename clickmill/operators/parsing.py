@@ -5,11 +5,13 @@ follow, and a bad line must be reported with the column at fault. So each header
 entry that is looked up by file, and the lines are judged where they lie, never gathered by file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.lookup import build_lookup, join_lookups
-from clickmill.schema import FLAG_COLUMNS, IMPRESSION_SCHEMA, TEXT_COLUMNS
+from clickmill.schema import FLAG_COLUMNS, IMPRESSION_SCHEMA, INTEGER_COLUMNS, TEXT_COLUMNS
 
 HEADER_LINE = 1
 
@@ -22,9 +24,8 @@ INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 BOOLEAN = r"(?i)\A(true|false)\z"
 
-_COLUMNS = IMPRESSION_SCHEMA.names
+_CHECKED_COLUMNS = INTEGER_COLUMNS + FLAG_COLUMNS
 _FIELD_KINDS = ("null", "integer", "decimal", "boolean", "text")
-_NULL_LIST = ", ".join(f"'{spelling}'" for spelling in NULL_SPELLINGS)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -33,36 +34,28 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     A good line has the typed impression columns and a null `reason`. A bad one keeps its
     `raw_line`, and has the first `reason` that applies and the `column_name` at fault, if any.
     """
-    origin = [name for name in lines.columns if name != "raw_line"]
-    positions = ", ".join(f"int(array_position(fields, '{name}')) - 1" for name in _COLUMNS)
-    layouts = _headers(lines).selectExpr(
-        "file_id", "size(fields) AS n_fields", f"array({positions}) AS positions"
-    )
-    spelled = join_lookups(_data_lines(lines), build_lookup(layouts, ["file_id"])).selectExpr(
-        *origin,
-        "raw_line",
-        "positions",
-        "size(fields) = n_fields AS fits_header",
-        *(
-            f"{_null_if_missing(f'get(fields, positions[{place}])')} AS spelled_{name}"
-            for place, name in enumerate(_COLUMNS)
-        ),
-    )
-    malformed = ", ".join(
-        f"IF({name} IS NULL AND spelled_{name} IS NOT NULL, positions[{place}], NULL)"
-        for place, name in enumerate(_COLUMNS)
-        if name not in TEXT_COLUMNS
+    # Fields are handled as one array per type. An expression per column would generate a method
+    # that is too long for the JVM to compile.
+    groups = {"integers": INTEGER_COLUMNS, "flags": FLAG_COLUMNS, "texts": TEXT_COLUMNS}
+    parsers = {"integers": _parse_integer, "flags": _parse_flag, "texts": _unless_missing}
+    layouts = _headers(lines).select(
+        "file_id",
+        F.size("fields").alias("n_fields"),
+        *(_places_of(columns).alias(f"{group}_at") for group, columns in groups.items()),
     )
-    judged = (
-        spelled.selectExpr("*", *(f"{_typed(name)} AS {name}" for name in _COLUMNS))
-        .withColumn("first_malformed", F.expr(f"least({malformed})"))
-        .withColumn("fault", _first_fault())
+    parsed = join_lookups(_data_lines(lines), build_lookup(layouts, ["file_id"])).withColumns(
+        {group: F.transform(_fields_at(f"{group}_at"), parsers[group]) for group in groups}
     )
+    judged = parsed.withColumn("malformed_at", _malformed_at()).withColumn("fault", _first_fault())
+    values = {
+        name: f"IF(fault IS NULL, {group}[{place}], NULL)"
+        for group, columns in groups.items()
+        for place, name in enumerate(columns)
+    }
     return judged.selectExpr(
-        *origin,
+        *(name for name in lines.columns if name != "raw_line"),
         *(
-            f"CAST(IF(fault IS NULL, {field.name}, NULL) AS {field.dataType.simpleString()})"
-            f" AS {field.name}"
+            f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in IMPRESSION_SCHEMA
         ),
         "fault.reason",
@@ -132,19 +125,39 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return _split(lines.where((F.col("line_no") != HEADER_LINE) & ~is_empty))
 
 
-def _null_if_missing(field: str) -> str:
-    return f"IF({field} IN ({_NULL_LIST}), NULL, {field})"
+def _places_of(columns: Sequence[str]) -> Column:
+    """Where each column first stands in a header, counting from 0; -1 if it does not."""
+    return F.transform(F.lit(list(columns)), lambda name: _index(F.col("fields"), name))
+
+
+def _index(values: Column, value: Column) -> Column:
+    return F.array_position(values, value).cast("int") - 1
+
+
+def _fields_at(places: str) -> Column:
+    return F.transform(places, lambda place: F.get("fields", place))
 
 
-def _typed(name: str) -> str:
-    """SQL for a column's value, which is null also where its spelling is malformed."""
-    field = f"spelled_{name}"
-    if name in TEXT_COLUMNS:
-        return field
-    if name in FLAG_COLUMNS:
-        return f"IF({field} RLIKE r'{BOOLEAN}', length({field}) = length('true'), NULL)"
-    digits = f"substring_index({field}, '.', 1)"
-    return f"IF({field} RLIKE r'{LOADABLE_INTEGER}', try_cast({digits} AS BIGINT), NULL)"
+def _unless_missing(field: Column) -> Column:
+    return F.when(~field.isin(*NULL_SPELLINGS), field)
+
+
+def _parse_integer(field: Column) -> Column:
+    return F.when(field.rlike(LOADABLE_INTEGER), F.substring_index(field, ".", 1).try_cast("long"))
+
+
+def _parse_flag(field: Column) -> Column:
+    return F.when(field.rlike(BOOLEAN), field.try_cast("boolean"))
+
+
+def _malformed_at() -> Column:
+    """The place of the leftmost integer or flag that is spelled out but could not be parsed."""
+
+    def if_malformed(place: Column, value: Column) -> Column:
+        return F.when(value.isNull() & _unless_missing(F.get("fields", place)).isNotNull(), place)
+
+    values = F.concat("integers", F.col("flags").cast("array<bigint>"))
+    return F.array_min(F.zip_with(F.concat("integers_at", "flags_at"), values, if_malformed))
 
 
 def _first_fault() -> Column:
@@ -152,12 +165,16 @@ def _first_fault() -> Column:
         column_name = F.lit(column).cast("string")
         return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
 
-    place = F.array_position("positions", F.col("first_malformed")).cast("int") - 1
+    def integer(name: str) -> Column:
+        return F.col("integers")[INTEGER_COLUMNS.index(name)]
+
+    malformed_no = _index(F.concat("integers_at", "flags_at"), F.col("malformed_at"))
+    malformed = F.get(F.lit(list(_CHECKED_COLUMNS)), malformed_no)
     return (
-        F.when(F.col("positions").isNull(), fault("no_header"))
-        .when(~F.col("fits_header"), fault("field_count"))
-        .when(F.col("first_malformed") >= 0, fault("bad_type", F.get(F.lit(_COLUMNS), place)))
-        .when(F.col("instance_id").isNull(), fault("missing_value", "instance_id"))
-        .when(F.col("time").isNull(), fault("missing_value", "time"))
-        .when(~F.col("click").isin(0, 1), fault("bad_click", "click"))
+        F.when(F.col("n_fields").isNull(), fault("no_header"))
+        .when(F.size("fields") != F.col("n_fields"), fault("field_count"))
+        .when(F.col("malformed_at").isNotNull(), fault("bad_type", malformed))
+        .when(integer("instance_id").isNull(), fault("missing_value", "instance_id"))
+        .when(integer("time").isNull(), fault("missing_value", "time"))
+        .when(~integer("click").isin(0, 1), fault("bad_click", "click"))
     )

@@ -87,10 +87,8 @@ LOGIT_BLEND_SQL = _run_blend_sql("logit_score")
 
 def blend_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """One submission from all complete runs, in which the better runs weigh more."""
-    impressions = read_table(spark, folder, "score_impressions")
-    scores = checkpoint(blending.blend_runs(impressions, *_folds_and_runs(spark, folder)))
-    write_submission(scores, scratch_folder(spark, "submissions"), "weighted_blend")
-    return scores
+    runs = read_table(spark, folder, "model_runs")
+    return _submit_weighted(spark, folder, runs, "weighted_blend")
 
 
 WEIGHTED_BLEND_SQL = f"""
@@ -132,6 +130,19 @@ FROM (SELECT run_id, fold, count(*) AS n_rows, avg(click) AS click_share, avg(pr
 """
 
 
+def calibration_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed click share in 20 bands, which shows where a run is off."""
+    return evaluation.calibration(*_held_out_and_labels(spark, folder))
+
+
+CALIBRATION_SQL = f"""
+WITH {MATCHED_PREDICTIONS}
+SELECT run_id, least(floor(prob * 20), 19)::INT AS band, count(*) AS n_rows, avg(prob) AS mean_prob,
+       avg(click) AS click_share
+FROM matched GROUP BY run_id, band
+"""
+
+
 def blend_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The validation loss of single runs and of three blends of them, to choose what to submit."""
     runs = read_table(spark, folder, "model_runs")
@@ -160,6 +171,21 @@ def fit_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
     return fit_weights(*_held_out_and_labels(spark, folder))
 
 
+def blend_with_fitted_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted submission, with those fitted weights instead of the hand-set ones."""
+    weights = fit_blend_weights(spark, folder).select("run_id", "weight")
+    runs = read_table(spark, folder, "model_runs").drop("weight").join(weights, "run_id")
+    return _submit_weighted(spark, folder, runs, "fitted_blend")
+
+
+def _submit_weighted(spark: SparkSession, folder: str, runs: DataFrame, name: str) -> DataFrame:
+    impressions = read_table(spark, folder, "score_impressions")
+    fold_probs = read_table(spark, folder, "fold_probs")
+    scores = checkpoint(blending.blend_runs(impressions, fold_probs, runs))
+    write_submission(scores, scratch_folder(spark, "submissions"), name)
+    return scores
+
+
 def _folds_and_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "fold_probs"), read_table(spark, folder, "model_runs")
 

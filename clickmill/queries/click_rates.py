@@ -9,7 +9,7 @@ from clickmill.operators.keys import value_as_text
 from clickmill.operators.merges import merge_click_totals
 from clickmill.operators.prepare import add_log_date
 from clickmill.operators.tags import summarise_tag_rates, tokenize
-from clickmill.presets import CROSSES, DENSE_RATE_KEYS, RATE_KEYS
+from clickmill.presets import CROSSES, DENSE_RATE_KEYS, LAST_PERIOD, RATE_KEYS
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.inputs import (
     later_and_earlier,
@@ -23,7 +23,8 @@ from clickmill.sources.versions import VersionedTable
 
 def keyed_rows_sql(keys: Sequence[str]) -> str:
     """The common table `keyed`: one row for each prepared row and key."""
-    select = "SELECT '{0}' AS key_name, {0}::VARCHAR AS key_value, time, period, label FROM prepared"
+    select = """SELECT '{0}' AS key_name, {0}::VARCHAR AS key_value, time, period, label
+                FROM prepared"""
     return f"keyed AS ({sql.union_of(select, keys)})"
 
 
@@ -93,6 +94,23 @@ def ctr_rate_table(spark: SparkSession, folder: str) -> DataFrame:
 RATE_TABLE_SQL = rate_table_sql(sql.PREPARED, RATE_KEYS, "label_sum")
 
 
+def clicks_before(spark: SparkSession, folder: str, period: int = LAST_PERIOD) -> DataFrame:
+    """What the training log knew about each key value when the period to be scored began."""
+    totals = history.click_totals(prepared_training_log(spark, folder), RATE_KEYS)
+    known = history.totals_before(totals, period).withColumnRenamed("label_sum", "n_clicks")
+    key_value = value_as_text().alias("key_value")
+    return known.select("key_name", key_value, "n_rows", "n_clicks", "rate")
+
+
+CLICKS_BEFORE_SQL = f"""
+WITH {sql.PREPARED_TRAINING}, {keyed_rows_sql(RATE_KEYS)}
+SELECT *, {sql.rounded_rate("n_clicks", "n_rows")} AS rate
+FROM (SELECT key_name, key_value, count(*) FILTER (period < 34) AS n_rows,
+             count(*) FILTER (period < 34 AND label = 1) AS n_clicks
+      FROM keyed GROUP BY key_name, key_value)
+"""
+
+
 def ctr_key_log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """How well each key's rate alone predicts clicks, which exposes weak keys and leaks."""
     return history.rate_log_loss(prepared_training_log(spark, folder), DENSE_RATE_KEYS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.clock import appearance_order
 from clickmill.operators import encode, tags
 from clickmill.operators.keys import value_as_text
 from clickmill.operators.merges import extend_dictionary, save_dictionary
@@ -35,7 +36,8 @@ SORTED_DICTIONARY_SQL = f"WITH {sql.PREPARED} " + sql.union_of(
 def first_seen_codes(spark: SparkSession, folder: str) -> DataFrame:
     """25 category columns as codes in order of first appearance, the training log first."""
     rows = prepared_log(spark, folder)
-    dictionary = encode.first_seen_dictionary(rows, CATEGORIES, ["src", "time", "instance_id"])
+    place = appearance_order(F.col("src"), F.col("time"), F.col("instance_id"))
+    dictionary = encode.first_seen_dictionary(rows, CATEGORIES, place)
     coded = encode.encode(rows, dictionary, CATEGORIES)
     return coded.select("src", "instance_id", *encode.code_names(CATEGORIES))
 

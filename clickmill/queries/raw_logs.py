@@ -10,7 +10,7 @@ from clickmill.operators.prepare import fill_missing, stack_by_click
 from clickmill.presets import RAW_CATEGORIES
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.inputs import later_and_earlier
-from clickmill.schema import FLAG_COLUMNS, IMPRESSION_SCHEMA, TEXT_COLUMNS
+from clickmill.schema import FLAG_COLUMNS, IMPRESSION_SCHEMA, INTEGER_COLUMNS, TEXT_COLUMNS
 from clickmill.session import scratch_folder
 from clickmill.sources.loaded_log import LoadedLog
 from clickmill.sources.tables import read_table
@@ -19,7 +19,7 @@ from clickmill.sources.versions import VersionedTable
 _LINES = f"""
 lines AS (
   SELECT *, string_split(line, chr(9)) AS fields
-  FROM (SELECT *, CASE WHEN ends_with(raw_line, chr(13)) THEN raw_line[:-2] ELSE raw_line END AS line
+  FROM (SELECT *, regexp_replace(raw_line, chr(13) || '$', '') AS line
         FROM log_lines)),
 headers AS (SELECT file_id, line AS header, fields AS names FROM lines WHERE line_no = 1),
 data_lines AS (
@@ -31,9 +31,6 @@ cells AS (
   FROM (SELECT *, generate_subscripts(names, 1) AS place FROM data_lines
         WHERE len(fields) = len(names)))"""
 
-_INTEGER_COLUMNS = tuple(
-    name for name in IMPRESSION_SCHEMA.names if name not in TEXT_COLUMNS + FLAG_COLUMNS
-)
 _PIVOTED = sql.each(
     "max({1}) FILTER (name = '{0}') AS {0}",
     [
@@ -51,7 +48,7 @@ typed_cells AS (
 parsed AS (
   SELECT file_id, line_no, {_PIVOTED},
          arg_min(name, place) FILTER (field IS NOT NULL AND (
-           name IN {_INTEGER_COLUMNS} AND number IS NULL OR name IN {FLAG_COLUMNS} AND flag IS NULL
+           name IN {INTEGER_COLUMNS} AND number IS NULL OR name IN {FLAG_COLUMNS} AND flag IS NULL
          )) AS malformed
   FROM typed_cells GROUP BY file_id, line_no),
 judged AS (
@@ -152,7 +149,7 @@ def file_order_codes(spark: SparkSession, folder: str) -> DataFrame:
     line = ["file_id", "line_no"]
     filled = fill_missing(lines.select("src", *line, "instance_id", *RAW_CATEGORIES))
     placed = number_rows(filled, "position", ["src", *line], start=1, kind="long")
-    dictionary = first_seen_dictionary(placed, RAW_CATEGORIES, ["position"])
+    dictionary = first_seen_dictionary(placed, RAW_CATEGORIES, placed["position"])
     coded = encode(placed, dictionary, RAW_CATEGORIES).select(
         *line, "position", "instance_id", *code_names(RAW_CATEGORIES)
     )

@@ -27,8 +27,8 @@ splits AS (SELECT * FROM tree_nodes WHERE feature IS NOT NULL AND threshold IS N
 _TREE_VALUES = f"""{_NAMED_CELLS},
 walk AS (
   SELECT row_no, tree.model_id, tree.tree_no, 1::HUGEINT AS node_no
-  FROM (SELECT row_no,
-               unnest((SELECT list(DISTINCT struct_pack(model_id, tree_no)) FROM tree_nodes)) AS tree
+  FROM (SELECT row_no, unnest((SELECT list(DISTINCT struct_pack(model_id, tree_no))
+                               FROM tree_nodes)) AS tree
         FROM numbered)
   UNION ALL
   SELECT row_no, model_id, tree_no, 2 * node_no + (coalesce(cell, 0) > threshold)::INT

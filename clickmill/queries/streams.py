@@ -108,7 +108,8 @@ def stream_fold_blend(spark: SparkSession, folder: str) -> DataFrame:
     """Each impression's log-odds blend, written as soon as its run's last fold has arrived."""
     fold_probs = stream_table(spark, folder, "fold_probs")
     runs = read_table(spark, folder, "model_runs")
-    return predictions.blend_when_complete(fold_probs, runs, scratch_folder(spark, "blends")).drain()
+    job = predictions.blend_when_complete(fold_probs, runs, scratch_folder(spark, "blends"))
+    return job.drain()
 
 
 COMPLETE_BLENDS_SQL = f"""

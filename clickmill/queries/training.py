@@ -99,7 +99,7 @@ def feature_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_feature_submission(spark: SparkSession, folder: str) -> DataFrame:
-    """The final job: five fold models on the top ranked features, and a submission of their mean."""
+    """The final job: five fold models on the top features, and a submission of their mean."""
     output = scratch_folder(spark, "final")
     predictions = run_final(_features(spark, folder, output), output, QUICK_FINAL)
     return predictions.select(*_SUBMISSION_COLUMNS)

@@ -91,3 +91,6 @@ TABLE_SCHEMAS = {
 
 FLAG_COLUMNS = tuple(field.name for field in SCORING_SCHEMA if field.dataType == _FLAG)
 TEXT_COLUMNS = tuple(field.name for field in SCORING_SCHEMA if field.dataType == _TEXT)
+INTEGER_COLUMNS = tuple(
+    field.name for field in IMPRESSION_SCHEMA if field.dataType in (_LONG, _INT)
+)

@@ -10,8 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-PARALLEL_JOBS_SETTING = "spark.clickmill.parallelJobs"
-DEFAULT_PARALLEL_JOBS = 5
+MAX_PARALLEL_JOBS = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -62,11 +61,13 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def run_side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_PARALLEL_JOBS,
 ) -> list[Result]:
-    """Run independent Spark jobs at once, so that one's pauses between stages serve another."""
-    threads = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    with ThreadPoolExecutor(threads) as pool:
+    """Run independent Spark jobs together, so that one's pauses between stages serve another."""
+    with ThreadPoolExecutor(min(at_once, MAX_PARALLEL_JOBS)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in started]

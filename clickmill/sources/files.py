@@ -33,6 +33,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength() if storage.exists(location) else 0
 
 
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The row groups of a Parquet file, which is how many tasks can read it at once."""
+    _, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     storage, location = _locate(spark, folder)

@@ -62,28 +62,43 @@ class LoadedLog:
         return judge_lines(lines).withColumn("status", status)
 
 
+def read_lines(spark: SparkSession, location: str, form: str | None = None) -> DataFrame:
+    """Numbered log lines, from raw files or from a table that holds them.
+
+    `form` is "parquet", "tsv" or "table", a name in the session's catalog. By default a location
+    ending in .parquet is Parquet, and any other is tab-separated text with headers.
+    """
+    if _is_text(location, form):
+        return read_log_folder(spark, location)
+    return _read_stored(spark, location, form, LOG_LINE_SCHEMA.names).to(LOG_LINE_SCHEMA)
+
+
 def read_impressions(
     spark: SparkSession, location: str, load_into: str, form: str | None = None
 ) -> DataFrame:
-    """Read a log with the declared columns and types; `click` is null if the log has none.
+    """A log in any such form, with the declared columns and types. Absent columns are null.
 
-    `form` is "parquet", "tsv" or "table", a name in the session's catalog. By default a location
-    ending in .parquet is Parquet, and any other is tab-separated text with headers. Text is
-    validated into a `LoadedLog` at `load_into`, where its bad lines can be found afterwards.
+    Text is validated into a `LoadedLog` at `load_into`, where its bad lines can be found.
     """
-    form = form or ("parquet" if location.rstrip("/").endswith(".parquet") else "tsv")
-    if form == "parquet":
-        rows = spark.read.parquet(location)
-    elif form == "table":
-        rows = spark.read.table(location)
-    elif form == "tsv":
-        loaded = LoadedLog(spark, load_into)
-        loaded.load(read_log_folder(spark, location))
-        if n_bad := loaded.quarantined().count():
-            logger.warning("%d lines of %s are quarantined in %s", n_bad, location, load_into)
-        rows = loaded.accepted()
-    else:
+    if not _is_text(location, form):
+        return _read_stored(spark, location, form, ["instance_id", "time"]).to(IMPRESSION_SCHEMA)
+    loaded = LoadedLog(spark, load_into)
+    loaded.load(read_log_folder(spark, location))
+    if n_bad := loaded.quarantined().count():
+        logger.warning("%d lines of %s are quarantined in %s", n_bad, location, load_into)
+    return loaded.accepted().select(*IMPRESSION_SCHEMA.names)
+
+
+def _is_text(location: str, form: str | None) -> bool:
+    if form not in (None, *INPUT_FORMATS):
         raise ValueError(f"unknown input format {form!r}; choose from {INPUT_FORMATS}")
-    if absent := {"instance_id", "time"} - set(rows.columns):
+    return form == "tsv" if form else not location.rstrip("/").endswith(".parquet")
+
+
+def _read_stored(
+    spark: SparkSession, location: str, form: str | None, required: list[str]
+) -> DataFrame:
+    rows = spark.read.table(location) if form == "table" else spark.read.parquet(location)
+    if absent := set(required) - set(rows.columns):
         raise ValueError(f"{location} lacks the columns {sorted(absent)}")
-    return rows.to(IMPRESSION_SCHEMA)
+    return rows

@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.schema import TABLE_SCHEMAS
 from clickmill.sources import files
 
-# A Parquet file up to this size is usually one row group, which only one task can read.
-ROW_GROUP_BYTES = 128 * 1024**2
-
 # How much input a stream takes on in one batch, for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 1024**2
 
@@ -15,12 +12,12 @@ BATCH_BYTES_PER_CORE = 512 * 1024**2
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read `<folder>/<name>.parquet`, be it a file or a folder of files.
 
-    Ask for `spread` before costly work on each row: a table that is one small file is then
-    dealt out to all cores. Larger tables split by themselves and are never shuffled for this.
+    Ask for `spread` before costly work on each row: a single file with too few row groups to
+    occupy the cores is then dealt out to them. Other tables are never shuffled for this.
     """
     path = f"{folder}/{name}.parquet"
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread_small_file(rows, path) if spread else rows
+    return _spread_if_unsplittable(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -28,7 +25,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = Fal
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
     # A file stream accepts a single file only in the form of a pattern.
     rows = reader.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")
-    return _spread_small_file(rows, f"{folder}/{name}.parquet") if spread else rows
+    return _spread_if_unsplittable(rows, f"{folder}/{name}.parquet") if spread else rows
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -36,8 +33,9 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def _spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+def _spread_if_unsplittable(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    if files.is_file(spark, path) and files.size_in_bytes(spark, path) <= ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if files.is_file(spark, path) and 2 * files.count_row_groups(spark, path) < cores:
+        return rows.repartition(cores, "_metadata.row_index")
     return rows

@@ -1,5 +1,6 @@
 """How streaming jobs are run, and the sinks that make their writes happen exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
 
 MAX_BATCH_PARTITIONS = 100_000
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,13 +34,17 @@ class StreamJob:
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def drain(self) -> DataFrame:
-        """Work off everything that has arrived, stop, and return the result."""
+    def catch_up(self) -> None:
+        """Work off everything that has arrived, and stop."""
         query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def drain(self) -> DataFrame:
+        """Catch up, and return the result."""
+        self.catch_up()
         return self.result()
 
     def follow(self, interval: str) -> StreamingQuery:
@@ -45,16 +52,17 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        # A query copies the session's settings when it starts, so the session can have its own back.
+        # A query copies the session's settings as it starts, so they can be put back at once.
         conf = self.spark.conf
-        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-        for name in unset:
-            conf.set(name, STATE_SETTINGS[name])
-        try:
-            return self.writer.trigger(**trigger).start()
-        finally:
+        with _STARTING:
+            unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
             for name in unset:
-                conf.unset(name)
+                conf.set(name, STATE_SETTINGS[name])
+            try:
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for name in unset:
+                    conf.unset(name)
 
 
 def batch_job(

@@ -31,7 +31,8 @@ def look_up_rates(
     ]
 
     def enrich(batch: DataFrame, number: int) -> None:
-        table.append(join_lookups(batch, *lookups).select("instance_id", "period", *columns), number)
+        rated = join_lookups(batch, *lookups)
+        table.append(rated.select("instance_id", "period", *columns), number)
 
     return batch_job(prepared, folder, enrich, table)
 

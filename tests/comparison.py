@@ -18,7 +18,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     assert actual.num_rows == expected.num_rows
     order = [
         (field.name, "ascending")
@@ -36,5 +36,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert not [pair for pair in pairs if pair[0] != pair[1]][:3], name
 
 
-def _type_name(kind: pa.DataType) -> str:
-    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+def _type_names(table: pa.Table) -> list[str]:
+    return [
+        f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+        for kind in table.schema.types
+    ]
