@@ -82,13 +82,13 @@ def fit_and_validate(
     are repeatable, hence each longer one starts with the same trees.
     """
     train, valid = examples.where(~held_out), examples.where(held_out)
+    if valid.isEmpty():
+        logger.warning("there are no rows to validate on, so all trees are kept")
+        return fit_all_rounds(train, settings)
     rounds = min(settings.max_rounds, FIRST_FIT_PATIENCES * settings.patience)
     while True:
         fitted = _boost(train, settings, rounds)
         losses = _loss_curve(fitted, valid)
-        if math.isnan(losses[0]):
-            logger.warning("no rows to validate on; keeping all %d trees", rounds)
-            return Fit(_export(fitted, rounds))
         best, last = early_stop(losses, settings.patience)
         if last - best >= settings.patience or rounds == settings.max_rounds:
             own_losses = _loss_curve(fitted, train)[:last] if train_losses else ()

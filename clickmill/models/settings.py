@@ -68,6 +68,6 @@ ENSEMBLE_FOLDS = Folds(10, seed=1024)
 SELECTION_FOLDS = Folds(5, seed=2018)
 
 
-def quick(settings: Boosting, max_rounds: int = 6) -> Boosting:
+def quick(settings: Boosting) -> Boosting:
     """A few small trees with large leaves: a first model in seconds instead of hours."""
-    return replace(settings, max_rounds=max_rounds, max_depth=4, min_leaf_share=0.02)
+    return replace(settings, max_rounds=6, max_depth=4, min_leaf_share=0.02)

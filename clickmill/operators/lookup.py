@@ -137,8 +137,10 @@ def _split_by_demand(lookup: Lookup, rows: DataFrame, budget: int) -> tuple[Data
 def _join_tail(rows: DataFrame, tail: DataFrame, on: list[str], pending: Column) -> DataFrame:
     """Answer the pending rows. The others may hold a hot key, so a salt keeps them apart."""
     found = {name: f"_found_{name}" for name in tail.columns if name not in on}
+    # Equal numbers of different types have different hashes.
+    tail_hash = F.hash(*(F.col(name).cast(tail.schema[name].dataType) for name in on))
     salted_rows = rows.withColumn(
-        "_salt", F.when(pending, F.hash(*on)).otherwise(F.spark_partition_id())
+        "_salt", F.when(pending, tail_hash).otherwise(F.spark_partition_id())
     )
     salted_tail = tail.withColumnsRenamed(found).withColumn("_salt", F.hash(*on))
     return (

@@ -59,7 +59,8 @@ judged AS (
                  WHEN click NOT IN (0, 1) THEN 'bad_click' END AS reason
   FROM data_lines LEFT JOIN parsed USING (file_id, line_no)),
 accepted AS (
-  SELECT file_id, line_no, {", ".join(IMPRESSION_SCHEMA.names[:-1])}, click::INT AS click
+  SELECT file_id, line_no, {", ".join(IMPRESSION_SCHEMA.names[:-1])},
+         try_cast(click AS INT) AS click
   FROM judged WHERE reason IS NULL)"""
 
 

@@ -38,9 +38,11 @@ from clickmill.sources.feature_store import StoredFeatures
 from clickmill.sources.local import local_frame
 from clickmill.sources.tables import read_table
 
+QUICK_BASELINE = quick(BASELINE)
+QUICK_ENSEMBLE = quick(ENSEMBLE)
 QUICK_SELECTION = SelectionSettings(boosting=quick(RANKING))
 QUICK_FINAL = FinalSettings(boosting=quick(FINAL), selection=QUICK_SELECTION)
-QUICK_CURVE = replace(quick(ENSEMBLE, max_rounds=12), patience=3)
+QUICK_CURVE = replace(QUICK_ENSEMBLE, max_rounds=12, patience=3)
 
 _SUBMISSION_COLUMNS = ("src", "instance_id", "fold", "probs", "predicted_score")
 
@@ -62,14 +64,14 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 def baseline_submission(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline job: dense features, five fold models and a submission of their mean."""
     output = scratch_folder(spark, "baseline")
-    predictions = run_baseline(stacked_log(spark, folder), output, quick(BASELINE))
+    predictions = run_baseline(stacked_log(spark, folder), output, QUICK_BASELINE)
     return predictions.select(*_SUBMISSION_COLUMNS)
 
 
 def logit_ensemble_submission(spark: SparkSession, folder: str) -> DataFrame:
     """The ensemble job: ten fold models, a file for each, and a submission blended in log-odds."""
     output = scratch_folder(spark, "ensemble")
-    predictions = run_ensemble(stacked_log(spark, folder), output, quick(ENSEMBLE))
+    predictions = run_ensemble(stacked_log(spark, folder), output, QUICK_ENSEMBLE)
     return predictions.select(*_SUBMISSION_COLUMNS)
 
 
@@ -117,7 +119,7 @@ def log_files_to_submission(spark: SparkSession, folder: str) -> DataFrame:
 def dense_model_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """One depth-limited model on the dense features, stopped on a holdout, applied to all rows."""
     inputs = dense_inputs(stacked_log(spark, folder))
-    settings = quick(BASELINE).for_rows(inputs.training_rows)
+    settings = QUICK_BASELINE.for_rows(inputs.training_rows)
     fit = fit_and_validate(inputs.examples, in_holdout(), settings, train_losses=True)
     return experiments.holdout_predictions(inputs, fit)
 
@@ -146,12 +148,12 @@ def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_family_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether click-rate, count, ratio and distinct-count features help or hurt the model."""
-    return experiments.compare_families(stacked_log(spark, folder), quick(BASELINE))
+    return experiments.compare_families(stacked_log(spark, folder), QUICK_BASELINE)
 
 
 def next_day_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for the last labelled day from earlier days alone: an honest view of tomorrow."""
-    return experiments.backtest(read_table(spark, folder, "train_impressions"), quick(BASELINE))
+    return experiments.backtest(read_table(spark, folder, "train_impressions"), QUICK_BASELINE)
 
 
 def per_fold_selection_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.parsing import judge_lines
-from clickmill.schema import IMPRESSION_SCHEMA
+from clickmill.schema import IMPRESSION_SCHEMA, LOG_LINE_SCHEMA
 from clickmill.sources.log_files import read_log_folder
 from clickmill.sources.versions import VersionedTable
 
