@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.numeric import minmax_bucket
@@ -23,16 +23,18 @@ def pair_count_keys(columns: Sequence[str]) -> dict[str, Sequence[str]]:
     return {f"cnt_click_of_{b}_and_{a}": (a, b) for a, b in combinations(columns, 2)}
 
 
-def count_keys(rows: DataFrame, keys: NamedKeys) -> DataFrame:
-    """A key table of row counts.
+def count_keys(rows: DataFrame, keys: NamedKeys, **counts: Column) -> DataFrame:
+    """A key table with `n_rows` and any further `counts`.
 
     Where many keys are made of few columns, whole combinations are counted first. Such columns
     mostly determine each other, so far fewer rows are then fanned out to the keys.
     """
     columns = list(dict.fromkeys(column for key in keys.values() for column in key))
     if len(keys) < 2 * len(columns):
-        return aggregate_keys(rows, keys)
-    return aggregate_keys(rows.groupBy(*columns).count(), keys, n_rows=F.sum("count"))
+        return aggregate_keys(rows, keys, **counts)
+    counts = {"n_rows": F.count("*")} | counts
+    combined = rows.groupBy(*columns).agg(*(count.alias(name) for name, count in counts.items()))
+    return aggregate_keys(combined, keys, **{name: F.sum(name) for name in counts})
 
 
 def with_buckets(counts: DataFrame) -> DataFrame:

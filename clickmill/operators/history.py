@@ -39,7 +39,9 @@ EARLIER_PERIODS = HistoryRule("period")
 EARLIER_DATES = HistoryRule("log_date")
 
 
-def click_totals(rows: DataFrame, keys: Keys, rule: HistoryRule = ONE_WEEK) -> DataFrame:
+def click_totals(
+    rows: DataFrame, keys: Keys, rule: HistoryRule = ONE_WEEK, **measures: Column
+) -> DataFrame:
     """A key table by time: all rows, those that count towards a history, and their labels' sum."""
     label = F.col("label")
     counted = label if rule.count_unlabelled else F.when(label != UNLABELLED, label)
@@ -49,6 +51,7 @@ def click_totals(rows: DataFrame, keys: Keys, rule: HistoryRule = ONE_WEEK) -> D
         by=[rule.time],
         n_counted=F.count(counted),
         label_sum=F.coalesce(F.sum(counted), F.lit(0)),
+        **measures,
     )
 
 

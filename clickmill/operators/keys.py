@@ -11,7 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.lookup import DEMAND, Lookup, entry_bytes, join_lookups
+from clickmill.operators.lookup import (
+    DEMAND,
+    KEY_HASH,
+    Lookup,
+    broadcast_budget,
+    entry_bytes,
+    join_lookups,
+    key_hash,
+)
 from clickmill.session import checkpoint, stage
 
 # Column names, each a key by itself, or key names with the columns that make up each key.
@@ -21,7 +29,6 @@ VALUE = ("number", "text")
 SECOND_VALUE = ("number_2", "text_2")
 KEY = ("key_name", *VALUE)
 
-_CHEAP_READ_BYTES = 256 * 1024**2
 _WHOLE_NUMBER_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
 
 
@@ -81,19 +88,26 @@ def key_lookups(
     Only the column types of `rows` are used. If the table has `n_rows`, it must count the very
     rows that will be looked up.
     """
-    demand = [f"n_rows AS {DEMAND}"] if "n_rows" in table.columns else []
-    stored = checkpoint(table.selectExpr(*key_columns(table), *by, f"{value} AS _value", *demand))
+    places = _places(rows, keys)
+    names = ", ".join(f"'{key_name}'" for key_name in places)
+    hashed = key_hash([*key_columns(table)[1:], *by], f"array_position(array({names}), key_name)")
+    extras = {KEY_HASH: hashed} | ({DEMAND: "n_rows"} if "n_rows" in table.columns else {})
+    added = (f"{expression} AS {column}" for column, expression in extras.items())
+    stored = checkpoint(table.selectExpr(*key_columns(table), *by, f"{value} AS _value", *added))
     sizes = dict(stored.groupBy("key_name").agg(F.sum(entry_bytes(stored))).collect())
-    stored = _for_repeated_reads(stored, sum(sizes.values()), len(sizes))
+    shared = sum(sizes.values()) <= broadcast_budget(table.sparkSession)
+    if not shared:
+        # Each key will read its own part, and skips the others if they are sorted apart.
+        stored = stage(stored.sortWithinPartitions("key_name"))
     lookups = []
-    for key_name, used in _places(rows, keys).items():
-        entries = stored.where(F.col("key_name") == key_name).selectExpr(
-            *(f"{place} AS `{column}`" for place, column in used.items()),
+    for tag, (key_name, used) in enumerate(places.items(), start=1):
+        entries = (stored if shared else stored.where(F.col("key_name") == key_name)).selectExpr(
+            *(f"{place} AS {column}" for place, column in used.items()),
             *by,
-            f"_value AS `{name.format(key_name)}`",
-            *([DEMAND] if demand else []),
+            f"_value AS {name.format(key_name)}",
+            *extras,
         )
-        lookups.append(Lookup(entries, [*used.values(), *by], sizes.get(key_name, 0)))
+        lookups.append(Lookup(entries, [*used.values(), *by], sizes.get(key_name, 0), tag))
     return lookups
 
 
@@ -109,13 +123,6 @@ def attach(
     return join_lookups(rows, *key_lookups(rows, table, keys, value, name, by))
 
 
-def _for_repeated_reads(stored: DataFrame, n_bytes: int, n_reads: int) -> DataFrame:
-    """Every key reads the table once. A large one is laid out so that each skips the others."""
-    if n_bytes * n_reads <= _CHEAP_READ_BYTES:
-        return stored.coalesce(1)
-    return stage(stored.sortWithinPartitions("key_name"))
-
-
 def _places(rows: DataFrame, keys: Keys) -> dict[str, dict[str, str]]:
     """For each key, which column of a key table holds which column of the rows."""
     types = dict(rows.dtypes)

@@ -7,8 +7,8 @@ join with the rest of the table is even.
 """
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +22,11 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 # Optional column of a lookup table: how many rows will ask for the entry.
 DEMAND = "_demand"
 ROW_ID = "_row_id"
+KEY_HASH = "_key_hash"
 
 # Spark generates one Java method for a chain of joins, and the JVM never compiles one beyond
 # 8,000 bytes. A coalesce that merges nothing ends the method and moves no rows.
-JOINS_PER_METHOD = 20
+JOINS_PER_METHOD = 6
 _MORE_PARTITIONS_THAN_ANY_TABLE = 10**8
 
 _ENTRY_OVERHEAD_BYTES = 32
@@ -34,11 +35,21 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with at most one entry for each value of `on`, and its size."""
+    """A computed table with at most one entry for each value of `on`, and its size.
+
+    Entries carry their `key_hash`. Lookups that share one small table tell their entries apart
+    by the `tag` in that hash, and then also share a broadcast.
+    """
 
     entries: DataFrame
     on: Sequence[str]
     n_bytes: int
+    tag: int = 0
+
+
+def key_hash(values: Iterable[str], tag: int | str = 0) -> str:
+    """SQL for the hash of a key. Nulls add nothing, and equal keys with unequal tags differ."""
+    return f"(xxhash64({', '.join(values)}) ^ {tag})"
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -69,36 +80,35 @@ def build_lookup(entries: DataFrame, on: Sequence[str], demand: str | None = Non
     them again; keys without an entry are then taken to be rare. A stream cannot be counted, so
     its lookups need it.
     """
-    stored = checkpoint(entries.withColumnRenamed(demand, DEMAND) if demand else entries)
+    hashed = entries.selectExpr("*", f"{key_hash(on)} AS {KEY_HASH}")
+    stored = checkpoint(hashed.withColumnRenamed(demand, DEMAND) if demand else hashed)
     return Lookup(stored, on, total_bytes(stored))
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup to `rows`. Every row comes back exactly once."""
     budget = broadcast_budget(rows.sparkSession)
-    joined = rows
-    tails = {}
-    for n_joined, lookup in enumerate(lookups):
-        on = list(lookup.on)
-        if n_joined and n_joined % JOINS_PER_METHOD == 0:
-            joined = joined.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
-        if lookup.n_bytes <= budget:
-            joined = joined.join(F.broadcast(lookup.entries.drop(DEMAND)), on, "left")
-            continue
-        head, tail = _split_by_demand(lookup, rows, budget)
-        pending = f"_pending_{len(tails)}"
-        has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in on))
-        joined = joined.join(F.broadcast(head.withColumn(pending, F.lit(False))), on, "left")
-        joined = joined.withColumn(pending, F.coalesce(F.col(pending), has_key))
-        tails[pending] = (tail, on)
-    if tails:
-        unanswered = reduce(operator.or_, map(F.col, tails))
-        rest = joined.where(unanswered)
-        for pending, (tail, on) in tails.items():
-            rest = _join_tail(rest, tail, on, F.col(pending))
-        joined = joined.where(~unanswered).unionByName(rest).drop(*tails)
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
+    small = [lookup for lookup in lookups if lookup.n_bytes <= budget]
+    heads, tails = [], {}
+    for lookup in lookups:
+        if lookup.n_bytes > budget:
+            answered = f"_in_head_{len(heads)}"
+            head, tail = _split_by_demand(lookup, rows, budget)
+            heads.append(replace(lookup, entries=head.withColumn(answered, F.lit(True))))
+            tails[answered] = replace(lookup, entries=tail)
+    joined = _join_broadcasts(rows, small + heads)
+    if not tails:
+        return joined
+
+    def is_pending(answered: str) -> Column:
+        has_key = (F.col(name).isNotNull() for name in tails[answered].on)
+        return reduce(operator.and_, has_key, F.col(answered).isNull())
+
+    any_pending = reduce(operator.or_, map(is_pending, tails))
+    rest = joined.where(any_pending)
+    for answered, tail in tails.items():
+        rest = _join_tail(rest, tail, is_pending(answered))
+    return joined.where(~any_pending).unionByName(rest).drop(*tails)
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
@@ -119,6 +129,36 @@ def summarise_elements(
     return found.groupBy(ROW_ID).agg(*(value.alias(name) for name, value in summaries.items()))
 
 
+def _row_key(lookup: Lookup) -> list[str]:
+    """SQL for a row's key in the types of the entries, as a number's type changes its hash."""
+    types = dict(lookup.entries.dtypes)
+    return [f"CAST({name} AS {types[name]})" for name in lookup.on]
+
+
+def _row_hash(lookup: Lookup) -> str:
+    return key_hash(_row_key(lookup), lookup.tag)
+
+
+def _join_broadcasts(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Find entries by their hash, and then compare the keys themselves.
+
+    Spark's hash table for one long is far smaller than that for texts or several columns. The
+    comparison is written with inequalities, so that it stays out of that table's key.
+    """
+    for start in range(0, len(lookups), JOINS_PER_METHOD):
+        if start:
+            rows = rows.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
+        helpers = [DEMAND]
+        for place, lookup in enumerate(lookups[start : start + JOINS_PER_METHOD]):
+            own = {name: f"_entry_{place}_{name}" for name in (KEY_HASH, *lookup.on)}
+            tests = [f"{name} {sign} {own[name]}" for name in lookup.on for sign in ("<=", ">=")]
+            same_key = F.expr(" AND ".join([f"{_row_hash(lookup)} = {own[KEY_HASH]}", *tests]))
+            rows = rows.join(F.broadcast(lookup.entries.withColumnsRenamed(own)), same_key, "left")
+            helpers += own.values()
+        rows = rows.drop(*helpers)
+    return rows
+
+
 def _split_by_demand(lookup: Lookup, rows: DataFrame, budget: int) -> tuple[DataFrame, DataFrame]:
     """Split the entries into a head that fits the budget and a tail without hot keys.
 
@@ -127,24 +167,23 @@ def _split_by_demand(lookup: Lookup, rows: DataFrame, budget: int) -> tuple[Data
     """
     entries, on = lookup.entries, list(lookup.on)
     if DEMAND not in entries.columns:
-        asked = rows.groupBy(*on).agg(F.count("*").alias(DEMAND))
-        entries = checkpoint(asked.join(entries.hint("merge"), on, "left"))
+        row_keys = rows.selectExpr(*_row_key(lookup)).toDF(*on)
+        asked = row_keys.groupBy(*on).agg(F.count("*").alias(DEMAND))
+        answers = asked.join(entries.drop(KEY_HASH).hint("merge"), on, "left")
+        entries = checkpoint(answers.withColumn(KEY_HASH, F.expr(_row_hash(lookup))))
     total_demand = entries.agg(F.sum(DEMAND)).first()[0] or 1
     in_head = F.col(DEMAND) / total_demand * budget >= entry_bytes(entries)
     return entries.where(in_head).drop(DEMAND), entries.where(~in_head).drop(DEMAND)
 
 
-def _join_tail(rows: DataFrame, tail: DataFrame, on: list[str], pending: Column) -> DataFrame:
-    """Answer the pending rows. The others may hold a hot key, so a salt keeps them apart."""
-    found = {name: f"_found_{name}" for name in tail.columns if name not in on}
-    # Equal numbers of different types have different hashes.
-    tail_hash = F.hash(*(F.col(name).cast(tail.schema[name].dataType) for name in on))
-    salted_rows = rows.withColumn(
-        "_salt", F.when(pending, tail_hash).otherwise(F.spark_partition_id())
-    )
-    salted_tail = tail.withColumnsRenamed(found).withColumn("_salt", F.hash(*on))
+def _join_tail(rows: DataFrame, tail: Lookup, pending: Column) -> DataFrame:
+    """Answer the pending rows. The others may hold a hot key, so they get a salt for a hash."""
+    on = [KEY_HASH, *tail.on]
+    found = {name: f"_found_{name}" for name in tail.entries.columns if name not in on}
+    hash_or_salt = F.when(pending, F.expr(_row_hash(tail))).otherwise(F.spark_partition_id())
     return (
-        salted_rows.join(salted_tail.hint("merge"), [*on, "_salt"], "left")
+        rows.withColumn(KEY_HASH, hash_or_salt)
+        .join(tail.entries.withColumnsRenamed(found).hint("merge"), on, "left")
         .withColumns({name: F.coalesce(name, other) for name, other in found.items()})
-        .drop("_salt", *found.values())
+        .drop(KEY_HASH, *found.values())
     )

@@ -110,7 +110,7 @@ def frequent_tags(rows: DataFrame, min_share: float = 0.01, error: float = 0.005
         counts = _each_tag(rows).groupBy("token").agg(F.count("*").alias("n_rows"))
     else:
         counts = _sketch_tags(rows, capacity)
-    return counts.where(F.col("n_rows") >= (min_share - error / 10) * n_rows)
+    return counts.where(F.col("n_rows") / max(n_rows, 1) >= min_share)
 
 
 def score_quantiles(predictions: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:

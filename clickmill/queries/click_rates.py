@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.clock import DAY_SECONDS
 from clickmill.operators import history
 from clickmill.operators.keys import value_as_text
 from clickmill.operators.merges import merge_click_totals
-from clickmill.operators.prepare import add_log_date
+from clickmill.operators.prepare import add_log_date, derive_label, prepare
 from clickmill.operators.tags import summarise_tag_rates, tokenize
 from clickmill.presets import CROSSES, DENSE_RATE_KEYS, LAST_PERIOD, RATE_KEYS
 from clickmill.queries import sql_parts as sql
@@ -18,6 +19,7 @@ from clickmill.queries.inputs import (
     stacked_log,
 )
 from clickmill.session import scratch_folder
+from clickmill.sources.tables import read_table
 from clickmill.sources.versions import VersionedTable
 
 
@@ -128,9 +130,9 @@ FROM keyed JOIN rates USING (key_name, key_value, period) GROUP BY key_name, per
 def click_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and running totals per key value, merged in two runs with the earlier dates late."""
     table = VersionedTable(spark, scratch_folder(spark, "click-totals"))
-    rows = add_log_date(prepared_training_log(spark, folder))
-    for deliveries in later_and_earlier(rows, "log_date"):
-        merge_click_totals(table, deliveries, DENSE_RATE_KEYS)
+    train = read_table(spark, folder, "train_impressions")
+    for dates in later_and_earlier(train, "time", unit=DAY_SECONDS):
+        merge_click_totals(table, add_log_date(prepare(derive_label(dates))), DENSE_RATE_KEYS)
     totals = ["n_rows", "n_clicks", "rows_before", "clicks_before"]
     return table.read().select("key_name", value_as_text().alias("key_value"), "log_date", *totals)
 

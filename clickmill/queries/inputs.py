@@ -28,8 +28,8 @@ def prepared_scoring_log(spark: SparkSession, folder: str, spread: bool = False)
     return prepare(read_table(spark, folder, "score_impressions", spread))
 
 
-def later_and_earlier(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Two deliveries that hold all rows, cut in the middle of a column's range."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    is_later = F.lit(False) if low is None else F.col(column) > low + (high - low) // 2
-    return rows.where(is_later), rows.where(~is_later)
+def later_and_earlier(rows: DataFrame, column: str, unit: int = 1) -> tuple[DataFrame, DataFrame]:
+    """All rows in two deliveries, cut at a multiple of `unit` in the middle of a column's range."""
+    low, high = rows.agg(F.zeroifnull(F.min(column)), F.zeroifnull(F.max(column))).first()
+    cut = (low + high + 1) // 2 // unit * unit
+    return rows.where(F.col(column) >= cut), rows.where(F.col(column) < cut)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.counts import pair_count_keys, single_count_keys
 from clickmill.operators.dense import DENSE_FEATURES, dense_matrix
 from clickmill.operators.prepare import split_by_source
-from clickmill.operators.selection import keep_slots, score_features
+from clickmill.operators.selection import class_sizes, keep_slots, rank_by_chi2
 from clickmill.operators.sparse import INDICATOR_COLUMNS, build_catalog, build_matrix, with_cells
 from clickmill.presets import (
     COUNT_KEYS,
@@ -23,7 +23,7 @@ from clickmill.queries import sql_parts as sql
 from clickmill.queries.inputs import prepared_log, stacked_log
 from clickmill.schema import FLAG_COLUMNS, SCORING, TEXT_COLUMNS, TRAINING
 from clickmill.session import scratch_folder
-from clickmill.sources.feature_store import FeatureStore, StoredFeatures
+from clickmill.sources.feature_store import FeatureStore
 
 # Four requests to one store: the tag threshold of each, and whether it demands a refresh.
 STORE_REQUESTS = ((MIN_TAG_ROWS, False), (MIN_TAG_ROWS, False), (10, True), (10, False))
@@ -86,7 +86,8 @@ catalog AS (
 
 def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The name of every column of the sparse matrix, so that positions keep their meaning."""
-    return build_catalog(prepared_log(spark, folder, spread=True))
+    catalog = build_catalog(prepared_log(spark, folder, spread=True))
+    return catalog.select("slot", "feature", "kind", "n_rows")
 
 
 FEATURE_CATALOG_SQL = f"WITH {_CATALOGUED_CELLS} SELECT * FROM catalog"
@@ -94,7 +95,8 @@ FEATURE_CATALOG_SQL = f"WITH {_CATALOGUED_CELLS} SELECT * FROM catalog"
 
 def feature_store_build(spark: SparkSession, folder: str) -> DataFrame:
     """Save the sparse matrix of numbers, indicators and tags, and read its rows back."""
-    stored = _build_store(spark, folder)
+    store = FeatureStore(spark, scratch_folder(spark, "features"))
+    stored = store.save(*build_matrix(prepared_log(spark, folder, spread=True)))
     leading = stored.matrix.drop("slots").columns
     return stored.matrix.select(*leading, F.lit(stored.width).alias("width"), "slots")
 
@@ -146,7 +148,8 @@ FROM (SELECT *, unnest([0, 1]) AS src
 
 def chi2_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every sparse feature's chi-square score and rank, with the better half marked."""
-    return _score(_build_store(spark, folder)).select(
+    catalog = build_catalog(prepared_log(spark, folder, spread=True))
+    return rank_by_chi2(catalog, class_sizes(stacked_log(spark, folder))).select(
         "slot", "feature", "sum_clicked", "sum_unclicked", "score", "rank", "selected"
     )
 
@@ -172,8 +175,9 @@ CHI2_SCORES_SQL = f"WITH {_SCORED_CELLS} SELECT * FROM scores"
 
 def chi2_selected_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Both sparse matrices, cut to the half of the features with the best chi-square scores."""
-    stored = _build_store(spark, folder)
-    return keep_slots(with_cells(stored.matrix), _score(stored).where("selected"))
+    matrix, catalog = build_matrix(prepared_log(spark, folder, spread=True))
+    scores = rank_by_chi2(catalog, class_sizes(stacked_log(spark, folder)))
+    return keep_slots(with_cells(matrix), scores.where("selected"))
 
 
 SELECTED_MATRIX_SQL = f"""
@@ -187,13 +191,3 @@ SELECT src, instance_id, label, (SELECT count(*) FROM kept)::INT AS width,
        coalesce(slots, []) AS slots, coalesce(cell_list, []) AS cells
 FROM numbered LEFT JOIN kept_cells USING (row_no)
 """
-
-
-def _build_store(spark: SparkSession, folder: str) -> StoredFeatures:
-    store = FeatureStore(spark, scratch_folder(spark, "features"))
-    return store.save(*build_matrix(prepared_log(spark, folder, spread=True)))
-
-
-def _score(stored: StoredFeatures) -> DataFrame:
-    training, _ = split_by_source(stored.matrix)
-    return score_features(with_cells(training), stored.catalog)

@@ -8,7 +8,7 @@ from datetime import datetime
 from itertools import chain, count
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # Month, day, hour and minute, as they appear in the names of outputs.
@@ -36,7 +36,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def count_row_groups(spark: SparkSession, path: str) -> int:
     """The row groups of a Parquet file, which is how many tasks can read it at once."""
     _, location = _locate(spark, path)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = _java(spark, "parquet.hadoop.ParquetFileReader")
     return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
@@ -83,5 +83,9 @@ def stamped_path(
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.{name}")

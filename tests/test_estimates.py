@@ -68,7 +68,7 @@ def test_count_min_sketch_stays_small_and_accurate_when_overfull(spark):
     rows = spark.range(n_rows).withColumn("b", F.lit("x"))
     sketch = sketches.count_min_sketch(rows, pairs)
     assert sketch.count() <= sketches.COUNT_MIN_DEPTH * sketches.COUNT_MIN_WIDTH
-    found = sketches.add_pair_estimates(rows, sketch, pairs).select("n_id_b").toArrow()[0].to_numpy()
+    found = sketches.add_pair_estimates(rows, sketch, pairs).toArrow()["n_id_b"].to_numpy()
     assert found.min() >= 1 and found.max() <= 1 + math.ceil(n_rows / 10_000)
 
 

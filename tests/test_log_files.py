@@ -30,7 +30,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     lines = [(1, line_no, line) for line_no, line in enumerate([HEADER, *VERDICTS, ""], start=1)]
     judged = judge_lines(local_frame(spark, [*lines, (2, 2, "1")], LOG_LINE_SCHEMA))
     rows = judged.orderBy("file_id", "line_no").collect()
-    assert [(row.reason, row.column_name) for row in rows] == [*VERDICTS.values(), ("no_header", None)]
+    verdicts = [(row.reason, row.column_name) for row in rows]
+    assert verdicts == [*VERDICTS.values(), ("no_header", None)]
     assert [(row.click, row.app_paid, row.time, row.instance_id, row.make) for row in rows[:2]] == [
         (1, True, 5, 2**63 - 1, None),
         (None, None, -5, 7, None),

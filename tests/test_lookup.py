@@ -48,8 +48,17 @@ def test_hot_key_stays_spread_when_another_key_sends_its_rows_to_the_shuffle(cra
     assert max(sizes) < N_ROWS / 6
 
 
+def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "key_hash", lambda values, tag=0: f"({next(iter(values))} % 3)")
+    joined = lookup.join_lookups(
+        spark.range(1990, 2010).toDF("key"), lookup.build_lookup(squares(spark), ["key"])
+    )
+    assert tuples(joined) == [(n, n * n if n < 2000 else None) for n in range(1990, 2010)]
+
+
 def test_small_lookup_needs_no_shuffle(spark):
-    joined = lookup.join_lookups(skewed_rows(spark, 4), lookup.build_lookup(squares(spark), ["key"]))
+    table = lookup.build_lookup(squares(spark), ["key"])
+    joined = lookup.join_lookups(skewed_rows(spark, 4), table)
     assert "BroadcastHashJoin" in physical_plan(joined)
     assert "hashpartitioning" not in physical_plan(joined)
 

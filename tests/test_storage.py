@@ -117,8 +117,9 @@ def test_redelivered_date_replaces_its_totals_and_corrects_later_ones(spark, tab
 
 def test_extending_a_dictionary_twice_changes_nothing(spark, table):
     merges.save_dictionary(table, pairs(spark, ("b", 10), ("d", 10)), ["key"])
+    arrivals = pairs(spark, ("c", 10), ("a", 2), ("b", 2))
     for _ in range(2):
-        merges.extend_dictionary(table, pairs(spark, ("c", 10), ("a", 2), ("b", 2)), ["key", "value"])
+        merges.extend_dictionary(table, arrivals, ["key", "value"])
     assert tuples(table.read()) == [
         ("key", None, "a", 2, True),
         ("key", None, "b", 0, False),
@@ -184,7 +185,7 @@ def test_submissions_of_one_minute_do_not_overwrite_each_other(spark, tmp_path):
     scores = local_frame(spark, [(1, 7, 0.25), (2, 7, 0.5)], schema)
     now = datetime(2024, 2, 3, 4, 5)
     paths = [write_submission(scores, str(tmp_path), "blend", now=now) for _ in range(2)]
-    assert [Path(path).name for path in paths] == ["blend_02-03-04-05.csv", "blend_02-03-04-05_2.csv"]
+    assert [Path(path).stem for path in paths] == ["blend_02-03-04-05", "blend_02-03-04-05_2"]
     parent = Path(write_run_submissions(scores, str(tmp_path), "runs", " ", now))
     assert read_parts(parent, "*run_2_02-03-04-05.csv", SUBMISSION_HEADER, " ") == [["7", "0.5"]]
 
@@ -193,7 +194,9 @@ def test_writing_a_fold_again_replaces_only_that_fold(spark, tmp_path):
     outputs = FoldFiles(spark, str(tmp_path))
     assert outputs.read().count() == 0
     schema = "instance_id long, run_id long, fold int, prob double"
-    outputs.write(local_frame(spark, [(1, 1, 0, 0.1 + 0.2), (1, 1, 3, 0.5), (1, 2, 3, 5e-324)], schema))
-    assert read_parts(tmp_path, "*/fold=3/run_id=1", ["instance_id", "prob_3"], " ") == [["1", "0.5"]]
+    rows = [(1, 1, 0, 0.1 + 0.2), (1, 1, 3, 0.5), (1, 2, 3, 5e-324)]
+    outputs.write(local_frame(spark, rows, schema))
+    header = ["instance_id", "prob_3"]
+    assert read_parts(tmp_path, "*/fold=3/run_id=1", header, " ") == [["1", "0.5"]]
     outputs.write(local_frame(spark, [(2, 1, 3, 1.0)], schema))
     assert tuples(outputs.read()) == [(1, 1, 0, 0.1 + 0.2), (1, 2, 3, 5e-324), (2, 1, 3, 1.0)]
