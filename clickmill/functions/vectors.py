@@ -1,7 +1,7 @@
 """Cutting sparse rows down to a bounded list of features, without a shuffle.
 
-Spark's own maps are searched entry by entry, which is too slow for thousands of features. These
-two functions therefore run on Arrow batches, where the list is a hash table.
+Spark's own maps are searched entry by entry, which is too slow for thousands of features. Cells
+are therefore picked from Arrow batches, where the list is a hash table.
 """
 
 import sys
@@ -47,6 +47,14 @@ def pick_vector(keys: Column, cells: Column, wanted: pa.Array) -> Column:
     return pick(keys, cells.cast("array<double>"))
 
 
+def as_sparse(vectors: Column) -> Column:
+    """The `size`, `indices` and `values` of an MLlib vector, be it sparse or dense."""
+    parts = F.unwrap_udt(vectors)
+    size = F.coalesce(parts["size"], F.size(parts["values"]))
+    indices = F.coalesce(parts["indices"], F.sequence(F.lit(0), size - 1))
+    return F.struct(size.alias("size"), indices.alias("indices"), parts["values"].alias("values"))
+
+
 def _pick(keys: pa.ListArray, cells: pa.ListArray, wanted: pa.Array) -> list[pa.ListArray]:
     slots = pc.index_in(keys.flatten(), value_set=wanted).fill_null(-1).to_numpy()
     values = cells.flatten().to_numpy()

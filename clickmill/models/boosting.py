@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.probability import clip, sigmoid
+from clickmill.functions.vectors import as_sparse
 from clickmill.models.settings import Boosting
 from clickmill.models.trees import ROOT, Model, Node, build_tree, log_odds
 from clickmill.session import Item, Result, run_side_by_side
 
-# The first fit runs for this many times the patience; each further one is twice as long.
+# The first fit runs for this many times the patience.
 FIRST_FIT_PATIENCES = 4
+
+# Fits run together until there are this many tasks for each core.
 TASKS_PER_CORE = 4
 
 _NODE_LINE = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: (\S+))$", re.MULTILINE)
@@ -78,22 +81,22 @@ def fit_and_validate(
     """Fit on the examples that are not `held_out`, and stop early on those that are.
 
     MLlib's own stopping ends at the first round without gain, and a fit cannot be continued. So
-    the fit is repeated with twice the rounds until its validation curve contains the stop. Fits
-    are repeatable, hence each longer one starts with the same trees.
+    a short fit comes first, and all rounds are fitted only if its curve does not contain the
+    stop. Fits are repeatable, hence the longer one starts with the same trees.
     """
     train, valid = examples.where(~held_out), examples.where(held_out)
     if valid.isEmpty():
         logger.warning("there are no rows to validate on, so all trees are kept")
         return fit_all_rounds(train, settings)
-    rounds = min(settings.max_rounds, FIRST_FIT_PATIENCES * settings.patience)
-    while True:
+    short = min(settings.max_rounds, FIRST_FIT_PATIENCES * settings.patience)
+    for rounds in sorted({short, settings.max_rounds}):
         fitted = _boost(train, settings, rounds)
         losses = _loss_curve(fitted, valid)
         best, last = early_stop(losses, settings.patience)
-        if last - best >= settings.patience or rounds == settings.max_rounds:
-            own_losses = _loss_curve(fitted, train)[:last] if train_losses else ()
-            return Fit(_export(fitted, best), losses[:last], own_losses)
-        rounds = min(settings.max_rounds, 2 * rounds)
+        if last - best >= settings.patience:
+            break
+    own_losses = _loss_curve(fitted, train)[:last] if train_losses else ()
+    return Fit(_export(fitted, best), losses[:last], own_losses)
 
 
 def fit_each(
@@ -109,9 +112,12 @@ def fit_each(
     return run_side_by_side(spark, fit, items, at_once)
 
 
-def probabilities(fits: Sequence[Fit]) -> Column:
-    """An array of each fit's click probability for `features`, strictly between 0 and 1."""
-    each_log_odds = log_odds(F.col("features"), [fit.model for fit in fits])
+def probabilities(fits: Sequence[Fit], only: Column | None = None) -> Column:
+    """An array of each fit's click probability for `features`, strictly between 0 and 1.
+
+    Where `only` is not null, just the probability at that position is computed.
+    """
+    each_log_odds = log_odds(as_sparse(F.col("features")), [fit.model for fit in fits], only)
     return F.transform(each_log_odds, lambda value: clip(sigmoid(value)))
 
 

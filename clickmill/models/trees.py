@@ -76,23 +76,30 @@ def widen(model: Model, positions: Sequence[int]) -> Model:
     return widened
 
 
-def log_odds(vectors: Column, models: Sequence[Model]) -> Column:
-    """An array with each model's log-odds for the row."""
+def log_odds(vectors: Column, models: Sequence[Model], only: Column | None = None) -> Column:
+    """An array with each model's log-odds for the row's sparse vector.
+
+    A row in which `only` is not null needs just the model at that position, and gets NaN from
+    the others.
+    """
 
     @F.arrow_udf("array<double>")
-    def apply_models(batch: pa.Array) -> pa.Array:
-        totals = np.zeros((len(batch), len(models)))
+    def apply_models(batch: pa.Array, *choice: pa.Array) -> pa.Array:
+        chosen = choice[0].fill_null(_ABSENT).to_numpy() if choice else np.full(len(batch), _ABSENT)
+        totals = np.full((len(batch), len(models)), np.nan)
         for rows, block in _dense_blocks(batch):
             for model_no, model in enumerate(models):
-                totals[rows, model_no] = sum(_leaf_values(tree, block) for tree in model)
+                asks = np.isin(chosen[rows], (model_no, _ABSENT))
+                part = block if asks.all() else block.compress(asks, axis=1)
+                totals[rows][asks, model_no] = sum(_leaf_values(tree, part) for tree in model)
         offsets = pa.array(np.arange(len(batch) + 1) * len(models), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(totals.ravel()))
 
-    return apply_models(vectors)
+    return apply_models(vectors) if only is None else apply_models(vectors, only)
 
 
 def loss_curves(labelled: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """The `log_loss` of each `model_no` after each `round_no`, over `features` and `label`.
+    """The `log_loss` of each `model_no` after each `round_no`, on sparse `features` and `label`.
 
     Each task adds tree after tree to its rows' log-odds and sends one sum per tree.
     """
@@ -147,19 +154,14 @@ def _leaf_values(tree: Tree, block: np.ndarray) -> np.ndarray:
 
 
 def _dense_blocks(vectors: pa.StructArray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Unpack MLlib vectors, sparse or dense, into blocks with one line per feature."""
+    """Unpack sparse vectors into blocks with one line per feature, each with its rows' range."""
     if not len(vectors):
         return
-    width = vectors[0]["size"].as_py() or len(vectors[0]["values"])
+    width = vectors[0]["size"].as_py()
     step = max(BLOCK_CELLS // width, 1)
     for start in range(0, len(vectors), step):
-        _, _, indices, values = vectors.slice(start, step).flatten()
-        lengths = values.value_lengths().to_numpy()
-        rows = np.repeat(np.arange(len(values)), lengths)
-        is_sparse = indices.is_valid().to_numpy(zero_copy_only=False)
-        features = np.empty(len(rows), np.int64)
-        features[is_sparse[rows]] = indices.flatten().to_numpy()
-        features[~is_sparse[rows]] = np.tile(np.arange(width), np.count_nonzero(~is_sparse))
+        indices, values = (vectors.field(name).slice(start, step) for name in ("indices", "values"))
+        rows = np.repeat(np.arange(len(values)), values.value_lengths().to_numpy())
         block = np.zeros((width, len(values)))
-        block[features, rows] = values.flatten().to_numpy()
+        block[indices.flatten().to_numpy(), rows] = values.flatten().to_numpy()
         yield slice(start, start + len(values)), block

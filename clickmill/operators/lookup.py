@@ -86,7 +86,10 @@ def build_lookup(entries: DataFrame, on: Sequence[str], demand: str | None = Non
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Left-join each lookup to `rows`. Every row comes back exactly once."""
+    """Left-join each lookup to `rows`. Every row comes back exactly once.
+
+    A large lookup makes Spark read `rows` twice, so they must not be random.
+    """
     budget = broadcast_budget(rows.sparkSession)
     small = [lookup for lookup in lookups if lookup.n_bytes <= budget]
     heads, tails = [], {}

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from clickmill.functions.vectors import as_sparse
 from clickmill.models import boosting, saved, trees
 from clickmill.models.examples import dense_vectors, narrow_vectors, training_examples
 from clickmill.models.settings import Boosting
@@ -107,8 +108,11 @@ def test_trees_read_dense_and_sparse_vectors_in_blocks(spark, monkeypatch):
     rows = [Vectors.dense(0, 0, 1), Vectors.sparse(3, {}), Vectors.sparse(3, {2: 0.6})] * 3
     vectors = spark.createDataFrame(zip(rows), ["features"]).coalesce(1)
     model = trees.widen([tree, tree], [2])
-    found = vectors.select(trees.log_odds(F.col("features"), [model, [tree]])).collect()
-    assert [row[0] for row in found] == [[0, -1], [-2, -1], [0, -1]] * 3
+    arguments = as_sparse(F.col("features")), [model, [tree]]
+    found = vectors.select(trees.log_odds(*arguments), trees.log_odds(*arguments, only=F.lit(1)))
+    by_all, by_second = zip(*found.collect())
+    assert list(by_all) == [[0, -1], [-2, -1], [0, -1]] * 3
+    np.testing.assert_equal(by_second, [[np.nan, -1]] * 9)
 
 
 def test_saved_models_score_alike_in_several_passes_and_after_saving(spark, odd_folder):
