@@ -9,7 +9,7 @@ join with the rest of the table is even.
 import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class Lookup:
     n_bytes: int
     tag: int = 0
 
+    @property
+    def values(self) -> list[str]:
+        """The columns that the lookup adds to a row."""
+        return [name for name in self.entries.columns if name not in (*self.on, KEY_HASH, DEMAND)]
+
 
 def key_hash(values: Iterable[str], tag: int | str = 0) -> str:
     """SQL for the hash of a key. Nulls add nothing, and equal keys with unequal tags differ."""
@@ -68,11 +73,6 @@ def entry_bytes(entries: DataFrame) -> Column:
     return F.expr(" + ".join(sizes))
 
 
-def total_bytes(entries: DataFrame) -> int:
-    """The sum of `entry_bytes` over a table."""
-    return entries.agg(F.sum(entry_bytes(entries))).first()[0] or 0
-
-
 def build_lookup(entries: DataFrame, on: Sequence[str], demand: str | None = None) -> Lookup:
     """Compute and measure a lookup table.
 
@@ -82,7 +82,7 @@ def build_lookup(entries: DataFrame, on: Sequence[str], demand: str | None = Non
     """
     hashed = entries.selectExpr("*", f"{key_hash(on)} AS {KEY_HASH}")
     stored = checkpoint(hashed.withColumnRenamed(demand, DEMAND) if demand else hashed)
-    return Lookup(stored, on, total_bytes(stored))
+    return Lookup(stored, on, stored.agg(F.sum(entry_bytes(stored))).first()[0] or 0)
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -91,32 +91,14 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A large lookup makes Spark read `rows` twice, so they must not be random.
     """
     budget = broadcast_budget(rows.sparkSession)
-    small = [lookup for lookup in lookups if lookup.n_bytes <= budget]
-    heads, tails = [], {}
-    for lookup in lookups:
-        if lookup.n_bytes > budget:
-            answered = f"_in_head_{len(heads)}"
-            head, tail = _split_by_demand(lookup, rows, budget)
-            heads.append(replace(lookup, entries=head.withColumn(answered, F.lit(True))))
-            tails[answered] = replace(lookup, entries=tail)
-    joined = _join_broadcasts(rows, small + heads)
-    if not tails:
-        return joined
-
-    def is_pending(answered: str) -> Column:
-        has_key = (F.col(name).isNotNull() for name in tails[answered].on)
-        return reduce(operator.and_, has_key, F.col(answered).isNull())
-
-    any_pending = reduce(operator.or_, map(is_pending, tails))
-    rest = joined.where(any_pending)
-    for answered, tail in tails.items():
-        rest = _join_tail(rest, tail, is_pending(answered))
-    return joined.where(~any_pending).unionByName(rest).drop(*tails)
-
-
-def with_row_ids(rows: DataFrame) -> DataFrame:
+    if large := [lookup for lookup in lookups if lookup.n_bytes > budget]:
+        rows = _join_large(rows, large, budget)
+    return _join_broadcasts(rows, [lookup for lookup in lookups if lookup.n_bytes <= budget])
+
+
+def with_row_ids(rows: DataFrame, name: str = ROW_ID) -> DataFrame:
     """Give each row, copies included, an id that is written down so that no retry changes it."""
-    return stage(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    return stage(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def summarise_elements(
@@ -162,6 +144,21 @@ def _join_broadcasts(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
+def _join_large(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> DataFrame:
+    """Broadcast the heads, and take only the rows that they leave open to the tails."""
+    heads, tails, markers = [], [], [f"_in_head_{place}" for place in range(len(lookups))]
+    for lookup, marker in zip(lookups, markers):
+        head, tail = _split_by_demand(lookup, rows, budget)
+        has_key = (F.col(name).isNotNull() for name in lookup.on)
+        is_open = reduce(operator.and_, has_key, F.col(marker).isNull())
+        heads.append(replace(lookup, entries=head.withColumn(marker, F.lit(True))))
+        tails.append((replace(lookup, entries=tail.drop(KEY_HASH).hint("merge")), is_open))
+    joined = _join_broadcasts(rows, heads)
+    any_open = reduce(operator.or_, (is_open for _, is_open in tails))
+    answered = _join_tails(joined.where(any_open), tails)
+    return joined.where(~any_open).unionByName(answered).drop(*markers)
+
+
 def _split_by_demand(lookup: Lookup, rows: DataFrame, budget: int) -> tuple[DataFrame, DataFrame]:
     """Split the entries into a head that fits the budget and a tail without hot keys.
 
@@ -179,14 +176,28 @@ def _split_by_demand(lookup: Lookup, rows: DataFrame, budget: int) -> tuple[Data
     return entries.where(in_head).drop(DEMAND), entries.where(~in_head).drop(DEMAND)
 
 
-def _join_tail(rows: DataFrame, tail: Lookup, pending: Column) -> DataFrame:
-    """Answer the pending rows. The others may hold a hot key, so they get a salt for a hash."""
-    on = [KEY_HASH, *tail.on]
-    found = {name: f"_found_{name}" for name in tail.entries.columns if name not in on}
-    hash_or_salt = F.when(pending, F.expr(_row_hash(tail))).otherwise(F.spark_partition_id())
+def _join_tails(rows: DataFrame, tails: Sequence[tuple[Lookup, Column]]) -> DataFrame:
+    """Fill in what the heads left open.
+
+    A row with one rare key may hold a hot one too. So with several tails, each gets only its own
+    open keys, and the answers find their row by its id. The whole row is shuffled just once.
+    """
+    if len(tails) == 1:
+        ((tail, _),) = tails
+        return rows.drop(*tail.values).join(tail.entries, list(tail.on), "left")
+    rows = with_row_ids(rows, "_open_id")
+    found = [
+        rows.where(is_open).select("_open_id", *tail.on).join(tail.entries, list(tail.on))
+        for tail, is_open in tails
+    ]
+    late = {name: f"_from_tail_{name}" for tail, _ in tails for name in tail.values}
+    answers = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+        .groupBy("_open_id")
+        .agg(*(F.max(name).alias(alias) for name, alias in late.items()))
+    )
     return (
-        rows.withColumn(KEY_HASH, hash_or_salt)
-        .join(tail.entries.withColumnsRenamed(found).hint("merge"), on, "left")
-        .withColumns({name: F.coalesce(name, other) for name, other in found.items()})
-        .drop(KEY_HASH, *found.values())
+        rows.join(answers, "_open_id", "left")
+        .withColumns({name: F.coalesce(name, alias) for name, alias in late.items()})
+        .drop("_open_id", *late.values())
     )

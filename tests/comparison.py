@@ -31,7 +31,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(found.type):
             assert found.is_null() == wanted.is_null(), name
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
-        else:
+        elif not found.equals(wanted):
             pairs = zip(found.to_pylist(), wanted.to_pylist())
             assert not [pair for pair in pairs if pair[0] != pair[1]][:3], name
 

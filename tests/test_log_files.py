@@ -38,8 +38,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     ]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(cramped, tmp_path):
-    session = cramped.newSession()
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
+    session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     contents = [[f"line {n}\r" if n % 7 else "" for n in range(500)], ["禾", "a\rb"], ["packed"]]
     (tmp_path / "a b.tsv").write_bytes("\n".join(contents[0]).encode())

@@ -32,8 +32,9 @@ def test_large_lookup_answers_every_row_once(cramped, hot_key):
 
 
 @pytest.mark.parametrize("hot_key", [4, -7, None], ids=["known", "unknown", "null"])
-def test_hot_key_stays_spread_when_another_key_sends_its_rows_to_the_shuffle(cramped, hot_key):
-    session = cramped.newSession()
+def test_hot_key_stays_spread_when_another_key_sends_its_rows_to_the_shuffle(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(lookup.BROADCAST_SETTING, "4000")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "24")
@@ -43,11 +44,23 @@ def test_hot_key_stays_spread_when_another_key_sends_its_rows_to_the_shuffle(cra
         lookup.build_lookup(by_id, ["id"]),
         lookup.build_lookup(squares(session), ["key"]),
     )
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    # All columns are read, as Spark would drop a join whose answers are not used.
+    rows = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    sizes = rows.task.value_counts()
+    assert (rows.negated == -rows.id).all()
+    assert rows.square.astype(float).equals((rows.key**2).where(rows.key.between(0, 1999)))
     assert sum(sizes) == N_ROWS
     assert max(sizes) < N_ROWS / 6
 
 
+@pytest.mark.parametrize("hot_key", [4, -7, None], ids=["known", "unknown", "null"])
+def test_hot_key_is_answered_without_a_shuffle(cramped, hot_key):
+    table = lookup.build_lookup(squares(cramped), ["key"])
+    joined = lookup.join_lookups(skewed_rows(cramped, hot_key), table)
+    sizes = joined.groupBy("key", F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] == N_ROWS / 2 / 12
+
+
 def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(lookup, "key_hash", lambda values, tag=0: f"({next(iter(values))} % 3)")
     joined = lookup.join_lookups(
