@@ -33,11 +33,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength() if storage.exists(location) else 0
 
 
-def count_row_groups(spark: SparkSession, path: str) -> int:
-    """The row groups of a Parquet file, which is how many tasks can read it at once."""
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The rows in each row group of a Parquet file. Only one task can read a row group."""
     _, location = _locate(spark, path)
     reader = _java(spark, "parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return [group.getRowCount() for group in footer.getBlocks().toArray()]
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.schema import TABLE_SCHEMAS
 from clickmill.sources import files
 
+# From this many rows on, a shuffle costs less than leaving ordinary work to one core.
+LONG_FILE_ROWS = 250_000
+
 # How much input a stream takes on in one batch, for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 1024**2
 
@@ -12,12 +15,11 @@ BATCH_BYTES_PER_CORE = 512 * 1024**2
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read `<folder>/<name>.parquet`, be it a file or a folder of files.
 
-    Ask for `spread` before costly work on each row: a single file with too few row groups to
-    occupy the cores is then dealt out to them. Other tables are never shuffled for this.
+    A single file with too few row groups to occupy the cores is dealt out to them, if it is long
+    or if `spread` announces costly work on each row. Other tables are never shuffled for this.
     """
     path = f"{folder}/{name}.parquet"
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread_if_unsplittable(rows, path) if spread else rows
+    return _use_all_cores(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), path, spread)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -25,7 +27,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = Fal
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
     # A file stream accepts a single file only in the form of a pattern.
     rows = reader.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")
-    return _spread_if_unsplittable(rows, f"{folder}/{name}.parquet") if spread else rows
+    return _use_all_cores(rows, f"{folder}/{name}.parquet", spread)
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -33,9 +35,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def _spread_if_unsplittable(rows: DataFrame, path: str) -> DataFrame:
+def _use_all_cores(rows: DataFrame, path: str, even_if_short: bool) -> DataFrame:
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.is_file(spark, path) and 2 * files.count_row_groups(spark, path) < cores:
+    if not files.is_file(spark, path):
+        return rows
+    cores, groups = spark.sparkContext.defaultParallelism, files.row_group_sizes(spark, path)
+    if 2 * len(groups) < cores and (even_if_short or sum(groups) >= LONG_FILE_ROWS):
         return rows.repartition(cores, "_metadata.row_index")
     return rows

@@ -120,7 +120,8 @@ def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], n
         sizes = dict(collect_bounded(touched, MAX_BATCH_PARTITIONS, "partitions in a batch"))
         stored = table.read().where(F.col(partition).isin(list(sizes))).select(*keys)
         if sum(sizes.values()) <= broadcast_budget(table.spark):
-            stored = F.broadcast(stored.join(F.broadcast(arrived), list(keys), "left_semi"))
+            repeats = stored.join(F.broadcast(arrived), list(keys), "left_semi")
+            stored = F.broadcast(checkpoint(repeats))
         rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
     table.append(rows, number)
 
