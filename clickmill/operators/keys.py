@@ -6,20 +6,12 @@ by both puts numbers in numeric order and text in code point order. A key of two
 second value in `number_2` or `text_2`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.lookup import (
-    DEMAND,
-    KEY_HASH,
-    Lookup,
-    broadcast_budget,
-    entry_bytes,
-    join_lookups,
-    key_hash,
-)
+from clickmill.operators.lookup import DEMAND, Lookup, broadcast_budget, entry_bytes, join_lookups
 from clickmill.session import checkpoint, stage
 
 # Column names, each a key by itself, or key names with the columns that make up each key.
@@ -85,30 +77,40 @@ def key_lookups(
 ) -> list[Lookup]:
     """Turn a key table into one lookup per key, which gives `value` under the key's `name`.
 
-    Only the column types of `rows` are used. If the table has `n_rows`, it must count the very
-    rows that will be looked up.
+    If the table has `n_rows`, it must count the very `rows`, and so hold all their keys. Unless
+    two of these have the same hash, which is checked, the hash alone then finds the right entry.
+    Such entries are tiny, and all keys can share one broadcast. Other tables join by value.
     """
     places = _places(rows, keys)
     names = ", ".join(f"'{key_name}'" for key_name in places)
-    hashed = key_hash([*key_columns(table)[1:], *by], f"array_position(array({names}), key_name)")
-    extras = {KEY_HASH: hashed} | ({DEMAND: "n_rows"} if "n_rows" in table.columns else {})
-    added = (f"{expression} AS {column}" for column, expression in extras.items())
-    stored = checkpoint(table.selectExpr(*key_columns(table), *by, f"{value} AS _value", *added))
-    sizes = dict(stored.groupBy("key_name").agg(F.sum(entry_bytes(stored))).collect())
-    shared = sum(sizes.values()) <= broadcast_budget(table.sparkSession)
-    if not shared:
+    key = [*key_columns(table)[1:], *by]
+    found = [column for column in table.columns if column in (value, "n_rows")]
+    stored = checkpoint(
+        table.selectExpr(f"array_position(array({names}), key_name) AS _key_no", *key, *found)
+        .where("_key_no > 0")
+        .withColumn("_hash", F.expr(_key_hash("_key_no", key)))
+    )
+    demand = [f"n_rows AS {DEMAND}"] if "n_rows" in found else []
+    by_hash = bool(demand) and stored.groupBy("_hash").count().where("count > 1").isEmpty()
+    if by_hash:
+        stored = stored.drop(*key)
+    sizes = dict(stored.groupBy("_key_no").agg(F.sum(entry_bytes(stored))).collect())
+    fits_whole = sum(sizes.values()) <= broadcast_budget(table.sparkSession)
+    if not fits_whole:
         # Each key will read its own part, and skips the others if they are sorted apart.
-        stored = stage(stored.sortWithinPartitions("key_name"))
-    lookups = []
-    for tag, (key_name, used) in enumerate(places.items(), start=1):
-        entries = (stored if shared else stored.where(F.col("key_name") == key_name)).selectExpr(
-            *(f"{place} AS {column}" for place, column in used.items()),
-            *by,
-            f"_value AS {name.format(key_name)}",
-            *extras,
-        )
-        lookups.append(Lookup(entries, [*used.values(), *by], sizes.get(key_name, 0), tag))
-    return lookups
+        stored = stage(stored.sortWithinPartitions("_key_no"))
+
+    def lookup_of(key_no: int, key_name: str) -> Lookup:
+        on = {place: _as_key_value(place, column) for place, column in places[key_name].items()}
+        on |= dict(zip(by, by))
+        if by_hash:
+            is_whole = " AND ".join(f"{asked} IS NOT NULL" for asked in on.values())
+            on = {"_hash": f"IF({is_whole}, {_key_hash(key_no, on.values())}, NULL)"}
+        own = stored if by_hash and fits_whole else stored.where(f"_key_no = {key_no}")
+        entries = own.selectExpr(*on, f"{value} AS {name.format(key_name)}", *demand)
+        return Lookup(entries, on, sizes.get(key_no, 0))
+
+    return [lookup_of(key_no, key_name) for key_no, key_name in enumerate(places, start=1)]
 
 
 def attach(
@@ -123,6 +125,11 @@ def attach(
     return join_lookups(rows, *key_lookups(rows, table, keys, value, name, by))
 
 
+def _key_hash(key_no: int | str, values: Iterable[str]) -> str:
+    """SQL for the hash of a key's values. Nulls add nothing, so unused places do not matter."""
+    return f"(xxhash64({', '.join(values)}) ^ {key_no})"
+
+
 def _places(rows: DataFrame, keys: Keys) -> dict[str, dict[str, str]]:
     """For each key, which column of a key table holds which column of the rows."""
     types = dict(rows.dtypes)

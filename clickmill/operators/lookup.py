@@ -1,13 +1,13 @@
 """Many-to-one joins that stay balanced however large the table and however hot a key.
 
 A lookup table is computed once and measured. One that fits the broadcast budget is broadcast.
-Of a larger one, only the most requested entries are, as many as fit the budget. Rows that these
-entries answer are finished without a shuffle. The others hold rare keys alone, so their shuffle
-join with the rest of the table is even.
+Of a larger one only the *head* is: the most requested entries, as many as fit the budget. Rows
+that the head answers are finished without a shuffle. The others ask for rare keys, so their
+shuffle join with the *tail* of the table is even.
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -22,39 +22,37 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 # Optional column of a lookup table: how many rows will ask for the entry.
 DEMAND = "_demand"
 ROW_ID = "_row_id"
-KEY_HASH = "_key_hash"
 
 # Spark generates one Java method for a chain of joins, and the JVM never compiles one beyond
 # 8,000 bytes. A coalesce that merges nothing ends the method and moves no rows.
-JOINS_PER_METHOD = 6
+JOINS_PER_METHOD = 12
 _MORE_PARTITIONS_THAN_ANY_TABLE = 10**8
 
 _ENTRY_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+_OPEN_ID = "_open_id"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with at most one entry for each value of `on`, and its size.
+    """A computed table with at most one entry per key, and its size.
 
-    Entries carry their `key_hash`. Lookups that share one small table tell their entries apart
-    by the `tag` in that hash, and then also share a broadcast.
+    `on` maps each key column of the entries to SQL for the value that a row asks for.
     """
 
     entries: DataFrame
-    on: Sequence[str]
+    on: Mapping[str, str]
     n_bytes: int
-    tag: int = 0
 
     @property
     def values(self) -> list[str]:
         """The columns that the lookup adds to a row."""
-        return [name for name in self.entries.columns if name not in (*self.on, KEY_HASH, DEMAND)]
+        return [name for name in self.entries.columns if name not in (*self.on, DEMAND)]
 
-
-def key_hash(values: Iterable[str], tag: int | str = 0) -> str:
-    """SQL for the hash of a key. Nulls add nothing, and equal keys with unequal tags differ."""
-    return f"(xxhash64({', '.join(values)}) ^ {tag})"
+    @property
+    def row_key(self) -> list[str]:
+        """SQL for a row's key, under the names that it has in the entries."""
+        return [f"{asked} AS {name}" for name, asked in self.on.items()]
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -67,22 +65,22 @@ def entry_bytes(entries: DataFrame) -> Column:
     sizes = [str(_ENTRY_OVERHEAD_BYTES + _FIELD_BYTES * len(entries.columns))]
     for name, kind in entries.dtypes:
         if kind == "string":
-            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+            sizes.append(f"coalesce(octet_length({name}), 0)")
         elif kind.startswith("array"):
-            sizes.append(f"{_FIELD_BYTES} * coalesce(array_size(`{name}`), 0)")
+            sizes.append(f"{_FIELD_BYTES} * coalesce(array_size({name}), 0)")
     return F.expr(" + ".join(sizes))
 
 
 def build_lookup(entries: DataFrame, on: Sequence[str], demand: str | None = None) -> Lookup:
-    """Compute and measure a lookup table.
+    """Compute and measure a table that rows will join on the columns `on`.
 
     `demand` names a column that counts the rows asking for each entry, which saves counting
     them again; keys without an entry are then taken to be rare. A stream cannot be counted, so
     its lookups need it.
     """
-    hashed = entries.selectExpr("*", f"{key_hash(on)} AS {KEY_HASH}")
-    stored = checkpoint(hashed.withColumnRenamed(demand, DEMAND) if demand else hashed)
-    return Lookup(stored, on, stored.agg(F.sum(entry_bytes(stored))).first()[0] or 0)
+    stored = checkpoint(entries.withColumnRenamed(demand, DEMAND) if demand else entries)
+    n_bytes = stored.agg(F.sum(entry_bytes(stored))).first()[0] or 0
+    return Lookup(stored, dict(zip(on, on)), n_bytes)
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -106,41 +104,25 @@ def summarise_elements(
 ) -> DataFrame:
     """Look up every element of each row's array, and aggregate the findings by row.
 
-    `rows` come from `with_row_ids`. `elements` is a generator such as `explode`; it yields the
-    lookup's first key column, and any further ones are the row's own. The result has the row
-    id and the summaries, for rows that have elements.
+    `rows` come from `with_row_ids`. `elements` is a generator such as `explode`, which yields the
+    key columns that the rows lack. The result has the row id and the summaries.
     """
-    found = join_lookups(rows.select(ROW_ID, *lookup.on[1:], elements), lookup)
+    found = join_lookups(rows.select("*", elements), lookup)
     return found.groupBy(ROW_ID).agg(*(value.alias(name) for name, value in summaries.items()))
 
 
-def _row_key(lookup: Lookup) -> list[str]:
-    """SQL for a row's key in the types of the entries, as a number's type changes its hash."""
-    types = dict(lookup.entries.dtypes)
-    return [f"CAST({name} AS {types[name]})" for name in lookup.on]
-
-
-def _row_hash(lookup: Lookup) -> str:
-    return key_hash(_row_key(lookup), lookup.tag)
+def _left_join(rows: DataFrame, entries: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    private = {name: f"_entry_{name}" for name in on}
+    same_key = F.expr(" AND ".join(f"{asked} = {private[name]}" for name, asked in on.items()))
+    joined = rows.join(entries.withColumnsRenamed(private), same_key, "left")
+    return joined.drop(DEMAND, *private.values())
 
 
 def _join_broadcasts(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Find entries by their hash, and then compare the keys themselves.
-
-    Spark's hash table for one long is far smaller than that for texts or several columns. The
-    comparison is written with inequalities, so that it stays out of that table's key.
-    """
-    for start in range(0, len(lookups), JOINS_PER_METHOD):
-        if start:
+    for n_joined, lookup in enumerate(lookups):
+        if n_joined and n_joined % JOINS_PER_METHOD == 0:
             rows = rows.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
-        helpers = [DEMAND]
-        for place, lookup in enumerate(lookups[start : start + JOINS_PER_METHOD]):
-            own = {name: f"_entry_{place}_{name}" for name in (KEY_HASH, *lookup.on)}
-            tests = [f"{name} {sign} {own[name]}" for name in lookup.on for sign in ("<=", ">=")]
-            same_key = F.expr(" AND ".join([f"{_row_hash(lookup)} = {own[KEY_HASH]}", *tests]))
-            rows = rows.join(F.broadcast(lookup.entries.withColumnsRenamed(own)), same_key, "left")
-            helpers += own.values()
-        rows = rows.drop(*helpers)
+        rows = _left_join(rows, F.broadcast(lookup.entries), lookup.on)
     return rows
 
 
@@ -149,10 +131,10 @@ def _join_large(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> Data
     heads, tails, markers = [], [], [f"_in_head_{place}" for place in range(len(lookups))]
     for lookup, marker in zip(lookups, markers):
         head, tail = _split_by_demand(lookup, rows, budget)
-        has_key = (F.col(name).isNotNull() for name in lookup.on)
+        has_key = (F.expr(asked).isNotNull() for asked in lookup.on.values())
         is_open = reduce(operator.and_, has_key, F.col(marker).isNull())
         heads.append(replace(lookup, entries=head.withColumn(marker, F.lit(True))))
-        tails.append((replace(lookup, entries=tail.drop(KEY_HASH).hint("merge")), is_open))
+        tails.append((replace(lookup, entries=tail.hint("merge")), is_open))
     joined = _join_broadcasts(rows, heads)
     any_open = reduce(operator.or_, (is_open for _, is_open in tails))
     answered = _join_tails(joined.where(any_open), tails)
@@ -163,14 +145,13 @@ def _split_by_demand(lookup: Lookup, rows: DataFrame, budget: int) -> tuple[Data
     """Split the entries into a head that fits the budget and a tail without hot keys.
 
     An entry is in the head if its share of the demand is at least its share of the budget.
-    The former add up to one, and so the latter add up to one at most.
+    The former add up to one, and so the latter add up to one at most. Where the demand has to be
+    counted, keys without an entry get an empty one, as they may be hot too.
     """
-    entries, on = lookup.entries, list(lookup.on)
+    entries = lookup.entries
     if DEMAND not in entries.columns:
-        row_keys = rows.selectExpr(*_row_key(lookup)).toDF(*on)
-        asked = row_keys.groupBy(*on).agg(F.count("*").alias(DEMAND))
-        answers = asked.join(entries.drop(KEY_HASH).hint("merge"), on, "left")
-        entries = checkpoint(answers.withColumn(KEY_HASH, F.expr(_row_hash(lookup))))
+        asked = rows.selectExpr(*lookup.row_key).groupBy(*lookup.on).agg(F.count("*").alias(DEMAND))
+        entries = checkpoint(asked.join(entries.hint("merge"), list(lookup.on), "left"))
     total_demand = entries.agg(F.sum(DEMAND)).first()[0] or 1
     in_head = F.col(DEMAND) / total_demand * budget >= entry_bytes(entries)
     return entries.where(in_head).drop(DEMAND), entries.where(~in_head).drop(DEMAND)
@@ -184,20 +165,20 @@ def _join_tails(rows: DataFrame, tails: Sequence[tuple[Lookup, Column]]) -> Data
     """
     if len(tails) == 1:
         ((tail, _),) = tails
-        return rows.drop(*tail.values).join(tail.entries, list(tail.on), "left")
-    rows = with_row_ids(rows, "_open_id")
+        return _left_join(rows.drop(*tail.values), tail.entries, tail.on)
+    rows = with_row_ids(rows, _OPEN_ID)
     found = [
-        rows.where(is_open).select("_open_id", *tail.on).join(tail.entries, list(tail.on))
+        rows.where(is_open).selectExpr(_OPEN_ID, *tail.row_key).join(tail.entries, list(tail.on))
         for tail, is_open in tails
     ]
     late = {name: f"_from_tail_{name}" for tail, _ in tails for name in tail.values}
     answers = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
-        .groupBy("_open_id")
+        .groupBy(_OPEN_ID)
         .agg(*(F.max(name).alias(alias) for name, alias in late.items()))
     )
     return (
-        rows.join(answers, "_open_id", "left")
+        rows.join(answers, _OPEN_ID, "left")
         .withColumns({name: F.coalesce(name, alias) for name, alias in late.items()})
-        .drop("_open_id", *late.values())
+        .drop(_OPEN_ID, *late.values())
     )

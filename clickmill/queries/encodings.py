@@ -37,8 +37,7 @@ def first_seen_codes(spark: SparkSession, folder: str) -> DataFrame:
     """25 category columns as codes in order of first appearance, the training log first."""
     rows = prepared_log(spark, folder)
     place = appearance_order(F.col("src"), F.col("time"), F.col("instance_id"))
-    dictionary = encode.first_seen_dictionary(rows, CATEGORIES, place)
-    coded = encode.encode(rows, dictionary, CATEGORIES)
+    coded = encode.encode_first_seen(rows, CATEGORIES, place)
     return coded.select("src", "instance_id", *encode.code_names(CATEGORIES))
 
 

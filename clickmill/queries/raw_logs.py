@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.operators.encode import code_names, encode, first_seen_dictionary
+from clickmill.operators.encode import code_names, encode_first_seen
 from clickmill.operators.merges import merge_labelled_lines, start_labelled_log
 from clickmill.operators.numbering import number_rows
 from clickmill.operators.parsing import NULL_SPELLINGS, infer_column_types
@@ -150,8 +150,7 @@ def file_order_codes(spark: SparkSession, folder: str) -> DataFrame:
     line = ["file_id", "line_no"]
     filled = fill_missing(lines.select("src", *line, "instance_id", *RAW_CATEGORIES))
     placed = number_rows(filled, "position", ["src", *line], start=1, kind="long")
-    dictionary = first_seen_dictionary(placed, RAW_CATEGORIES, placed["position"])
-    coded = encode(placed, dictionary, RAW_CATEGORIES).select(
+    coded = encode_first_seen(placed, RAW_CATEGORIES, placed["position"]).select(
         *line, "position", "instance_id", *code_names(RAW_CATEGORIES)
     )
     table = VersionedTable(spark, scratch_folder(spark, "coded-lines"))

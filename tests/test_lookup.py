@@ -62,11 +62,10 @@ def test_hot_key_is_answered_without_a_shuffle(cramped, hot_key):
 
 
 def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "key_hash", lambda values, tag=0: f"({next(iter(values))} % 3)")
-    joined = lookup.join_lookups(
-        spark.range(1990, 2010).toDF("key"), lookup.build_lookup(squares(spark), ["key"])
-    )
-    assert tuples(joined) == [(n, n * n if n < 2000 else None) for n in range(1990, 2010)]
+    monkeypatch.setattr("clickmill.operators.keys._key_hash", lambda key_no, values: "7L")
+    rows = local_frame(spark, [(1, "a"), (1, "b"), (2, None)], "n int, t string")
+    counted = attach(rows, aggregate_keys(rows, ["n", "t"]), ["n", "t"], "n_rows", "rows_of_{}")
+    assert tuples(counted) == [(1, "a", 2, 1), (1, "b", 2, 1), (2, None, 1, None)]
 
 
 def test_small_lookup_needs_no_shuffle(spark):
