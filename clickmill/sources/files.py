@@ -66,10 +66,15 @@ def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     storage, location = _locate(spark, path)
     stream = storage.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

@@ -1,6 +1,7 @@
 """The input tables of a data folder, read in batch or as streams with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickmill.schema import TABLE_SCHEMAS
 from clickmill.sources import files
@@ -13,13 +14,19 @@ BATCH_BYTES_PER_CORE = 512 * 1024**2
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, be it a file or a folder of files.
+    """Read `<folder>/<name>.parquet` with its declared schema."""
+    return read_parquet(spark, f"{folder}/{name}.parquet", TABLE_SCHEMAS[name], spread)
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, spread: bool = False
+) -> DataFrame:
+    """Read a table, be it a file or a folder of files.
 
     A single file with too few row groups to occupy the cores is dealt out to them, if it is long
     or if `spread` announces costly work on each row. Other tables are never shuffled for this.
     """
-    path = f"{folder}/{name}.parquet"
-    return _use_all_cores(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), path, spread)
+    return _use_all_cores(spark.read.schema(schema).parquet(path), path, spread)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
