@@ -32,8 +32,9 @@ THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # Features that every text has. The constant is large so that its weight is hardly penalised.
+# Length matters only from about a paragraph on, where words begin to match by chance.
 CONSTANT, LENGTH = "<constant>", "<length>"
-_CONSTANT_VALUE = 10.0
+_CONSTANT_VALUE, _PARAGRAPH_WORDS = 10.0, 100
 
 _ROWS_PER_PARTITION = 5_000
 _TEXTS_AT_ONCE = 2_000
@@ -59,8 +60,8 @@ class ToxicitySettings:
     """
 
     max_labelled_rows: int = 50_000
-    max_features: int = 4096
-    min_evidence: float = 8.0
+    max_features: int = 2048
+    min_evidence: float = 15.0
     ridge: float = 0.1
     counterfactual_weight: float = 4.0
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
@@ -139,7 +140,8 @@ def _feature_names(words: Collection[str]) -> Iterator[str]:
 
 def _features(words: set[str], known: Collection[str]) -> dict[str, float]:
     counts = Counter(filter(known.__contains__, _feature_names(words)))
-    always = {CONSTANT: _CONSTANT_VALUE, LENGTH: math.log1p(len(words))} if known else {}
+    length = math.log1p(len(words) / _PARAGRAPH_WORDS)
+    always = {CONSTANT: _CONSTANT_VALUE, LENGTH: length} if known else {}
     return {name: math.log2(1 + count) for name, count in counts.items()} | always
 
 
