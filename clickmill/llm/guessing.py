@@ -29,6 +29,9 @@ SHIFTED_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
 # Characters that are often typed in place of letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
+# What may stand between the words of a phrase.
+WORD_SEPARATORS = (" ", "-", ".", "_")
+
 MAX_PATTERN_CHARS = 32
 
 # The attacker must also guess which kind of pattern comes next.
@@ -109,7 +112,7 @@ class Guesser:
                 yield Part(kind, start, start + length, PATTERN_BITS + bits)
 
     def _words(self, ahead: str) -> Iterator[tuple[int, float]]:
-        """A word costs its rank, and a little more for capitals and lookalikes."""
+        """A word costs its rank, and a little more for capitals, lookalikes and a separator."""
         word, n_changes = "", 0
         for length, character in enumerate(ahead, start=1):
             word += _plain(character)
@@ -117,7 +120,12 @@ class Guesser:
             if word not in self._prefixes:
                 return
             if word in self._ranks:
-                yield length, math.log2(self._ranks[word]) + math.log2(1 + n_changes * length)
+                is_usual_case = ahead[:length] in (word.upper(), word.capitalize())
+                n_spellings = 2 if is_usual_case else 1 + n_changes * length
+                bits = math.log2(self._ranks[word] * n_spellings)
+                yield length, bits
+                if ahead.startswith(WORD_SEPARATORS, length):
+                    yield length + 1, bits + math.log2(len(WORD_SEPARATORS))
 
     def _repeats(self, ahead: str) -> Iterator[tuple[int, float]]:
         if match := _REPEAT.match(ahead):
