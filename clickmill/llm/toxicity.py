@@ -25,6 +25,7 @@ from clickmill.functions.vectors import pick_vector
 from clickmill.llm.expressions import or_empty
 from clickmill.llm.identity_terms import IDENTITY_GROUPS, WORD, IdentitySwaps
 from clickmill.llm.staging import settle
+from clickmill.session import checkpoint
 
 THRESHOLD = 0.7
 
@@ -36,7 +37,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 CONSTANT, LENGTH = "<constant>", "<length>"
 _CONSTANT_VALUE, _PARAGRAPH_WORDS = 10.0, 100
 
-_ROWS_PER_PARTITION = 5_000
+_ROWS_PER_PARTITION = 20_000
 _TEXTS_AT_ONCE = 2_000
 _EXAMPLES_SCHEMA = "names array<string>, cells array<double>, label int, weight double"
 _EXAMPLE = pa.struct(
@@ -83,7 +84,7 @@ def fit_toxicity(
     swaps = IdentitySwaps(settings.identity_groups)
     telling = _telling_features(labelled, settings)
     names = sorted({CONSTANT, LENGTH, *telling, *_feature_names(swaps.alternatives)})
-    examples = (
+    examples = checkpoint(
         _examples(labelled, frozenset(names), swaps, settings.counterfactual_weight)
         .repartition(math.ceil(n_texts / _ROWS_PER_PARTITION), "names", "cells")
         .sortWithinPartitions("names", "cells", "label")
@@ -209,6 +210,8 @@ def _examples(
     def rows_of(text: str, label: int) -> Iterator[tuple[dict[str, float], int, float]]:
         words = _words(text)
         yield _features(words, known), label, 1.0
+        # The text against itself costs nothing, but MLlib ignores a feature that never varies.
+        yield from (({}, either, 0.5) for either in (0, 1))
         if swap_weight and not words.isdisjoint(swaps.alternatives):
             for sentence, swapped, share in swaps.pairs(text):
                 change = Counter(_features(sentence, known))
