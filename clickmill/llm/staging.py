@@ -1,22 +1,28 @@
 """Intermediate tables that do not keep their shuffles alive."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from clickmill.session import stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHING = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and let Spark free the shuffles that made them at once.
 
     The table replaces those shuffles, which would otherwise fill the executors' disks until the
-    next garbage collection.
+    next garbage collection. Only the call that switched the cleanup on switches it off again.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _SWITCHING:
+        was_off = settings.get(_SHUFFLE_CLEANUP) == "false"
+        settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return stage(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            with _SWITCHING:
+                settings.set(_SHUFFLE_CLEANUP, "false")
