@@ -13,7 +13,7 @@ from clickmill.llm.line_dedup import dedup_lines
 from clickmill.llm.mixing import mix_sources
 from clickmill.llm.near_dedup import near_duplicate_groups
 from clickmill.llm.pieces import decode_pieces, encode_pieces, read_model
-from clickmill.llm.quality import LINE_RULES, clean_lines
+from clickmill.llm.quality import BOILERPLATE_PHRASES, LINE_RULES, NAVIGATION_CAPTIONS, clean_lines
 from clickmill.llm.secret_scan import PATTERN_KINDS, find_secrets
 from clickmill.llm.sharding import shard_rows
 from clickmill.llm.toxicity import fit_toxicity, score_toxicity
@@ -64,6 +64,56 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, word, lead(word) OVER later AS next, lead(word, 2) OVER later AS last
+    FROM placed WINDOW later AS (PARTITION BY doc_id ORDER BY place)),
+twins AS (
+    SELECT doc_id, place FROM windows WHERE last IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, word, next, last) > 1),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n_repeated
+    FROM twins, range(3) AS steps(step) GROUP BY doc_id),
+lines AS (
+    SELECT doc_id, line, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word,
+           CASE WHEN NOT has_word THEN NULL
+                WHEN len(regexp_extract_all(line, ' [|>»›•·] ')) + 1
+                     >= greatest(3, length(line) / 30)
+                  OR regexp_full_match(lower(line),
+                                       '[^\pL\pN_]*({"|".join(NAVIGATION_CAPTIONS)})[^\pL\pN_]*')
+                THEN 'navigation'
+                WHEN length(line) <= 200
+                 AND regexp_matches(lower(line), '{"|".join(BOILERPLATE_PHRASES)}')
+                THEN 'boilerplate'
+                WHEN len(regexp_extract_all(line, '[!?#*$%&|<>=~^+@]{{2,}}'))
+                     >= greatest(2, length(line) / 30)
+                  OR NOT regexp_matches(line, '[.!?…]["''”’»)\]]*(\s|$)|[。！？]')
+                THEN 'punctuation' END AS rule
+    FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM texts)),
+judged AS (
+    SELECT doc_id,
+           count(*) FILTER (has_word) - count(DISTINCT line) FILTER (has_word) AS n_dup_lines,
+           count(*) FILTER (rule = 'navigation') AS n_navigation_lines,
+           count(*) FILTER (rule = 'boilerplate') AS n_boilerplate_lines,
+           count(*) FILTER (rule = 'punctuation') AS n_punctuation_lines,
+           sum(if(rule IS NULL, 0, length(line))) / greatest(sum(length(line)), 1) AS lost_share
+    FROM lines GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols, n_dup_lines,
+       coalesce(n_repeated, 0) AS n_repeat_words,
+       n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+       NOT base_failed AND lost_share <= 0.3 AS kept,
+       n_navigation_lines, n_boilerplate_lines, n_punctuation_lines, lost_share
+FROM texts JOIN judged USING (doc_id) LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
     model = read_model(spark)
