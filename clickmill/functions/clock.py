@@ -10,17 +10,30 @@ from clickmill.presets import FIRST_PERIOD, MONTH_DAYS
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 
+# The calendar repeats itself, weekdays included, every 400 years.
+CYCLE_SECONDS = 146_097 * DAY_SECONDS
+
+# Beyond some 200,000 years from now, a time no longer fits a timestamp.
+_MAX_CLOCK_SECONDS = 500 * CYCLE_SECONDS
+_MAX_DAYS = 2**31 - 1
+
 
 def wall_clock(seconds: Column, zone: str = "UTC") -> Column:
-    """Shift epoch seconds so that their UTC reading is the wall clock of `zone`."""
+    """Shift epoch seconds so that their UTC reading is the wall clock of `zone`.
+
+    Any 64-bit value will do. One that no timestamp can hold keeps all parts but its year.
+    """
+    fits = seconds.between(-_MAX_CLOCK_SECONDS, _MAX_CLOCK_SECONDS)
+    seconds = F.when(fits, seconds).otherwise(F.pmod(seconds, F.lit(CYCLE_SECONDS)) + CYCLE_SECONDS)
     if zone == "UTC":
         return seconds
     return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
 
 
 def log_date(seconds: Column) -> Column:
-    """The calendar date."""
-    return F.date_from_unix_date(F.floor(seconds / DAY_SECONDS).cast("int"))
+    """The calendar date; the first or last one that there is, for a time beyond them."""
+    days = F.floor(seconds / DAY_SECONDS).try_cast("int")
+    return F.date_from_unix_date(F.coalesce(days, (F.signum(seconds) * _MAX_DAYS).cast("int")))
 
 
 def hour_of_day(seconds: Column) -> Column:

@@ -1,5 +1,7 @@
 """Column functions against answers worked out by hand."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,6 +19,19 @@ def test_day_and_hour_follow_the_given_zone(spark, zone, expected):
     assert evaluate(spark, parts, "time bigint", (1706716800,)) == [expected]
 
 
+@pytest.mark.parametrize("zone, offset", [("UTC", 0), ("Etc/GMT-8", 8 * 3600)])
+def test_any_64_bit_time_has_a_day_and_an_hour(spark, zone, offset):
+    times = [1706400000000000, 1706400000000000000, 2**63 - 1, -(2**63), 1706400000000]
+    seconds = clock.wall_clock(F.col("time"), zone)
+    parts = F.array(F.dayofmonth(clock.log_date(seconds)), clock.hour_of_day(seconds))
+    days_and_seconds = (divmod(time + offset, 86400) for time in times)
+    assert evaluate(spark, parts, "time bigint", *zip(times)) == [
+        [(date(1970, 1, 1) + timedelta(days % 146_097)).day, rest // 3600]
+        for days, rest in days_and_seconds
+    ]
+    assert all(evaluate(spark, clock.log_date(F.col("time")).isNotNull(), "time long", *zip(times)))
+
+
 def test_times_before_1970_round_down(spark):
     time = F.col("time")
     parts = F.array(F.day(clock.log_date(time)), clock.hour_of_day(time), clock.hour_start(time))
