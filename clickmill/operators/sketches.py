@@ -99,17 +99,16 @@ def frequent_tags(rows: DataFrame, min_share: float = 0.01, error: float = 0.005
     """The tags of at least `min_share` of the rows, with counts at most `error` of them too high.
 
     The sketch's capacity follows from the mean length of a tag list, not from the number of rows
-    or of tags. Sketches merge in two steps, so no task has to read those of all partitions.
+    or of tags. The tags are shared out by hash among as many sketches as that capacity takes.
+    Sketches merge in two steps, so no task has to read those of all partitions.
     """
     # A tag takes two characters and a separator.
     most_tags = F.floor((F.octet_length("user_tags") + 1) / 3)
     n_rows, n_tags = rows.agg(F.count("*"), F.zeroifnull(F.sum(most_tags))).first()
     tags_per_row = max(n_tags / max(n_rows, 1), 1)
     capacity = math.ceil(FREQUENT_ITEMS_ERROR * tags_per_row / min(error, min_share / 2))
-    if capacity > FREQUENT_ITEMS_MAX_CAPACITY:
-        counts = _each_tag(rows).groupBy("token").agg(F.count("*").alias("n_rows"))
-    else:
-        counts = _sketch_tags(rows, capacity)
+    n_shares = math.ceil(capacity / FREQUENT_ITEMS_MAX_CAPACITY)
+    counts = _sketch_tags(rows, n_shares, min(capacity, FREQUENT_ITEMS_MAX_CAPACITY))
     return counts.where(F.col("n_rows") / max(n_rows, 1) >= min_share)
 
 
@@ -143,14 +142,13 @@ def _each_tag(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(tag_tokens(F.col("user_tags"))).alias("token"))
 
 
-def _sketch_tags(rows: DataFrame, capacity: int) -> DataFrame:
+def _sketch_tags(rows: DataFrame, n_shares: int, capacity: int) -> DataFrame:
     return (
         _each_tag(rows)
         .withColumn("merge_no", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .groupBy("merge_no")
+        .groupBy("merge_no", F.pmod(F.xxhash64("token"), F.lit(n_shares)).alias("share"))
         .agg(F.expr(f"approx_top_k_accumulate(token, {capacity})").alias("sketch"))
-        # Grouped by a constant, a log without tags gives no row; a global merge would fail on it.
-        .groupBy(F.lit("all"))
+        .groupBy("share")
         .agg(F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {capacity})) AS (token, n_rows)")
     )

@@ -84,7 +84,7 @@ def test_frequent_tags(spark, odd_folder, log):
     assert_frequent(found, Counter(np.concatenate(log.tokens)), len(log))
 
 
-@pytest.mark.parametrize("max_capacity", [1_000_000, 10], ids=["sketched", "counted"])
+@pytest.mark.parametrize("max_capacity", [1_000_000, 1000], ids=["one sketch", "several"])
 def test_frequent_tags_among_far_more_rare_ones(cramped, monkeypatch, max_capacity):
     monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
     monkeypatch.setattr(sketches, "FREQUENT_ITEMS_MAX_CAPACITY", max_capacity)
