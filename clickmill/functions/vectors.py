@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -47,6 +47,34 @@ def pick_vector(keys: Column, cells: Column, wanted: pa.Array) -> Column:
     return pick(keys, cells.cast("array<double>"))
 
 
+def translate(keys: Column, entries: DataFrame) -> Column:
+    """A struct of the values `found` for the row's keys, and of its `unknown` keys.
+
+    `entries` has a key and a value column, and must be small enough to broadcast. A key whose value
+    is null appears in neither list.
+    """
+    key_type, value_type = (kind for _, kind in entries.dtypes)
+    table = entries.toArrow()
+
+    @F.arrow_udf(f"struct<found: array<{value_type}>, unknown: array<{key_type}>>")
+    def look_up(row_keys: pa.Array) -> pa.Array:
+        known, values = (column.combine_chunks() for column in table.columns)
+        asked = row_keys.flatten()
+        places = pc.index_in(asked, value_set=known)
+        answers = values.take(places)
+        ends = np.append(0, row_keys.value_lengths().fill_null(0).to_numpy().cumsum())
+
+        def lists(elements: pa.Array, wanted: pa.Array) -> pa.Array:
+            n_before = np.append(0, wanted.to_numpy(zero_copy_only=False).cumsum())
+            offsets = pa.array(n_before[ends], pa.int32())
+            return pa.ListArray.from_arrays(offsets, elements.filter(wanted))
+
+        parts = [lists(answers, answers.is_valid()), lists(asked, places.is_null())]
+        return pa.StructArray.from_arrays(parts, ["found", "unknown"])
+
+    return look_up(keys)
+
+
 def as_sparse(vectors: Column) -> Column:
     """The `size`, `indices` and `values` of an MLlib vector, be it sparse or dense."""
     parts = F.unwrap_udt(vectors)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.numeric import minmax_bucket
 from clickmill.operators.keys import KEY, aggregate_keys, attach
+from clickmill.session import checkpoint
 
 NamedKeys = Mapping[str, Sequence[str]]
 Pairs = Sequence[tuple[str, str]]
@@ -39,6 +40,7 @@ def count_keys(rows: DataFrame, keys: NamedKeys, **counts: Column) -> DataFrame:
 
 def with_buckets(counts: DataFrame) -> DataFrame:
     """Add `bucket`: where a value's count lies between its key's least and greatest, 0 to 100."""
+    counts = checkpoint(counts)
     one_row_per_key = counts.groupBy("key_name").agg(
         F.min("n_rows").alias("_low"), F.max("n_rows").alias("_high")
     )

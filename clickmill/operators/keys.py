@@ -106,9 +106,10 @@ def key_lookups(
         if by_hash:
             is_whole = " AND ".join(f"{asked} IS NOT NULL" for asked in on.values())
             on = {"_hash": f"IF({is_whole}, {_key_hash(key_no, on.values())}, NULL)"}
-        own = stored if by_hash and fits_whole else stored.where(f"_key_no = {key_no}")
-        entries = own.selectExpr(*on, f"{value} AS {name.format(key_name)}", *demand)
-        return Lookup(entries, on, sizes.get(key_no, 0))
+        columns = [*on, f"{value} AS {name.format(key_name)}", *demand]
+        entries = stored.where(f"_key_no = {key_no}").selectExpr(*columns)
+        family = stored.selectExpr(*columns) if by_hash and fits_whole else None
+        return Lookup(entries, on, sizes.get(key_no, 0), family)
 
     return [lookup_of(key_no, key_name) for key_no, key_name in enumerate(places, start=1)]
 

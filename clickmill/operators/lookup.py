@@ -1,9 +1,9 @@
 """Many-to-one joins that stay balanced however large the table and however hot a key.
 
-A lookup table is computed once and measured. One that fits the broadcast budget is broadcast.
-Of a larger one only the *head* is: the most requested entries, as many as fit the budget. Rows
-that the head answers are finished without a shuffle. The others ask for rare keys, so their
-shuffle join with the *tail* of the table is even.
+A lookup table is computed once and measured, and the lookups of one join share one broadcast
+budget. A table that fits its share is broadcast. Of a larger one only the *head* is: the most
+requested entries, as many as fit. Rows that the head answers are finished without a shuffle. The
+others ask for rare keys, so their shuffle join with the *tail* of the table is even.
 """
 
 import operator
@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.vectors import translate
 from clickmill.session import checkpoint, stage
 
 BROADCAST_SETTING = "spark.clickmill.broadcastBytes"
@@ -38,11 +39,14 @@ class Lookup:
     """A computed table with at most one entry per key, and its size.
 
     `on` maps each key column of the entries to SQL for the value that a row asks for.
+    `family` is a table that holds the entries of this and other lookups, under keys that tell
+    them apart. Where all of them are broadcast, that one table serves them all.
     """
 
     entries: DataFrame
     on: Mapping[str, str]
     n_bytes: int
+    family: DataFrame | None = None
 
     @property
     def values(self) -> list[str]:
@@ -56,7 +60,7 @@ class Lookup:
 
 
 def broadcast_budget(spark: SparkSession) -> int:
-    """The most bytes that one lookup may broadcast."""
+    """The most bytes that the lookups of one join may broadcast together."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -83,15 +87,62 @@ def build_lookup(entries: DataFrame, on: Sequence[str], demand: str | None = Non
     return Lookup(stored, dict(zip(on, on)), n_bytes)
 
 
-def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def join_lookups(rows: DataFrame, *lookups: Lookup, budget: int | None = None) -> DataFrame:
     """Left-join each lookup to `rows`. Every row comes back exactly once.
 
-    A large lookup makes Spark read `rows` twice, so they must not be random.
+    A large lookup makes Spark read `rows` twice, so they must not be random. `budget` replaces
+    the session's, for plans that join more than once.
     """
-    budget = broadcast_budget(rows.sparkSession)
-    if large := [lookup for lookup in lookups if lookup.n_bytes > budget]:
-        rows = _join_large(rows, large, budget)
-    return _join_broadcasts(rows, [lookup for lookup in lookups if lookup.n_bytes <= budget])
+    budget = broadcast_budget(rows.sparkSession) if budget is None else budget
+    share = fair_share([lookup.n_bytes for lookup in lookups], budget)
+    if large := [lookup for lookup in lookups if lookup.n_bytes > share]:
+        small = [lookup for lookup in lookups if lookup.n_bytes <= share]
+        return _join_broadcasts(_join_large(rows, large, share), small)
+    whole = [one if one.family is None else replace(one, entries=one.family) for one in lookups]
+    return _join_broadcasts(rows, whole)
+
+
+def fair_share(sizes: Sequence[int], budget: int) -> int:
+    """The most that each table may take, when the smaller ones leave their rest to the others."""
+    remaining = budget
+    for n_smaller, size in enumerate(sorted(sizes)):
+        if size > (share := remaining // (len(sizes) - n_smaller)):
+            return share
+        remaining -= size
+    return budget
+
+
+def look_up_elements(
+    rows: DataFrame, keys: Column, lookup: Lookup, name: str, budget: int | None = None
+) -> DataFrame:
+    """Add `name`: the ascending values that the lookup has for the distinct `keys` of each row.
+
+    The lookup has one key and one value, and keys without a value are passed over. Its head is
+    applied where the rows lie. Only rows with keys that a tail might hold are shuffled.
+    """
+    budget = broadcast_budget(rows.sparkSession) if budget is None else budget
+    (key,), (value,) = lookup.on, lookup.values
+    head, tail = lookup.entries, None
+    if lookup.n_bytes > budget:
+        (demanded,) = _with_demand([lookup], rows.select(F.explode(keys).alias(key)))
+        head, tail = _split_by_demand(demanded, budget)
+    answered = rows.withColumn("_answer", translate(keys, head.select(key, value)))
+    found, still_open = F.col("_answer.found"), F.col("_answer.unknown")
+    if tail is None:
+        return answered.withColumn(name, F.sort_array(found)).drop("_answer")
+    unfinished = with_row_ids(answered.where(F.size(still_open) > 0), _OPEN_ID)
+    late = (
+        unfinished.select(_OPEN_ID, F.explode(still_open).alias(key))
+        .join(tail.hint("merge"), key)
+        .groupBy(_OPEN_ID)
+        .agg(F.collect_list(value).alias("_late"))
+    )
+    return (
+        answered.where(F.size(still_open) == 0)
+        .unionByName(unfinished.join(late, _OPEN_ID, "left"), allowMissingColumns=True)
+        .withColumn(name, F.sort_array(F.coalesce(F.concat(found, "_late"), found)))
+        .drop("_answer", "_late", _OPEN_ID)
+    )
 
 
 def with_row_ids(rows: DataFrame, name: str = ROW_ID) -> DataFrame:
@@ -126,11 +177,11 @@ def _join_broadcasts(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
-def _join_large(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> DataFrame:
+def _join_large(rows: DataFrame, lookups: Sequence[Lookup], share: int) -> DataFrame:
     """Broadcast the heads, and take only the rows that they leave open to the tails."""
     heads, tails, markers = [], [], [f"_in_head_{place}" for place in range(len(lookups))]
-    for lookup, marker in zip(lookups, markers):
-        head, tail = _split_by_demand(lookup, rows, budget)
+    for lookup, entries, marker in zip(lookups, _with_demand(lookups, rows), markers):
+        head, tail = _split_by_demand(entries, share)
         has_key = (F.expr(asked).isNotNull() for asked in lookup.on.values())
         is_open = reduce(operator.and_, has_key, F.col(marker).isNull())
         heads.append(replace(lookup, entries=head.withColumn(marker, F.lit(True))))
@@ -141,17 +192,36 @@ def _join_large(rows: DataFrame, lookups: Sequence[Lookup], budget: int) -> Data
     return joined.where(~any_open).unionByName(answered).drop(*markers)
 
 
-def _split_by_demand(lookup: Lookup, rows: DataFrame, budget: int) -> tuple[DataFrame, DataFrame]:
+def _with_demand(lookups: Sequence[Lookup], rows: DataFrame) -> list[DataFrame]:
+    """Each lookup's entries with their demand. Whatever has to be counted takes one pass.
+
+    Counted keys without an entry get an empty one, as they may be hot too.
+    """
+    tables = [lookup.entries for lookup in lookups]
+    uncounted = [n for n, entries in enumerate(tables) if DEMAND not in entries.columns]
+    if not uncounted:
+        return tables
+    keys = [
+        F.expr(f"IF(_lookup_no = {n}, {asked}, NULL)").alias(f"_{n}_{name}")
+        for n in uncounted
+        for name, asked in lookups[n].on.items()
+    ]
+    fanned_out = rows.withColumn("_lookup_no", F.explode(F.lit(uncounted)))
+    counts = fanned_out.groupBy("_lookup_no", *keys).agg(F.count("*").alias(DEMAND))
+    stored = stage(counts, partition_by=["_lookup_no"])
+    for n in uncounted:
+        own_key = (F.col(f"_{n}_{name}").alias(name) for name in lookups[n].on)
+        asked = stored.where(F.col("_lookup_no") == n).select(*own_key, DEMAND)
+        tables[n] = checkpoint(asked.join(tables[n].hint("merge"), list(lookups[n].on), "left"))
+    return tables
+
+
+def _split_by_demand(entries: DataFrame, budget: int) -> tuple[DataFrame, DataFrame]:
     """Split the entries into a head that fits the budget and a tail without hot keys.
 
     An entry is in the head if its share of the demand is at least its share of the budget.
-    The former add up to one, and so the latter add up to one at most. Where the demand has to be
-    counted, keys without an entry get an empty one, as they may be hot too.
+    The former add up to one, and so the latter add up to one at most.
     """
-    entries = lookup.entries
-    if DEMAND not in entries.columns:
-        asked = rows.selectExpr(*lookup.row_key).groupBy(*lookup.on).agg(F.count("*").alias(DEMAND))
-        entries = checkpoint(asked.join(entries.hint("merge"), list(lookup.on), "left"))
     total_demand = entries.agg(F.sum(DEMAND)).first()[0] or 1
     in_head = F.col(DEMAND) / total_demand * budget >= entry_bytes(entries)
     return entries.where(in_head).drop(DEMAND), entries.where(~in_head).drop(DEMAND)

@@ -27,6 +27,7 @@ def number_rows(
     This is `row_number` without sending a group to one task. The rows are sorted into ranges
     and counted within each; a range's numbers are then shifted by the sizes of the ranges
     before it. Only those sizes are collected, so `within` is for a few groups of any size.
+    Null is a group like any other.
     """
     ranged = checkpoint(
         rows.orderBy(*within, *order_by).withColumns(
@@ -41,7 +42,10 @@ def number_rows(
     for range_no, *group, first_serial, size in sorted(collected, key=lambda span: span[0]):
         shifts.append((range_no, *group, start + rows_before[tuple(group)] - first_serial))
         rows_before[tuple(group)] += size
-    schema = StructType([ranged.schema[column] for column in span_key]).add("_shift", "long")
-    shifted = ranged.join(F.broadcast(local_frame(rows.sparkSession, shifts, schema)), span_key)
+    schema = StructType()
+    for column in span_key:
+        schema.add(f"_span_{column}", ranged.schema[column].dataType)
+    table = F.broadcast(local_frame(rows.sparkSession, shifts, schema.add("_shift", "long")))
+    shifted = ranged.join(table, [F.col(c).eqNullSafe(F.col(f"_span_{c}")) for c in span_key])
     number = (F.col("_serial") + F.col("_shift")).cast(kind)
     return shifted.select(*rows.columns, number.alias(name))

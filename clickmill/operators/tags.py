@@ -4,12 +4,14 @@ Tag lists are tokenised once, by `tokenize`; the other operators take its result
 stays a table, since rare tags make it grow with the log.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.text import tag_tokens
 from clickmill.operators.history import sum_before
-from clickmill.operators.lookup import ROW_ID, build_lookup, summarise_elements, with_row_ids
+from clickmill.operators.lookup import build_lookup, look_up_elements
 from clickmill.operators.numbering import number_rows
 from clickmill.presets import MIN_TAG_ROWS
 from clickmill.schema import UNLABELLED
@@ -37,24 +39,18 @@ def vocabulary(tokenized: DataFrame, min_rows: int = MIN_TAG_ROWS) -> DataFrame:
     return number_rows(frequent_tokens(tokenized, min_rows), "slot", ["token"])
 
 
-def tag_slots(identified: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per row id, `tag_slots`: the ascending slots of the row's tokens in a vocabulary."""
+def add_tag_slots(
+    tokenized: DataFrame, slots: DataFrame, name: str, budget: int | None = None
+) -> DataFrame:
+    """Replace `tokens` by column `name`: the ascending slots that they have in a vocabulary."""
     lookup = build_lookup(slots.select("token", "slot", "n_rows"), ["token"], demand="n_rows")
-    return summarise_elements(
-        identified, _each_token(), lookup, tag_slots=F.sort_array(F.collect_list("slot"))
-    )
+    return look_up_elements(tokenized, F.col("tokens"), lookup, name, budget).drop("tokens")
 
 
 def presence_vectors(tokenized: DataFrame, min_rows: int = MIN_TAG_ROWS) -> DataFrame:
     """Replace `tokens` by `slots` in the rows' own vocabulary, and add its size as `width`."""
-    identified = with_row_ids(tokenized)
-    slots = vocabulary(identified, min_rows)
-    return (
-        identified.withColumn("width", F.lit(slots.count()))
-        .join(tag_slots(identified, slots), ROW_ID)
-        .withColumnRenamed("tag_slots", "slots")
-        .drop(ROW_ID, "tokens")
-    )
+    slots = vocabulary(tokenized, min_rows)
+    return add_tag_slots(tokenized.withColumn("width", F.lit(slots.count())), slots, "slots")
 
 
 def summarise_tag_rates(tokenized: DataFrame, min_rows: int = MIN_TAG_ROWS) -> DataFrame:
@@ -62,9 +58,8 @@ def summarise_tag_rates(tokenized: DataFrame, min_rows: int = MIN_TAG_ROWS) -> D
 
     Only frequent tokens take part, and only labelled rows make up a rate.
     """
-    identified = with_row_ids(tokenized)
     daily = (
-        identified.select("log_date", "label", _each_token())
+        tokenized.select("log_date", "label", _each_token())
         .groupBy("token", "log_date")
         .agg(
             F.count("token").alias("n_rows"),
@@ -81,17 +76,21 @@ def summarise_tag_rates(tokenized: DataFrame, min_rows: int = MIN_TAG_ROWS) -> D
             }
         )
         .where(F.col("all_rows") >= min_rows)
-        .select("token", "log_date", "rate", "n_rows")
-    )
-    summaries = summarise_elements(
-        identified,
-        _each_token(),
-        build_lookup(rates, ["token", "log_date"], demand="n_rows"),
-        n_tags=F.count("rate").cast("int"),
-        mean_rate=F.coalesce(F.avg("rate"), F.lit(0.0)),
-        max_rate=F.coalesce(F.max("rate"), F.lit(0.0)),
+        .select(_on_date(F.col("token")).alias("key"), "rate", "n_rows")
     )
-    return identified.join(summaries, ROW_ID).drop(ROW_ID, "tokens")
+    lookup = build_lookup(rates, ["key"], demand="n_rows")
+    rated = look_up_elements(tokenized, F.transform("tokens", _on_date), lookup, "_rates")
+    total = F.aggregate("_rates", F.lit(0.0), operator.add)
+    summaries = {
+        "n_tags": F.size("_rates"),
+        "mean_rate": F.coalesce(F.try_divide(total, F.size("_rates")), F.lit(0.0)),
+        "max_rate": F.coalesce(F.array_max("_rates"), F.lit(0.0)),
+    }
+    return rated.withColumns(summaries).drop("tokens", "_rates")
+
+
+def _on_date(token: Column) -> Column:
+    return F.concat_ws(" ", token, F.unix_date("log_date").cast("string"))
 
 
 def _each_token() -> Column:

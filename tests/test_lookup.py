@@ -61,6 +61,43 @@ def test_hot_key_is_answered_without_a_shuffle(cramped, hot_key):
     assert sizes.agg(F.max("count")).first()[0] == N_ROWS / 2 / 12
 
 
+def test_lookups_share_one_budget_and_one_pass_for_their_demand(cramped, monkeypatch):
+    broadcast, sent, n_read = F.broadcast, [], cramped.sparkContext.accumulator(0)
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table) or broadcast(table))
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = skewed_rows(cramped, 4).mapInArrow(counted, "id long, key int")
+    tables = [cramped.range(60).selectExpr("id AS key", f"id + {n} AS plus_{n}") for n in range(5)]
+    lookups = [lookup.build_lookup(table, ["key"]) for table in tables]
+    budget = lookup.broadcast_budget(cramped)
+    assert lookups[0].n_bytes < budget < 2 * lookups[0].n_bytes
+    lookup.join_lookups(rows, *lookups[:2])
+    passes_for_two, sent[:] = n_read.value / N_ROWS, []
+    joined = lookup.join_lookups(rows, *lookups)
+    assert n_read.value / N_ROWS == 2 * passes_for_two
+    heads = [table.select(*table.columns[:2]) for table in sent]
+    assert 0 < sum(head.agg(F.sum(lookup.entry_bytes(head))).first()[0] for head in heads) <= budget
+    assert all(row.plus_3 == (row.key + 3 if row.key < 60 else None) for row in joined.collect())
+
+
+@pytest.mark.parametrize("sizes, share", [([], 100), ([30, 70], 100), ([10, 60, 500], 45)])
+def test_small_tables_leave_their_share_to_large_ones(sizes, share):
+    assert lookup.fair_share(sizes, 100) == share
+
+
+@pytest.mark.parametrize("budget", [10**6, 150, 0], ids=["whole", "head and tail", "tail"])
+def test_elements_are_looked_up_alike_with_any_budget(spark, budget):
+    lists = [(0, [3, 1, 5000])] * 9 + [(1, [1]), (2, [40, 1, 7]), (3, []), (4, None)]
+    rows = local_frame(spark, lists, "n int, keys array<bigint>")
+    table = lookup.build_lookup(squares(spark), ["key"])
+    found = lookup.look_up_elements(rows, F.col("keys"), table, "squares", budget).drop("keys")
+    assert tuples(found) == [(0, [1, 9])] * 9 + [(1, [1]), (2, [1, 49, 1600]), (3, []), (4, [])]
+
+
 def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr("clickmill.operators.keys._key_hash", lambda key_no, values: "7L")
     rows = local_frame(spark, [(1, "a"), (1, "b"), (2, None)], "n int, t string")
@@ -117,6 +154,12 @@ def test_numbers_have_no_gaps_in_groups_that_span_partitions(cramped):
         assert group.n.tolist() == list(range(1, len(group) + 1))
 
 
+def test_null_is_a_group_to_number(spark):
+    rows = spark.range(4).selectExpr("id", "nullif(id % 2, 0) AS part")
+    numbered = number_rows(rows, "n", ["id"], within=["part"])
+    assert tuples(numbered) == [(0, None, 0), (1, 1, 0), (2, None, 1), (3, 1, 1)]
+
+
 def test_numbering_nothing(spark):
     assert number_rows(spark.range(0), "n", ["id"]).collect() == []
 

@@ -6,7 +6,7 @@ import pytest
 
 from clickmill.operators.parsing import judge_lines
 from clickmill.operators.sparse import build_matrix
-from clickmill.queries import click_rates, frequencies, preparation, saved_models
+from clickmill.queries import click_rates, encodings, frequencies, preparation, saved_models
 from clickmill.queries.inputs import prepared_log
 from clickmill.sources.tables import read_table
 from tests import made_up
@@ -39,6 +39,9 @@ def test_all_keys_are_counted_in_one_shuffle_of_only_their_columns(spark, folder
     "query",
     [
         click_rates.historical_ctr_features,
+        click_rates.tag_ctr_features,
+        encodings.tag_vectors,
+        lambda spark, folder: build_matrix(prepared_log(spark, folder))[0],
         saved_models.score_with_saved_models,
         saved_models.top_feature_matrix,
     ],
