@@ -1,5 +1,6 @@
 """Lining up and blending the predictions of fold models. Rows match by id, never by position."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -23,20 +24,26 @@ def valid_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.where(valid_probability(F.col("prob")).isNotNull()).distinct()
 
 
+def planned_folds(fold_probs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of known runs and planned folds, with the run's `n_folds` and `weight`.
+
+    `fold_probs` may be a stream.
+    """
+    # A run delivers rows in proportion to its folds.
+    planned = runs.select("run_id", "n_folds", "weight", F.greatest("n_folds", F.lit(1)).alias("n"))
+    joined = join_lookups(fold_probs, build_lookup(planned, ["run_id"], demand="n"))
+    return joined.where((F.col("fold") >= 0) & (F.col("fold") < F.col("n_folds")))
+
+
 def gather_folds(fold_probs: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per known run and impression, with what its planned folds predicted.
 
     `folds` lists (fold, prob) by fold, without repeats or invalid values, so it is never longer
     than the run's `n_folds`. `n_present` is its length, and `complete` says that no fold lacks.
-    `fold_probs` may be a stream.
     """
-    # A run delivers rows in proportion to its folds.
-    planned = runs.select("run_id", "n_folds", "weight", F.greatest("n_folds", F.lit(1)).alias("n"))
-    plans = build_lookup(planned, ["run_id"], demand="n")
     delivered = F.when(valid_probability(F.col("prob")).isNotNull(), F.struct("fold", "prob"))
     return (
-        join_lookups(fold_probs, plans)
-        .where((F.col("fold") >= 0) & (F.col("fold") < F.col("n_folds")))
+        planned_folds(fold_probs, runs)
         .groupBy("instance_id", "run_id")
         .agg(
             F.sort_array(F.collect_set(delivered)).alias("folds"),
@@ -82,15 +89,23 @@ def blend_folds(
 
 def blend_runs(impressions: DataFrame, fold_probs: DataFrame, runs: DataFrame) -> DataFrame:
     """For every impression, the weighted mean of the runs that have a weight and all folds."""
-    weight = F.col("weight")
+    # Weights are measured against the impression's largest, so that their sum cannot overflow.
+    shares = F.transform("runs.weight", lambda weight: weight / F.col("largest"))
+    weighted = F.zip_with(shares, "runs.score", operator.mul)
+    total, total_share = (F.aggregate(x, F.lit(0.0), operator.add) for x in (weighted, shares))
     blended = (
-        gather_folds(fold_probs, runs.where(usable_weight(weight).isNotNull()))
+        gather_folds(fold_probs, runs.where(usable_weight(F.col("weight")).isNotNull()))
         .where("complete")
         .select("instance_id", "weight", mean_blend(F.col("folds.prob")).alias("score"))
         .groupBy("instance_id")
         .agg(
-            F.count("*").cast("int").alias("n_runs"),
-            (F.sum(weight * F.col("score")) / F.sum(weight)).alias("predicted_score"),
+            F.sort_array(F.collect_list(F.struct("weight", "score"))).alias("runs"),
+            F.max("weight").alias("largest"),
+        )
+        .select(
+            "instance_id",
+            F.size("runs").alias("n_runs"),
+            (total / total_share).alias("predicted_score"),
         )
     )
     scored = impressions.select("instance_id").join(blended, "instance_id", "left")

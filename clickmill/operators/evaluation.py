@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.probability import log_loss, logit, sigmoid, valid_probability
 from clickmill.operators.blending import MAX_RUNS, usable_weight, valid_predictions
+from clickmill.operators.numbering import number_rows
 from clickmill.operators.splits import distinct_labels
 from clickmill.sources.local import collect_bounded
 
@@ -38,6 +39,33 @@ def fold_losses(predictions: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
 
+def fold_aucs(predictions: DataFrame, impressions: DataFrame) -> DataFrame:
+    """The exact area under the ROC curve of every run's folds, and of the run as a whole.
+
+    It follows from the ranks of the clicked rows, where equal probabilities share their mean rank.
+    Rows are ranked range by range, so neither a large run nor a common value falls to one task.
+    """
+    own_and_all = F.explode(F.array("fold", F.lit(None)))
+    scoped = with_clicks(predictions, impressions).withColumn("fold", own_and_all)
+    order = ["prob", "instance_id"]
+    ranked = number_rows(scoped, "rank", order, ["run_id", "fold"], 1, "decimal(18, 0)")
+    ties = ranked.groupBy("run_id", "fold", "prob").agg(
+        F.sum("click").alias("clicked"),
+        F.count_if(F.col("click") == 0).alias("unclicked"),
+        (F.min("rank") + F.max("rank")).alias("twice_rank"),
+    )
+    clicked, unclicked = (F.sum(name).cast("decimal(18, 0)") for name in ("clicked", "unclicked"))
+    twice_wins = F.sum(F.col("twice_rank") * F.col("clicked")) - clicked * (clicked + 1)
+    auc = F.try_divide(twice_wins.cast("double"), (2 * clicked * unclicked).cast("double"))
+    areas = ties.groupBy("run_id", "fold").agg(
+        F.sum("clicked").alias("n_clicked"),
+        F.sum("unclicked").alias("n_unclicked"),
+        auc.alias("auc"),
+    )
+    of_run = F.max(F.when(F.col("fold").isNull(), F.col("auc"))).over(Window.partitionBy("run_id"))
+    return areas.withColumn("run_auc", of_run).where(F.col("fold").isNotNull())
+
+
 def calibration(predictions: DataFrame, impressions: DataFrame, n_bands: int = 20) -> DataFrame:
     """Each run's mean prediction beside the click share, in equally wide bands of probability."""
     band = F.least(F.floor(F.col("prob") * n_bands), F.lit(n_bands - 1)).cast("int")
@@ -82,8 +110,10 @@ def compare_blends(predictions: DataFrame, impressions: DataFrame, runs: DataFra
         "run_id", usable_weight(F.col("weight")).alias("weight")
     )
     if weights := dict(sorted(collect_bounded(weighted.dropna(), MAX_RUNS, "runs"))):
-        total = add_up(probs[run] * weight for run, weight in weights.items())
-        methods["weighted"] = total / add_up(map(F.lit, weights.values()))
+        largest = max(weights.values())
+        shares = {run: weight / largest for run, weight in weights.items()}
+        total = add_up(probs[run] * share for run, share in shares.items())
+        methods["weighted"] = total / sum(shares.values())
     each_method = F.explode(
         F.create_map(*(part for name, prob in methods.items() for part in (F.lit(name), prob)))
     )

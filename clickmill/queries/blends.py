@@ -130,6 +130,32 @@ FROM (SELECT run_id, fold, count(*) AS n_rows, avg(click) AS click_share, avg(pr
 """
 
 
+def validation_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each run and each of its folds ranks clicked above unclicked impressions."""
+    held_out = read_table(spark, folder, "validation_probs")
+    return evaluation.fold_aucs(held_out, read_table(spark, folder, "train_impressions"))
+
+
+FOLD_AUCS_SQL = f"""
+WITH {MATCHED_PREDICTIONS},
+counted AS (
+    SELECT run_id, fold, click,
+           sum(1 - click) OVER (in_fold ORDER BY prob)
+               - sum(1 - click) OVER (PARTITION BY run_id, fold, prob) / 2 AS fold_wins,
+           sum(1 - click) OVER (in_run ORDER BY prob)
+               - sum(1 - click) OVER (PARTITION BY run_id, prob) / 2 AS run_wins
+    FROM matched WINDOW in_fold AS (PARTITION BY run_id, fold), in_run AS (PARTITION BY run_id)),
+folds AS (
+    SELECT run_id, fold, sum(click)::BIGINT AS n_clicked, sum(1 - click)::BIGINT AS n_unclicked,
+           sum(click * fold_wins) AS fold_wins, sum(click * run_wins) AS run_wins
+    FROM counted GROUP BY run_id, fold)
+SELECT run_id, fold, n_clicked, n_unclicked, fold_wins / nullif(n_clicked * n_unclicked, 0) AS auc,
+       sum(run_wins) OVER in_run
+           / nullif(sum(n_clicked) OVER in_run * sum(n_unclicked) OVER in_run, 0) AS run_auc
+FROM folds WINDOW in_run AS (PARTITION BY run_id)
+"""
+
+
 def calibration_by_band(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against observed click share in 20 bands, which shows where a run is off."""
     return evaluation.calibration(*_held_out_and_labels(spark, folder))

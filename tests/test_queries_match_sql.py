@@ -63,6 +63,7 @@ STATEMENTS = {
     blends.blend_weighted: blends.WEIGHTED_BLEND_SQL,
     blends.score_summary: blends.SCORE_SUMMARY_SQL,
     blends.validation_log_loss: blends.FOLD_LOSSES_SQL,
+    blends.validation_auc: blends.FOLD_AUCS_SQL,
     blends.calibration_by_band: blends.CALIBRATION_SQL,
     blends.blend_comparison: blends.BLEND_COMPARISON_SQL,
     streams.stream_prepare_impressions: streams.PREPARED_ONCE_SQL,
@@ -83,6 +84,7 @@ WITH_LOOKUPS = (
     click_rates.cross_ctr_features,
     click_rates.tag_ctr_features,
     encodings.encode_with_saved_codes,
+    encodings.tag_vectors,
     frequencies.nunique_features,
     frequencies.ratio_features,
     streams.stream_rate_lookup,
