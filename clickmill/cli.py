@@ -2,21 +2,24 @@
 
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.models import saved
 from clickmill.models import settings as defaults
 from clickmill.models.settings import Boosting, Folds
-from clickmill.operators.prepare import stack_logs
+from clickmill.operators.prepare import prepare, stack_logs
+from clickmill.plans import export_job, serving_job
 from clickmill.plans.dense_jobs import run_baseline, run_ensemble
 from clickmill.plans.final_job import TOP_FEATURES, FinalSettings, run_final
 from clickmill.plans.raw_log_job import run_from_lines
 from clickmill.plans.selection_job import SelectionSettings, obtain_features, run_selection
 from clickmill.session import build_session
+from clickmill.sources.feature_store import StoredFeatures
 from clickmill.sources.loaded_log import INPUT_FORMATS, LoadedLog, read_impressions, read_lines
 from clickmill.sources.log_files import stream_log_folder
 from clickmill.sources.tables import read_table, stream_table
@@ -34,7 +37,7 @@ BOOSTING_OPTIONS = {
     "patience": int,
     "max_bins": int,
     "min_leaf_rows": int,
-    "min_leaf_share": float,
+    "max_fit_rows": int,
     "seed": int,
 }
 
@@ -78,6 +81,14 @@ def build_parser() -> ArgumentParser:
     final = add("final", _final, _log_options, _training_options, _final_options)
     final.add_argument("--ranking", help="a ranking file to use instead of the saved one")
     add("from-lines", _from_lines, _line_options, _training_options, _final_options)
+    add("fit-serving", _fit_serving, _train_option, _training_options, _final_options)
+    deliveries = add("score-deliveries", _score_deliveries, _line_options)
+    deliveries.add_argument("--fitted", required=True, help="the output folder of fit-serving")
+    add("export", _export, _log_options, _boosting_options, _fold_options)
+    exported = add("score-exported", _score_exported, _format_option)
+    exported.add_argument("--score", required=True, help="the log to predict")
+    exported.add_argument("--models", required=True, help="the folder that export reported")
+    exported.add_argument("--all-trees", action="store_true", help="go beyond the best round")
     add("load-lines", _load_lines, _line_options)
     landing = add("ingest", _ingest, _pace_option)
     landing.add_argument("--landing", required=True, help="folder into which whole files are moved")
@@ -105,23 +116,44 @@ def _ensemble(spark: SparkSession, args: Namespace) -> None:
 def _select(spark: SparkSession, args: Namespace) -> None:
     """Save the sparse matrices, rank their features, and find how many to keep."""
     settings = _selection_settings(args)
-    read_log = partial(_read_logs, spark, args)
-    stored = obtain_features(spark, read_log, args.output, settings, args.refresh)
-    run_selection(stored, args.output, settings)
+    run_selection(_features(spark, args, settings), args.output, settings)
 
 
 def _final(spark: SparkSession, args: Namespace) -> None:
     """Five fold models on the top features of the selection in the same output folder."""
     settings = _final_settings(args)
-    read_log = partial(_read_logs, spark, args)
-    stored = obtain_features(spark, read_log, args.output, settings.selection, args.refresh)
-    run_final(stored, args.output, settings, args.ranking)
+    run_final(_features(spark, args, settings.selection), args.output, settings, args.ranking)
 
 
 def _from_lines(spark: SparkSession, args: Namespace) -> None:
     """Selection and final job on raw log files. Run it again to resume."""
     lines = partial(read_lines, spark, args.lines, args.format)
-    run_from_lines(spark, lines, args.output, _final_settings(args), args.refresh)
+    settings = _final_settings(args)
+    run_from_lines(spark, lines, args.output, settings, args.refresh, location=args.lines)
+
+
+def _fit_serving(spark: SparkSession, args: Namespace) -> None:
+    """Fit the final job's features and models on a labelled log, and save them for later."""
+    serving_job.fit_for_serving(_read_training(spark, args), args.output, _final_settings(args))
+
+
+def _score_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Score raw log files into a submission, from what fit-serving has saved."""
+    lines = read_lines(spark, args.lines, args.format)
+    serving_job.score_deliveries(lines, args.fitted, args.output)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Five fold models on named features, saved as a table of tree nodes."""
+    settings, folds = _boosting(args, defaults.FINAL), _folds(args, defaults.SELECTION_FOLDS)
+    export_job.run_export(_read_logs(spark, args), args.output, settings, folds)
+
+
+def _score_exported(spark: SparkSession, args: Namespace) -> None:
+    """Write every exported model's probability for every impression as Parquet."""
+    impressions = read_impressions(spark, args.score, f"{args.output}/loaded-score", args.format)
+    nodes = export_job.read_nodes(spark, args.models, args.all_trees)
+    saved.score(prepare(impressions), nodes).write.parquet(f"{args.output}/probs")
 
 
 def _load_lines(spark: SparkSession, args: Namespace) -> None:
@@ -167,16 +199,25 @@ def _run_stream(job: StreamJob, args: Namespace) -> None:
         job.catch_up()
 
 
+def _features(spark: SparkSession, args: Namespace, settings: SelectionSettings) -> StoredFeatures:
+    read_log, logs = partial(_read_logs, spark, args), [args.train, args.score]
+    return obtain_features(spark, read_log, args.output, settings, args.refresh, locations=logs)
+
+
 def _read_logs(spark: SparkSession, args: Namespace) -> DataFrame:
-    train = read_impressions(spark, args.train, f"{args.output}/loaded-train", args.format)
     score = read_impressions(spark, args.score, f"{args.output}/loaded-score", args.format)
+    return stack_logs(_read_training(spark, args), score)
+
+
+def _read_training(spark: SparkSession, args: Namespace) -> DataFrame:
+    train = read_impressions(spark, args.train, f"{args.output}/loaded-train", args.format)
     if not train.where("click IS NULL OR click NOT IN (0, 1)").isEmpty():
         raise ValueError(f"{args.train} has impressions without a click of 0 or 1")
-    return stack_logs(train, score)
+    return train
 
 
 def _boosting(args: Namespace, preset: Boosting) -> Boosting:
-    given = {name: getattr(args, name) for name in BOOSTING_OPTIONS}
+    given = {name: getattr(args, name) for name in (*BOOSTING_OPTIONS, "all_trees")}
     chosen = {name: value for name, value in given.items() if value is not None}
     return replace(defaults.quick(preset) if args.quick else preset, **chosen)
 
@@ -210,8 +251,12 @@ def _common_options(parser: ArgumentParser) -> None:
 
 
 def _log_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--train", required=True, help="the log with clicks")
+    _train_option(parser)
     parser.add_argument("--score", required=True, help="the log to predict")
+
+
+def _train_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--train", required=True, help="the log with clicks")
     _format_option(parser)
 
 
@@ -230,13 +275,18 @@ def _boosting_options(parser: ArgumentParser) -> None:
     group.add_argument("--quick", action="store_true", help="a few small trees, for a first look")
     for name, kind in BOOSTING_OPTIONS.items():
         group.add_argument(f"--{name.replace('_', '-')}", type=kind)
+    group.add_argument("--all-trees", action=BooleanOptionalAction, help="go beyond the best round")
 
 
 def _training_options(parser: ArgumentParser) -> None:
     _boosting_options(parser)
+    _fold_options(parser)
+    parser.add_argument("--zone", default="UTC", help="time zone of days and hours")
+
+
+def _fold_options(parser: ArgumentParser) -> None:
     parser.add_argument("--folds", type=int)
     parser.add_argument("--fold-seed", type=int)
-    parser.add_argument("--zone", default="UTC", help="time zone of days and hours")
 
 
 def _selection_options(parser: ArgumentParser) -> None:
@@ -248,7 +298,12 @@ def _selection_options(parser: ArgumentParser) -> None:
 
 def _final_options(parser: ArgumentParser) -> None:
     _selection_options(parser)
-    parser.add_argument("--top-features", type=int, default=TOP_FEATURES)
+    parser.add_argument(
+        "--top-features",
+        type=lambda count: None if count == "best" else int(count),
+        default=TOP_FEATURES,
+        help='a number, or "best" for the count that wins the sweep',
+    )
 
 
 def _data_option(parser: ArgumentParser) -> None:

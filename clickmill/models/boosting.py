@@ -2,9 +2,10 @@
 
 import logging
 import math
+import operator
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from clickmill.functions.probability import clip, sigmoid
 from clickmill.functions.vectors import as_sparse
 from clickmill.models.settings import Boosting
-from clickmill.models.trees import ROOT, Model, Node, build_tree, log_odds
-from clickmill.session import Item, Result, run_side_by_side
+from clickmill.models.trees import ROOT, Model, Node, build_tree, in_passes, log_odds, widen
+from clickmill.session import Item, Result, checkpoint, run_side_by_side
 
 # The first fit runs for this many times the patience.
 FIRST_FIT_PATIENCES = 4
 
+# Each further fit is at least this many times as long as the one before.
+MIN_FIT_GROWTH = 1.5
+
 # Fits run together until there are this many tasks for each core.
 TASKS_PER_CORE = 4
 
@@ -29,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Fit:
-    """A model cut back to its best round, and the losses of all rounds up to the stop."""
+    """The trees that predict, and the losses of all rounds up to the stop."""
 
     model: Model
     valid_losses: Sequence[float] = ()
@@ -37,8 +41,9 @@ class Fit:
 
     @property
     def best_round(self) -> int:
-        """The number of trees kept."""
-        return len(self.model)
+        """The first round with the least validation loss; without validation, the last."""
+        losses = self.valid_losses
+        return losses.index(min(losses)) + 1 if losses else len(self.model)
 
     @property
     def valid_loss(self) -> float | None:
@@ -50,6 +55,10 @@ class Fit:
         """The training loss at the best round, if it was asked for."""
         return self.train_losses[self.best_round - 1] if self.train_losses else None
 
+    def widened(self, positions: Sequence[int]) -> "Fit":
+        """This fit, made on the given positions of a vector, for use on the whole vector."""
+        return replace(self, model=widen(self.model, positions))
+
     def summary(self) -> dict[str, float | None]:
         """The best round and its losses, for reports."""
         return {name: getattr(self, name) for name in ("best_round", "train_loss", "valid_loss")}
@@ -70,6 +79,23 @@ def early_stop(losses: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(losses)
 
 
+def next_rounds(losses: Sequence[float], settings: Boosting) -> int:
+    """How long to make the fit that follows a curve which has not stopped yet.
+
+    Gains shrink from one stretch of the curve to the next. The fit lasts twice as long as it takes
+    them to vanish at that pace, and then for the patience. A fit of most rounds might as well be
+    one of all.
+    """
+    stretch = min(settings.patience, (len(losses) - 1) // 2)
+    first, middle, last = (min(losses[: len(losses) - n * stretch]) for n in (2, 1, 0))
+    gain, slowdown = middle - last, (first - middle) - (middle - last)
+    if slowdown <= 0:
+        return settings.max_rounds
+    rounds = len(losses) + math.ceil(2 * stretch * gain / slowdown) + settings.patience
+    rounds = max(rounds, math.ceil(MIN_FIT_GROWTH * len(losses)))
+    return rounds if MIN_FIT_GROWTH * rounds <= settings.max_rounds else settings.max_rounds
+
+
 def fit_all_rounds(examples: DataFrame, settings: Boosting) -> Fit:
     """Fit on all `examples` (`features`, `label`, `weight`) without validation."""
     return Fit(_export(_boost(examples, settings, settings.max_rounds), settings.max_rounds))
@@ -81,22 +107,23 @@ def fit_and_validate(
     """Fit on the examples that are not `held_out`, and stop early on those that are.
 
     MLlib's own stopping ends at the first round without gain, and a fit cannot be continued. So
-    a short fit comes first, and all rounds are fitted only if its curve does not contain the
+    a short fit comes first, and a longer one follows only while the curve does not contain the
     stop. Fits are repeatable, hence the longer one starts with the same trees.
     """
     train, valid = examples.where(~held_out), examples.where(held_out)
     if valid.isEmpty():
         logger.warning("there are no rows to validate on, so all trees are kept")
         return fit_all_rounds(train, settings)
-    short = min(settings.max_rounds, FIRST_FIT_PATIENCES * settings.patience)
-    for rounds in sorted({short, settings.max_rounds}):
+    rounds = min(settings.max_rounds, FIRST_FIT_PATIENCES * settings.patience)
+    while True:
         fitted = _boost(train, settings, rounds)
         losses = _loss_curve(fitted, valid)
         best, last = early_stop(losses, settings.patience)
-        if last - best >= settings.patience:
+        if last - best >= settings.patience or rounds == settings.max_rounds:
             break
+        rounds = next_rounds(losses, settings)
     own_losses = _loss_curve(fitted, train)[:last] if train_losses else ()
-    return Fit(_export(fitted, best), losses[:last], own_losses)
+    return Fit(_export(fitted, last if settings.all_trees else best), losses[:last], own_losses)
 
 
 def fit_each(
@@ -112,13 +139,25 @@ def fit_each(
     return run_side_by_side(spark, fit, items, at_once)
 
 
-def probabilities(fits: Sequence[Fit], only: Column | None = None) -> Column:
-    """An array of each fit's click probability for `features`, strictly between 0 and 1.
+def with_probs(rows: DataFrame, fits: Sequence[Fit], only: Column | None = None) -> DataFrame:
+    """Add `probs`: each fit's click probability for `features`, strictly between 0 and 1.
 
-    Where `only` is not null, just the probability at that position is computed.
+    Where `only` is not null, just the probability at that position is computed. Executors get a
+    bounded number of nodes at a time, and the sums so far are stored between such passes.
     """
-    each_log_odds = log_odds(as_sparse(F.col("features")), [fit.model for fit in fits], only)
-    return F.transform(each_log_odds, lambda value: clip(sigmoid(value)))
+    for pass_no, models in enumerate(in_passes([fit.model for fit in fits])):
+        added = log_odds(as_sparse(F.col("features")), models, only)
+        if pass_no:
+            rows, added = checkpoint(rows), F.zip_with("probs", added, operator.add)
+        rows = rows.withColumn("probs", added)
+    return rows.withColumn("probs", F.transform("probs", lambda value: clip(sigmoid(value))))
+
+
+def mean_predictions(rows: DataFrame, fits: Sequence[Fit]) -> list[float | None]:
+    """Each fit's mean probability for the rows; None if there are none."""
+    each = with_probs(rows, fits).select(F.posexplode_outer("probs").alias("fit_no", "prob"))
+    means = dict(each.groupBy("fit_no").avg("prob").collect())
+    return [means.get(fit_no) for fit_no in range(len(fits))]
 
 
 def _boost(examples: DataFrame, settings: Boosting, rounds: int) -> GBTClassificationModel:

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.functions.vectors import pick_vector
 from clickmill.models.settings import Boosting, Folds
-from clickmill.operators.lookup import build_lookup, join_lookups
 from clickmill.operators.sparse import with_cells
-from clickmill.operators.splits import add_stratified_fold
+from clickmill.operators.splits import add_stratified_fold, in_sample
+from clickmill.schema import UNLABELLED
 from clickmill.session import checkpoint
 from clickmill.sources.local import collect_bounded
 
@@ -28,6 +28,12 @@ MAX_MODEL_FEATURES = 1_000_000
 MAX_PARTITION_CELLS = 50_000_000
 MIN_PARTITION_CELLS = 1_000_000
 
+# MLlib samples rows partition by partition, so their number must not depend on the cluster.
+PREFERRED_PARTITIONS = 8
+
+# An id is hot if it is on more than one in this many rows, so there are fewer hot ids than this.
+MAX_HOT_IDS = 10_000
+
 _NOT_IDENTIFYING = ("features", "label", "weight", "fold")
 
 
@@ -53,16 +59,28 @@ def narrow_vectors(examples: DataFrame, positions: Sequence[int]) -> DataFrame:
     return slicer.transform(renamed).drop("all_features")
 
 
-def splittable_features(catalog: DataFrame, settings: Boosting) -> list[Row]:
-    """The catalog's features that a tree could split on, as (`slot`, `feature`) by slot.
+def is_fitted_on(n_labelled: int, settings: Boosting) -> Column:
+    """Whether one of so many labelled rows takes part in a fit."""
+    return in_sample(settings.max_fit_rows / max(n_labelled, 1))
+
+
+def splittable(fitted_on: DataFrame, cells: str, name: str, settings: Boosting) -> DataFrame:
+    """Column `name`: the features in the arrays `cells` that a tree could split these rows on.
 
     One side of any split holds non-zero cells only, so a feature with fewer of them than the
-    smallest leaf is of no use to any tree. Leaving such features out changes no model, and stops
-    the ever growing tail of rare indicators from reaching MLlib.
+    smallest leaf is of no use to any tree. Leaving such features out changes no model.
     """
-    frequent = catalog.where(F.col("n_rows") >= settings.min_leaf_rows).select("slot", "feature")
-    what = "features to split on; raise min_leaf_share"
-    return sorted(collect_bounded(frequent, MAX_MODEL_FEATURES, what))
+    counts = fitted_on.select(F.explode_outer(cells).alias(name)).groupBy(name).count()
+    return counts.where(F.col("count") >= settings.min_leaf_rows).select(name)
+
+
+def splittable_features(catalog: DataFrame, training: DataFrame, settings: Boosting) -> list[Row]:
+    """The catalog's features that are `splittable` in a training matrix, as (`slot`, `feature`)."""
+    fitted_on = training.where(is_fitted_on(training.count(), settings))
+    slots = splittable(with_cells(fitted_on), "slots", "slot", settings)
+    features = catalog.join(slots, "slot", "left_semi").select("slot", "feature")
+    what = "features to split on; lower max_fit_rows"
+    return sorted(collect_bounded(features, MAX_MODEL_FEATURES, what))
 
 
 def deal_folds(labelled: DataFrame, folds: Folds) -> DataFrame:
@@ -74,28 +92,48 @@ def deal_folds(labelled: DataFrame, folds: Folds) -> DataFrame:
 
 
 def with_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
-    """Add the `fold` that `deal_folds` gave to each row's impression."""
-    return join_lookups(rows, build_lookup(folds, ["instance_id"], demand="n_rows"))
+    """Add the `fold` that `deal_folds` gave to each labelled row's impression, in one equi-join.
+
+    The few hot ids are broadcast. Their rows, and all unlabelled ones, pass through the join under
+    a salt that matches nothing, so no id can crowd a task.
+    """
+    n_rows = folds.agg(F.sum("n_rows")).first()[0] or 0
+    hot = folds.where(F.col("n_rows") > max(n_rows / MAX_HOT_IDS, 1))
+    is_labelled = F.col("label") != UNLABELLED
+    is_open = is_labelled & F.col("_hot_fold").isNull()
+    salt = F.when(is_open, 0).otherwise(F.xxhash64(*_identity(rows)).bitwiseOR(1))
+    hot_folds = F.broadcast(hot.selectExpr("instance_id", "fold AS _hot_fold"))
+    # Spark would take a constant salt out of the shuffle key. No count is below zero.
+    unsalted = folds.selectExpr("instance_id", "least(n_rows, 0L) AS _salt", "fold")
+    return (
+        rows.join(hot_folds, "instance_id", "left")
+        .withColumn("_salt", salt)
+        .join(unsalted, ["instance_id", "_salt"], "left")
+        .select(*rows.columns, F.when(is_labelled, F.coalesce("_hot_fold", "fold")).alias("fold"))
+    )
 
 
-def training_examples(
-    vectors: DataFrame, n_cells: int, folds: DataFrame | None = None
-) -> DataFrame:
-    """Store vectors for boosting, with the `fold` of their impression if `folds` are given.
+def merge_copies(vectors: DataFrame, folds: DataFrame | None = None) -> DataFrame:
+    """Make the copies of a row one row with a `weight`, and add its `fold` if `folds` are given."""
+    merged = vectors.groupBy(*_identity(vectors), "label").agg(
+        F.first("features").alias("features"), F.count("*").cast("double").alias("weight")
+    )
+    return merged if folds is None else with_folds(merged, folds)
 
-    Copies of a row become one row with a `weight`. `n_cells` is the number of rows times the
-    size of their vectors.
-    """
-    examples = vectors.groupBy(*vectors.columns).agg(F.count("*").cast("double").alias("weight"))
-    if folds is not None:
-        examples = with_folds(examples, folds)
-    return lay_out(examples, n_cells)
+
+def training_examples(merged: DataFrame, n_rows: int, width: int, settings: Boosting) -> DataFrame:
+    """Store for boosting those of `n_rows` merged labelled rows that take part in a fit."""
+    fitted_on = merged.where(is_fitted_on(n_rows, settings))
+    return lay_out(fitted_on, min(n_rows, settings.max_fit_rows) * width)
 
 
 def lay_out(examples: DataFrame, n_cells: int) -> DataFrame:
     """Store examples evenly and in a fixed order, which makes MLlib's row sampling repeatable."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, n_cells // MIN_PARTITION_CELLS)
+    worthwhile = min(PREFERRED_PARTITIONS, n_cells // MIN_PARTITION_CELLS)
     partitions = max(2, worthwhile, math.ceil(n_cells / MAX_PARTITION_CELLS))
-    identity = [name for name in examples.columns if name not in _NOT_IDENTIFYING]
+    identity = _identity(examples)
     return checkpoint(examples.repartition(partitions, *identity).sortWithinPartitions(*identity))
+
+
+def _identity(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in _NOT_IDENTIFYING]

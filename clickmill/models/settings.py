@@ -1,6 +1,5 @@
 """Settings of boosted trees, and those that each job starts from."""
 
-import math
 from dataclasses import dataclass, replace
 
 
@@ -8,12 +7,13 @@ from dataclasses import dataclass, replace
 class Boosting:
     """How to fit one model.
 
-    max_leaves: MLlib grows trees level by level, so this limits them to the deepest level that
-        cannot have more leaves.
+    max_leaves: MLlib grows trees level by level, so this limits them to the first level that has
+        room for so many leaves.
     patience: boosting ends this many rounds after the last gain in validation loss.
-    min_leaf_rows, min_leaf_share: the smallest leaf, as a number and as a share of all rows. It
-        stands in for L1 and L2 penalties, which MLlib lacks. The share also bounds the number of
-        indicators that any tree could split on, whatever the size of the log.
+    min_leaf_rows: the smallest leaf. It stands in for L1 and L2 penalties, which MLlib lacks.
+    max_fit_rows: about how many labelled rows are fitted and validated on at most, chosen by a
+        hash of the id. MLlib holds every cell of these rows, zero or not. All rows are scored.
+    all_trees: whether to predict with all trees up to the stop, not just those up to the best.
     """
 
     max_rounds: int
@@ -24,26 +24,22 @@ class Boosting:
     patience: int = 100
     max_bins: int = 425
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.0
+    max_fit_rows: int = 2_000_000
+    all_trees: bool = False
     seed: int = 2018
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.min_leaf_rows) < 1:
-            raise ValueError("max_rounds, patience and min_leaf_rows must be positive")
+        if min(self.max_rounds, self.patience, self.min_leaf_rows, self.max_fit_rows) < 1:
+            raise ValueError("rounds, patience and numbers of rows must be positive")
         if self.max_leaves is not None and self.max_leaves < 2:
             raise ValueError("a tree needs room for two leaves")
 
     @property
     def depth(self) -> int:
-        """The depth that keeps to both limits."""
+        """The depth that follows from both limits."""
         if self.max_leaves is None:
             return self.max_depth
-        return min(self.max_depth, self.max_leaves.bit_length() - 1)
-
-    def for_rows(self, n_rows: int) -> "Boosting":
-        """These settings, with the smallest leaf worked out for a training log of that size."""
-        smallest = max(self.min_leaf_rows, math.ceil(self.min_leaf_share * n_rows))
-        return replace(self, min_leaf_rows=smallest)
+        return min(self.max_depth, (self.max_leaves - 1).bit_length())
 
 
 @dataclass(frozen=True)
@@ -59,9 +55,11 @@ class Folds:
 
 
 BASELINE = Boosting(max_rounds=2000, learning_rate=0.05, max_depth=12)
-ENSEMBLE = Boosting(max_rounds=2000, learning_rate=0.05, max_leaves=48, row_sample=1.0, seed=1000)
-RANKING = Boosting(max_rounds=2018, learning_rate=0.1, max_leaves=32, min_leaf_share=0.0005)
-FINAL = Boosting(max_rounds=1500, learning_rate=0.1, max_leaves=60, min_leaf_share=0.0005)
+ENSEMBLE = Boosting(
+    max_rounds=2000, learning_rate=0.05, max_leaves=48, row_sample=1.0, all_trees=True, seed=1000
+)
+RANKING = Boosting(max_rounds=2018, learning_rate=0.1, max_leaves=32)
+FINAL = Boosting(max_rounds=1500, learning_rate=0.1, max_leaves=60)
 
 BASELINE_FOLDS = Folds(5, seed=1000)
 ENSEMBLE_FOLDS = Folds(10, seed=1024)
@@ -69,5 +67,5 @@ SELECTION_FOLDS = Folds(5, seed=2018)
 
 
 def quick(settings: Boosting) -> Boosting:
-    """A few small trees with large leaves: a first model in seconds instead of hours."""
-    return replace(settings, max_rounds=6, max_depth=4, min_leaf_share=0.02)
+    """A few small trees: a first model in seconds instead of hours."""
+    return replace(settings, max_rounds=6, max_depth=4)

@@ -25,6 +25,9 @@ ROOT = 1
 # Rows are unpacked into dense blocks of at most this many cells.
 BLOCK_CELLS = 2**24
 
+# The most nodes that are shipped to the executors at once. More take several passes over the rows.
+NODES_PER_PASS = 2_000_000
+
 _ABSENT = -1
 
 
@@ -76,6 +79,21 @@ def widen(model: Model, positions: Sequence[int]) -> Model:
     return widened
 
 
+def in_passes(models: Sequence[Model]) -> Iterator[list[Model]]:
+    """Deal the trees into passes of bounded size, each with a part of every model."""
+    parts, room = [[] for _ in models], NODES_PER_PASS
+    for model_no, model in enumerate(models):
+        for tree in model:
+            if len(tree) > NODES_PER_PASS:
+                raise ValueError(f"a tree has more than {NODES_PER_PASS} nodes")
+            if len(tree) > room:
+                yield parts
+                parts, room = [[] for _ in models], NODES_PER_PASS
+            parts[model_no].append(tree)
+            room -= len(tree)
+    yield parts
+
+
 def log_odds(vectors: Column, models: Sequence[Model], only: Column | None = None) -> Column:
     """An array with each model's log-odds for the row's sparse vector.
 

@@ -23,6 +23,11 @@ def in_holdout(share: float = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED) -> Column
     return draw < round(share * _SHARE_STEPS)
 
 
+def in_sample(share: float) -> Column:
+    """True for about `share` of all instance ids, whatever their holdout and fold."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "instance_id"), 11) < share * 2.0**53
+
+
 def add_stratified_fold(
     ids: DataFrame, n_folds: int, seed: int, label: str = "label", name: str = "fold"
 ) -> DataFrame:

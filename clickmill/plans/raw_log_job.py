@@ -9,6 +9,7 @@ from clickmill.operators.prepare import split_by_label, stack_by_click
 from clickmill.operators.sparse import ROW_COLUMNS
 from clickmill.plans.final_job import FinalSettings, run_final
 from clickmill.plans.selection_job import obtain_features, run_selection
+from clickmill.sources.feature_store import describe_inputs
 from clickmill.sources.loaded_log import LoadedLog
 
 INPUT_ORDER = ("file_id", "line_no")
@@ -20,21 +21,27 @@ def run_from_lines(
     output: str,
     settings: FinalSettings,
     refresh: bool = False,
+    *,
+    location: str,
 ) -> DataFrame:
     """Validate the lines, run the selection and the final job, and predict every good line.
 
     Lines with a click train; the others are scored, and get their `position` in the submission.
-    `read_lines` is called only if no earlier run has loaded the lines, or on `refresh`.
+    `read_lines` reads from `location`, and is called only if no earlier run has loaded the same
+    files, or on `refresh`.
     """
     loaded = LoadedLog(spark, f"{output}/loaded")
 
     def read_log() -> DataFrame:
-        if refresh or not loaded.table.exists():
-            loaded.load(read_lines())
+        origin = describe_inputs(spark, [location])
+        if refresh or not loaded.came_from(origin):
+            loaded.load(read_lines(), origin)
         return stack_by_click(loaded.accepted())
 
     keep = (*ROW_COLUMNS, *INPUT_ORDER)
-    stored = obtain_features(spark, read_log, output, settings.selection, refresh, keep)
+    stored = obtain_features(
+        spark, read_log, output, settings.selection, refresh, keep, locations=[location]
+    )
     run_selection(stored, output, settings.selection)
     labelled, scored = split_by_label(run_final(stored, output, settings, order_by=INPUT_ORDER))
     placed = number_rows(scored, "position", INPUT_ORDER, start=1, kind="long")

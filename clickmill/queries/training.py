@@ -20,11 +20,11 @@ from clickmill.models.settings import (
     quick,
 )
 from clickmill.operators.splits import add_stratified_fold, distinct_labels, in_holdout
-from clickmill.plans import experiments
+from clickmill.plans import experiments, export_job, serving_job
 from clickmill.plans.dense_jobs import run_baseline, run_ensemble
 from clickmill.plans.final_job import FinalSettings, run_final
 from clickmill.plans.inputs import dense_inputs
-from clickmill.plans.raw_log_job import run_from_lines
+from clickmill.plans.raw_log_job import INPUT_ORDER, run_from_lines
 from clickmill.plans.selection_job import (
     Selection,
     SelectionSettings,
@@ -33,6 +33,7 @@ from clickmill.plans.selection_job import (
     run_selection,
 )
 from clickmill.queries.inputs import stacked_log
+from clickmill.schema import TRAINING
 from clickmill.session import scratch_folder
 from clickmill.sources.feature_store import StoredFeatures
 from clickmill.sources.local import local_frame
@@ -43,6 +44,7 @@ QUICK_ENSEMBLE = quick(ENSEMBLE)
 QUICK_SELECTION = SelectionSettings(boosting=quick(RANKING))
 QUICK_FINAL = FinalSettings(boosting=quick(FINAL), selection=QUICK_SELECTION)
 QUICK_CURVE = replace(QUICK_ENSEMBLE, max_rounds=12, patience=3)
+QUICK_EXPORT = replace(FINAL, max_rounds=QUICK_FINAL.boosting.max_rounds)
 
 _SUBMISSION_COLUMNS = ("src", "instance_id", "fold", "probs", "predicted_score")
 
@@ -91,7 +93,7 @@ def feature_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The selection job's trials: each fold's loss with ever more of the ranked features."""
     selection = _select(spark, folder)
     schema = "fold int, n_features int, log_loss double, improved boolean"
-    return local_frame(spark, selection.trials, schema).withColumns(
+    return local_frame(spark, (trial[:4] for trial in selection.trials), schema).withColumns(
         {
             "step": F.lit(selection.step),
             "n_ranked": F.lit(selection.n_ranked),
@@ -107,20 +109,66 @@ def top_feature_submission(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.select(*_SUBMISSION_COLUMNS)
 
 
+def best_count_submission(spark: SparkSession, folder: str) -> DataFrame:
+    """The sweep's trials, and the final job's predictions with the feature count that did best.
+
+    Rows of the kind `trial` are numbered from 0, the model that ranked all features. Those of the
+    kinds `train` and `score` have an impression's id.
+    """
+    output = scratch_folder(spark, "tuned")
+    stored = _features(spark, folder, output)
+    found = run_selection(stored, output, QUICK_SELECTION)
+    trials = [(None, found.n_ranked, found.holdout_loss, found.mean_prediction)]
+    trials += [(t.fold, t.n_features, t.log_loss, t.mean_prediction) for t in found.trials]
+    tried = local_frame(
+        spark,
+        (("trial", row_id, *trial) for row_id, trial in enumerate(trials)),
+        "kind string, row_id bigint, fold int, n_features int, log_loss double,"
+        " predicted_score double",
+    )
+    predictions = run_final(stored, output, replace(QUICK_FINAL, top_features=found.best_count))
+    predicted = predictions.select(
+        F.when(F.col("src") == TRAINING, "train").otherwise("score").alias("kind"),
+        F.col("instance_id").alias("row_id"),
+        "fold",
+        F.lit(found.best_count).alias("n_features"),
+        "predicted_score",
+    )
+    return tried.unionByName(predicted, allowMissingColumns=True)
+
+
+def export_fold_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Five fold models of full-size trees, read back from their node table with their figures."""
+    stacked = stacked_log(spark, folder, spread=True)
+    saved = export_job.run_export(stacked, scratch_folder(spark, "export"), QUICK_EXPORT)
+    nodes = export_job.read_nodes(spark, saved, all_trees=True)
+    return nodes.join(export_job.read_figures(spark, saved), "model_id")
+
+
+def score_later_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted raw line's features and score, by a chain saved from the training log."""
+    fitted, train = scratch_folder(spark, "fitted"), read_table(spark, folder, "train_impressions")
+    serving_job.fit_for_serving(train, fitted, QUICK_FINAL)
+    lines = read_table(spark, folder, "log_lines", spread=True)
+    scored = serving_job.score_deliveries(lines, fitted, scratch_folder(spark, "deliveries"))
+    return scored.select(
+        *INPUT_ORDER, "instance_id", "click", "area_rate", "width", "slots", "predicted_score"
+    )
+
+
 def log_files_to_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Selection and final job on the raw log lines, with a prediction for every accepted line."""
     lines = read_table(spark, folder, "log_lines", spread=True)
-    output = scratch_folder(spark, "raw-log-job")
-    return run_from_lines(spark, lambda: lines, output, QUICK_FINAL).select(
+    output, location = scratch_folder(spark, "raw-log-job"), f"{folder}/log_lines.parquet"
+    return run_from_lines(spark, lambda: lines, output, QUICK_FINAL, location=location).select(
         "file_id", "line_no", "instance_id", "label", "position", "fold", "predicted_score"
     )
 
 
 def dense_model_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """One depth-limited model on the dense features, stopped on a holdout, applied to all rows."""
-    inputs = dense_inputs(stacked_log(spark, folder))
-    settings = QUICK_BASELINE.for_rows(inputs.training_rows)
-    fit = fit_and_validate(inputs.examples, in_holdout(), settings, train_losses=True)
+    inputs = dense_inputs(stacked_log(spark, folder), QUICK_BASELINE)
+    fit = fit_and_validate(inputs.examples, in_holdout(), QUICK_BASELINE, train_losses=True)
     return experiments.holdout_predictions(inputs, fit)
 
 
@@ -133,8 +181,8 @@ def sparse_model_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Training and holdout loss after every boosting round, until patience or rounds run out."""
-    inputs = dense_inputs(stacked_log(spark, folder))
-    settings = QUICK_CURVE.for_rows(inputs.training_rows)
+    settings = QUICK_CURVE
+    inputs = dense_inputs(stacked_log(spark, folder), settings)
     fit = fit_and_validate(inputs.examples, in_holdout(), settings, train_losses=True)
     curve = [
         (round_no, *losses, round_no == fit.best_round)
@@ -164,7 +212,8 @@ def per_fold_selection_validation(spark: SparkSession, folder: str) -> DataFrame
 
 def _features(spark: SparkSession, folder: str, output: str) -> StoredFeatures:
     stacked = stacked_log(spark, folder, spread=True)
-    return obtain_features(spark, lambda: stacked, output, QUICK_SELECTION)
+    logs = [f"{folder}/{name}_impressions.parquet" for name in ("train", "score")]
+    return obtain_features(spark, lambda: stacked, output, QUICK_SELECTION, locations=logs)
 
 
 def _select(spark: SparkSession, folder: str) -> Selection:

@@ -33,6 +33,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength() if storage.exists(location) else 0
 
 
+def state_of(spark: SparkSession, pattern: str) -> dict[str, int] | None:
+    """Figures that change with the files at a path or pattern; None if there are none."""
+    storage, location = _locate(spark, pattern)
+    if not (matches := list(storage.globStatus(location) or [])):
+        return None
+    summaries = [storage.getContentSummary(match.getPath()) for match in matches]
+    return {
+        "files": sum(summary.getFileCount() for summary in summaries),
+        "bytes": sum(summary.getLength() for summary in summaries),
+        "changed": max(match.getModificationTime() if match.isFile() else 0 for match in matches),
+    }
+
+
 def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
     """The rows in each row group of a Parquet file. Only one task can read a row group."""
     _, location = _locate(spark, path)

@@ -1,12 +1,14 @@
 """Where judged log lines are kept, and how jobs read an impression log in any of its forms."""
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.parsing import judge_lines
 from clickmill.schema import IMPRESSION_SCHEMA, LOG_LINE_SCHEMA
+from clickmill.sources import files
 from clickmill.sources.log_files import read_log_folder
 from clickmill.sources.versions import VersionedTable
 
@@ -24,9 +26,17 @@ class LoadedLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, partition_by=["status"])
 
-    def load(self, lines: DataFrame) -> None:
-        """Judge numbered lines, and make them the whole content."""
+    def load(self, lines: DataFrame, origin: dict[str, Any] | None = None) -> None:
+        """Judge numbered lines, and make them the whole content. `origin` is kept with them."""
         self.table.replace(self._judge(lines))
+        if origin:
+            files.write_json(self.table.spark, self._origin_path(), origin)
+
+    def came_from(self, origin: dict[str, Any]) -> bool:
+        """Whether the content was loaded with an origin that agrees with all of this one."""
+        if not (self.table.exists() and files.exists(self.table.spark, self._origin_path())):
+            return False
+        return origin.items() <= files.read_json(self.table.spark, self._origin_path()).items()
 
     def load_more(self, lines: DataFrame, number: int | None = None) -> None:
         """Judge numbered lines, and add them to the content."""
@@ -53,6 +63,9 @@ class LoadedLog:
             )
         )
 
+    def _origin_path(self) -> str:
+        return f"{self.table.latest().folder}/_origin.json"
+
     def _read(self, status: str) -> DataFrame:
         return self.table.read().where(F.col("status") == status).drop("status")
 

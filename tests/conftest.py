@@ -22,6 +22,10 @@ def spark() -> SparkSession:
         "local[4]",
         {
             "spark.driver.memory": "6g",
+            # Tests run many plans on few rows, where compiling well costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.enabled": "false",
@@ -55,9 +59,17 @@ def odd_folder(tables: dict[str, list[dict]], tmp_path_factory: pytest.TempPathF
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
+def samples() -> str:
+    """The folder that holds the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_folder(samples: str) -> str:
     """The smallest of the sample data folders."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="module")

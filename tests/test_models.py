@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -11,16 +12,23 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.vectors import as_sparse
 from clickmill.models import boosting, saved, trees
-from clickmill.models.examples import dense_vectors, narrow_vectors, training_examples
-from clickmill.models.settings import Boosting
+from clickmill.models.examples import (
+    deal_folds,
+    dense_vectors,
+    lay_out,
+    merge_copies,
+    narrow_vectors,
+    training_examples,
+)
+from clickmill.models.settings import ENSEMBLE, FINAL, RANKING, Boosting, Folds
 from clickmill.operators.splits import add_stratified_fold, distinct_labels, in_holdout
 from clickmill.plans import sweep
 from clickmill.queries.inputs import prepared_scoring_log
 from clickmill.sources.local import local_frame
 from clickmill.sources.tables import read_table
-from tests.helpers import log_loss, tuples
+from tests.helpers import log_loss, physical_plan, tuples
 
-SMALL = Boosting(max_rounds=3, learning_rate=0.3, max_leaves=5, max_bins=16, row_sample=1.0)
+SMALL = Boosting(max_rounds=3, learning_rate=0.3, max_leaves=4, max_bins=16, row_sample=1.0)
 CURVE = [0.6, 0.5, 0.55, 0.5, 0.4]
 
 
@@ -33,11 +41,12 @@ def examples(spark):
         "id % 10 AS signal",
         "int(id < 5) AS rare",
     )
-    return training_examples(dense_vectors(rows, ["noise", "signal", "rare"]), n_cells=2700)
+    merged = merge_copies(dense_vectors(rows, ["noise", "signal", "rare"]))
+    return training_examples(merged, 900, 3, SMALL)
 
 
 def probs_of(examples, fit):
-    return examples.select("label", boosting.probabilities([fit])[0].alias("prob")).toPandas()
+    return boosting.with_probs(examples, [fit]).selectExpr("label", "probs[0] AS prob").toPandas()
 
 
 def test_splits_depend_on_ids_and_seed_alone(spark):
@@ -52,9 +61,65 @@ def test_splits_depend_on_ids_and_seed_alone(spark):
         assert [row[column] for row in split(rows, 1)] != [row[column] for row in split(rows, 2)]
 
 
-@pytest.mark.parametrize("leaves, depth", [(2, 1), (32, 5), (60, 5), (64, 6), (None, 30)])
-def test_depth_never_allows_more_leaves_than_the_limit(leaves, depth):
+@pytest.mark.parametrize("leaves, depth", [(2, 1), (32, 5), (60, 6), (64, 6), (None, 30)])
+def test_depth_has_room_for_the_leaves(leaves, depth):
     assert replace(SMALL, max_leaves=leaves).depth == depth
+    assert (ENSEMBLE.depth, RANKING.depth, FINAL.depth) == (6, 5, 6)
+
+
+def test_the_number_of_cores_changes_no_prediction(examples, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        laid_out = lay_out(examples, n_cells=6_000_000)
+        return probs_of(examples, boosting.fit_all_rounds(laid_out, replace(SMALL, row_sample=0.5)))
+
+    assert predictions(2).prob.tolist() == pytest.approx(predictions(64).prob.tolist(), rel=1e-9)
+
+
+@pytest.mark.parametrize("hot_label", [-1, 1], ids=["unlabelled", "labelled"])
+def test_folds_take_one_reading_of_the_vectors_and_spread_a_hot_id(spark, hot_label):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    lines = session.range(6000).selectExpr(
+        "id AS line_no",
+        "IF(id % 2 = 0, 0, id) AS instance_id",
+        f"IF(id % 2 = 0, {hot_label}, int(id % 5 = 0)) AS label",
+        "id % 2 AS x",
+    )
+    folds = deal_folds(lines.where("label >= 0"), Folds(3, seed=1))
+    merged = merge_copies(dense_vectors(lines, ["x"]), folds)
+    assert physical_plan(merged).count("Range (") == 1
+    rows = merged.select("instance_id", "fold", F.spark_partition_id().alias("task")).toPandas()
+    assert len(rows) == 6000 and rows.task.value_counts().max() < 700
+    dealt = folds.toPandas().set_index("instance_id").fold
+    assert rows.fold.astype(float).equals(rows.instance_id.map(dealt).astype(float))
+
+
+def test_scoring_in_several_passes_equals_scoring_in_one(examples, monkeypatch):
+    fits = [boosting.fit_all_rounds(examples, replace(SMALL, max_rounds=n)) for n in (3, 2)]
+
+    def probs():
+        scored = boosting.with_probs(examples, fits).orderBy("instance_id")
+        return np.array([row.probs for row in scored.collect()])
+
+    at_once = probs()
+    monkeypatch.setattr(trees, "NODES_PER_PASS", 15)
+    passes = list(trees.in_passes([fit.model for fit in fits]))
+    assert len(passes) == 3
+    assert all(sum(len(tree) for model in part for tree in model) <= 15 for part in passes)
+    np.testing.assert_allclose(probs(), at_once, rtol=1e-12)
+
+
+@pytest.mark.parametrize("best, most_rounds", [(250, 400), (350, 1000), (600, 1500), (5000, 2400)])
+def test_later_fits_are_sized_from_the_curve(examples, monkeypatch, best, most_rounds):
+    curve, fitted = [(n - best) ** 2 for n in range(1, 2001)], []
+    monkeypatch.setattr(boosting, "_boost", lambda *args: fitted.append(args[-1]) or args[-1])
+    monkeypatch.setattr(boosting, "_loss_curve", lambda rounds, _: curve[:rounds])
+    monkeypatch.setattr(boosting, "_export", lambda _, rounds: [None] * rounds)
+    fit = boosting.fit_and_validate(examples, in_holdout(), replace(SMALL, max_rounds=2000))
+    assert len(fit.model) == min(best, 2000) and sum(fitted) <= most_rounds
 
 
 @pytest.mark.parametrize("patience, best, last", [(1, 2, 3), (2, 2, 4), (3, 5, 5)])
@@ -83,13 +148,14 @@ def test_model_is_cut_at_its_best_round_and_reports_that_rounds_losses(examples,
         assert log_loss(predicted.label, predicted.prob) == pytest.approx(reported)
 
     monkeypatch.setattr(boosting, "FIRST_FIT_PATIENCES", fit.best_round + 1)
-    in_one_go = boosting.fit_and_validate(examples, in_holdout(), settings)
+    in_one_go = boosting.fit_and_validate(examples, in_holdout(), replace(settings, all_trees=True))
+    assert (in_one_go.best_round, len(in_one_go.model)) == (len(fit.model), len(fit.model) + 2)
     assert in_one_go.valid_losses == pytest.approx(fit.valid_losses)
 
 
 def test_dropping_features_rarer_than_a_leaf_changes_no_prediction(examples):
     narrow = boosting.fit_all_rounds(narrow_vectors(examples, [0, 1]), SMALL)
-    widened = boosting.Fit(trees.widen(narrow.model, [0, 1]))
+    widened = narrow.widened([0, 1])
     full = boosting.fit_all_rounds(examples, SMALL)
     assert probs_of(examples, widened).equals(probs_of(examples, full))
     assert sum(trees.split_counts(full.model).values()) == sum(len(t) // 2 for t in full.model)
@@ -133,8 +199,15 @@ def test_sweep_sizes(n_ranked, sizes):
 
 
 def test_sweep_carries_the_best_loss_over_and_ends_a_fold_on_gains():
-    losses = [(0, 1, 0.6), (0, 2, 0.4), (0, 3, 0.3), (0, 4, 0.1), (1, 1, 0.3), (1, 2, 0.2)]
-    trials = sweep.judge_trials(losses, base_loss=0.5, max_gains=2)
+    losses = {(0, 1): 0.6, (0, 2): 0.4, (0, 3): 0.3, (0, 4): 0.1, (1, 1): 0.3, (1, 2): 0.2}
+    fitted = []
+
+    def losses_of(wanted):
+        fitted.append(wanted)
+        return [losses.get(trial) for trial in wanted]
+
+    trials = sweep.judge_trials(losses_of, 2, range(1, 5), base_loss=0.5, max_gains=2)
+    assert fitted == [[(0, 1), (0, 2), (1, 1), (1, 2)], [(0, 3)], [(1, 3)], [(1, 4)]]
     assert [(trial.fold, trial.n_features, trial.improved) for trial in trials] == [
         (0, 1, False),
         (0, 2, True),
