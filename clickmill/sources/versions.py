@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ CHANGES = "changes"
 # After every so many upserts, a table checks whether folding them into a snapshot pays.
 COMPACTION_INTERVAL = 16
 
+# Markers lie in folders of this many numbers, so finding one never lists the whole history.
+MARKERS_PER_PAGE = 256
+
 
 @dataclass(frozen=True)
 class Version:
@@ -42,19 +46,29 @@ class VersionedFolder:
 
     def finished(self) -> list[Version]:
         """All finished versions, oldest first."""
-        versions = []
-        for name in files.names_in(self.spark, f"{self.path}/_finished"):
-            number, kind, _ = name.split("-")
-            versions.append(Version(name, int(number), kind, f"{self.path}/version={name}"))
-        return versions
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions, of which no more are listed than are asked for."""
+        for page in reversed(files.names_in(self.spark, f"{self.path}/_finished")):
+            yield from reversed(self._on_page(page))
 
     def latest(self) -> Version | None:
         """The newest finished version, if any."""
-        return next(reversed(self.finished()), None)
+        return next(self.newest_first(), None)
+
+    def after(self, number: int) -> Iterator[Version]:
+        """The finished versions with a greater number, newest first."""
+        return takewhile(lambda version: version.number > number, self.newest_first())
+
+    def find(self, number: int) -> Version | None:
+        """The finished version of that number, if any."""
+        on_page = self._on_page(_page_of(number))
+        return next((version for version in on_page if version.number == number), None)
 
     def has(self, number: int) -> bool:
         """Whether the version of that number was finished."""
-        return any(version.number == number for version in self.finished())
+        return self.find(number) is not None
 
     @contextmanager
     def writing(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
@@ -64,7 +78,14 @@ class VersionedFolder:
             number = latest.number + 1 if latest else 0
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/version={name}"
-        files.create_file(self.spark, f"{self.path}/_finished/{name}")
+        files.create_file(self.spark, f"{self.path}/_finished/{_page_of(number)}/{name}")
+
+    def _on_page(self, page: str) -> list[Version]:
+        versions = []
+        for name in files.names_in(self.spark, f"{self.path}/_finished/{page}"):
+            number, kind, _ = name.split("-")
+            versions.append(Version(name, int(number), kind, f"{self.path}/version={name}"))
+        return versions
 
 
 @dataclass(frozen=True)
@@ -102,7 +123,7 @@ class VersionedTable(VersionedFolder):
 
     def read_version(self, number: int) -> DataFrame:
         """The rows that one write brought."""
-        version = next(found for found in self.finished() if found.number == number)
+        version = self.find(number)
         schema, _ = self._layout(version)
         return self._scan([version], schema).select(*schema.names)
 
@@ -134,13 +155,12 @@ class VersionedTable(VersionedFolder):
         return sum(files.size_in_bytes(self.spark, version.folder) for version in versions)
 
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        snapshot, changes = [], []
-        for version in self.finished():
+        changes = []
+        for version in self.newest_first():
             if version.kind == FULL:
-                snapshot, changes = [version], []
-            else:
-                changes.append(version)
-        return snapshot, changes
+                return [version], changes[::-1]
+            changes.append(version)
+        return [], changes[::-1]
 
     def _write(
         self, rows: DataFrame, number: int | None, kind: str, keys: Sequence[str] = ()
@@ -159,6 +179,10 @@ class VersionedTable(VersionedFolder):
         return reader.option("basePath", self.path).parquet(*(each.folder for each in versions))
 
 
+def _page_of(number: int) -> str:
+    return f"{number // MARKERS_PER_PAGE:010d}"
+
+
 def _overlay(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`changed`, and the stored rows that it does not replace. Null keys match each other."""
     same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]

@@ -76,7 +76,8 @@ def batch_job(
 
     def write_once(batch: DataFrame, number: int) -> None:
         if last_written.has(number):
-            skip_batch(batch)
+            # The batch is computed all the same, so that the state moves on.
+            batch.write.format("noop").mode("append").save()
         else:
             write(batch, number)
 
@@ -84,11 +85,6 @@ def batch_job(
     return StreamJob(stream.sparkSession, writer, last_written.read)
 
 
-def skip_batch(batch: DataFrame) -> None:
-    """Pass over a batch that is written already. It is computed, so that the state moves on."""
-    batch.write.format("noop").mode("append").save()
-
-
 def upsert_job(totals: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
     """Keep a streaming aggregate in a table, writing only the groups that a batch changed."""
     table = VersionedTable(totals.sparkSession, f"{folder}/table")

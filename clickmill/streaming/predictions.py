@@ -1,51 +1,46 @@
 """Blending and monitoring predictions as they arrive.
 
 Both jobs gather an impression's parts in one streaming aggregate, where repeats merge before the
-shuffle, and then write each finished impression once.
+shuffle. Each part is kept with the time of the batch that brought it. The state thus tells what a
+batch has finished, and nothing that was written before is ever read again.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.probability import logit_blend, outcome_probability, valid_probability
-from clickmill.operators.blending import gather_folds
+from clickmill.operators.blending import planned_folds
 from clickmill.operators.prepare import add_log_date
 from clickmill.sources.versions import VersionedTable
-from clickmill.streaming.jobs import StreamJob, append_unseen, batch_job, skip_batch
+from clickmill.streaming.jobs import StreamJob, batch_job
 
-_PREDICTION_KEY = ["run_id", "instance_id"]
 _SUMS = ("n_rows", "n_clicks", "prob_sum", "loss_sum")
 
 
 def blend_when_complete(fold_probs: DataFrame, runs: DataFrame, folder: str) -> StreamJob:
     """Append an impression's log-odds blend in the batch that brings its run's last fold."""
     table = VersionedTable(fold_probs.sparkSession, f"{folder}/table", partition_by=["run_id"])
-    blends = (
-        gather_folds(fold_probs, runs)
-        .where("complete")
-        .select(*_PREDICTION_KEY, logit_blend(F.col("folds.prob")).alias("predicted_score"))
+    gathered = (
+        planned_folds(_valid(fold_probs), runs)
+        .groupBy("instance_id", "run_id")
+        .agg(_gather(F.struct("fold", "prob")), F.max("n_folds").alias("n_folds"))
     )
-
-    def append(batch: DataFrame, number: int) -> None:
-        append_unseen(table, batch, _PREDICTION_KEY, number)
-
-    return batch_job(blends, folder, append, table, "update")
+    folds, n_folds = _parts(), F.col("n_folds")
+    just_completed = (F.size(folds) == n_folds) & (F.size(_earlier_parts()) < n_folds)
+    blends = gathered.where(just_completed).select(
+        "run_id", "instance_id", logit_blend(folds["prob"]).alias("predicted_score")
+    )
+    return batch_job(blends, folder, table.append, table, "update")
 
 
 def daily_log_loss(predictions: DataFrame, impressions: DataFrame, folder: str) -> StreamJob:
     """Keep each run's daily loss current. Either stream may be ahead of the other by any time."""
-    spark = predictions.sparkSession
-    matches = VersionedTable(spark, f"{folder}/matches", partition_by=["log_date"])
-    totals = VersionedTable(spark, f"{folder}/table")
-
-    def add_new_matches(batch: DataFrame, number: int) -> None:
-        if matches.has(number):
-            skip_batch(batch)
-        else:
-            append_unseen(matches, batch, _PREDICTION_KEY, number)
-        sums = matches.read_version(number).select(
+    totals = VersionedTable(predictions.sparkSession, f"{folder}/table")
+
+    def add_matches(batch: DataFrame, number: int) -> None:
+        sums = batch.select(
             "run_id",
             "log_date",
             F.lit(1).alias("n_rows"),
@@ -68,24 +63,50 @@ def daily_log_loss(predictions: DataFrame, impressions: DataFrame, folder: str)
             (F.col("loss_sum") / F.col("n_rows")).alias("log_loss"),
         )
 
-    job = batch_job(_match(predictions, impressions), folder, add_new_matches, totals, "update")
+    job = batch_job(_new_matches(predictions, impressions), folder, add_matches, totals, "update")
     return replace(job, result=read_means)
 
 
-def _match(predictions: DataFrame, impressions: DataFrame) -> DataFrame:
-    """All predictions of the labelled impressions that a batch has touched."""
-    predicted = predictions.where(valid_probability(F.col("prob")).isNotNull()).select(
-        "instance_id", F.struct("run_id", "prob").alias("prediction")
+def _new_matches(predictions: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Each prediction with its impression's outcome, in the batch that brings the later one."""
+    predicted = _valid(predictions).select(
+        "instance_id", "batch", F.struct("run_id", "prob").alias("prediction")
     )
-    outcomes = add_log_date(impressions).select("instance_id", "log_date", "click")
+    outcomes = add_log_date(impressions).select(
+        "instance_id", "log_date", "click", F.current_timestamp().alias("labelled_in")
+    )
+    is_new_label = F.col("labelled_in") == F.current_timestamp()
+    new = F.when(is_new_label, _parts()).otherwise(F.array_except(_parts(), _earlier_parts()))
     return (
         predicted.unionByName(outcomes, allowMissingColumns=True)
         .groupBy("instance_id")
         .agg(
             F.max("log_date").alias("log_date"),
             F.max("click").alias("click"),
-            F.collect_set("prediction").alias("one_per_run"),
+            F.min("labelled_in").alias("labelled_in"),
+            _gather(F.col("prediction")),
         )
         .where(F.col("click").isNotNull())
-        .select("instance_id", "log_date", "click", F.inline("one_per_run"))
+        .select("log_date", "click", F.inline(new))
     )
+
+
+def _valid(predictions: DataFrame) -> DataFrame:
+    """The predictions that are probabilities, with the time of their `batch`."""
+    valid = predictions.where(valid_probability(F.col("prob")).isNotNull())
+    return valid.withColumn("batch", F.current_timestamp())
+
+
+def _gather(part: Column) -> Column:
+    """An aggregate of the parts and their batches. A batch keeps its time when it is run again."""
+    arrival = F.struct(part.alias("part"), "batch")
+    return F.collect_set(F.when(part.isNotNull(), arrival)).alias("arrivals")
+
+
+def _parts() -> Column:
+    return F.sort_array(F.array_distinct("arrivals.part"))
+
+
+def _earlier_parts() -> Column:
+    earlier = F.filter("arrivals", lambda arrival: arrival["batch"] != F.current_timestamp())
+    return F.array_distinct(earlier["part"])

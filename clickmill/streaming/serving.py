@@ -1,6 +1,7 @@
 """Enriching and scoring impressions as they arrive."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,21 +9,35 @@ from pyspark.sql import functions as F
 from clickmill.functions.probability import mean_blend
 from clickmill.models.saved import load_models, plan_passes
 from clickmill.operators.history import click_totals, rate_table
-from clickmill.operators.keys import key_lookups
-from clickmill.operators.lookup import join_lookups
+from clickmill.operators.keys import aggregate_keys, attach
+from clickmill.operators.lookup import build_lookup, join_lookups
 from clickmill.operators.prepare import derive_label, prepare
 from clickmill.presets import DENSE_RATE_KEYS, LAST_PERIOD
 from clickmill.sources.versions import VersionedTable
 from clickmill.streaming.jobs import StreamJob, batch_job, file_job
 
+# The rate table's key without nulls: a value is either a number or a text.
+_RATE_KEY = {
+    "key_name": "key_name",
+    "number": "coalesce(number, 0L)",
+    "text": "coalesce(text, '')",
+    "period": "period",
+}
+
 
 def look_up_rates(
     impressions: DataFrame, train: DataFrame, folder: str, keys: Sequence[str] = DENSE_RATE_KEYS
 ) -> StreamJob:
-    """Append each impression's historical rates. The training log is read once, at the start."""
+    """Append each impression's historical rates. The training log is read once, at the start.
+
+    The values with the longest history are then chosen for broadcast. A batch asks for each of its
+    distinct values once, in one lookup for all keys, so even a hot value that is new costs one row.
+    """
     prepared = prepare(impressions).select("instance_id", "period", *keys)
-    rates = rate_table(click_totals(prepare(derive_label(train)), keys)).drop("n_rows")
-    lookups = key_lookups(prepared, rates, keys, "rate", name="{}_rate", by=["period"])
+    rates = rate_table(click_totals(prepare(derive_label(train)), keys))
+    key = [f"{value} AS {name}" for name, value in _RATE_KEY.items()]
+    entries = rates.where("rate <> 0").selectExpr(*key, "rate", "n_rows")
+    lookup = replace(build_lookup(entries, list(_RATE_KEY), demand="n_rows"), on=_RATE_KEY)
     table = VersionedTable(impressions.sparkSession, f"{folder}/table")
     has_history = F.col("period") <= LAST_PERIOD
     columns = [
@@ -31,7 +46,8 @@ def look_up_rates(
     ]
 
     def enrich(batch: DataFrame, number: int) -> None:
-        rated = join_lookups(batch, *lookups)
+        answers = join_lookups(aggregate_keys(batch, keys, by=["period"]), lookup)
+        rated = attach(batch, answers, keys, "rate", name="{}_rate", by=["period"])
         table.append(rated.select("instance_id", "period", *columns), number)
 
     return batch_job(prepared, folder, enrich, table)

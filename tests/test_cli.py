@@ -1,6 +1,7 @@
 """The commands, from their arguments to the files that they leave."""
 
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +42,7 @@ def report(output: Path, job: str) -> dict:
 
 
 def finished_versions(output: Path) -> list[Path]:
-    return sorted(output.glob("*/_finished/[0-9]*"))
+    return sorted(output.glob("*/_finished/*/[0-9]*"))
 
 
 def test_baseline_from_text_files(text_logs, tables, tmp_path):
@@ -68,18 +69,42 @@ def test_ensemble_submits_the_blend_of_its_fold_files(parquet_logs, tmp_path):
     assert probs(f"ensemble_{STAMP}.csv", "predicted_score") == pytest.approx(odds / (1 + odds))
 
 
-def test_final_job_takes_over_from_selection_without_the_logs(spark, parquet_logs, tmp_path):
+def test_final_job_takes_over_from_selection_without_the_logs(
+    spark, parquet_logs, tmp_path, monkeypatch
+):
     main(["select", *parquet_logs, f"--output={tmp_path}", *TINY_MODELS])
     selection, saved = report(tmp_path, "selection"), finished_versions(tmp_path)
     assert selection["selected_width"] == selection["width"] // 2
     assert read_ranking(spark, selection["ranking"]).count() == selection["n_ranked"] >= 2
     assert selection["trials"]
 
-    gone = ["--train=gone.parquet", "--score=gone.parquet"]
-    main(["final", *gone, f"--output={tmp_path}", "--top-features=2", *TINY_MODELS, "--seed=5"])
+    monkeypatch.delattr("clickmill.cli.read_impressions")
+    final = ["final", *parquet_logs, f"--output={tmp_path}", *TINY_MODELS]
+    main([*final, "--top-features=best", "--seed=5"])
     assert finished_versions(tmp_path) == saved
-    assert report(tmp_path, "final")["scoring_shape"] == [80, 2]
+    assert report(tmp_path, "final")["scoring_shape"] == [80, selection["best_count"]]
     assert len(read_parts(tmp_path, f"final_{STAMP}.csv", SUBMISSION_HEADER)) == 80
+    for change in ("--score=tomorrow.tsv", "--zone=Asia/Tokyo", "--min-tag-rows=3"):
+        with pytest.raises(ValueError, match="--refresh"):
+            main([*final, change])
+
+
+def test_exported_models_score_a_log(spark, parquet_logs, tmp_path):
+    main(["export", *parquet_logs, f"--output={tmp_path}", *TINY_MODELS])
+    models = f"--models={report(tmp_path, 'export')['models']}"
+    main(["score-exported", parquet_logs[1], models, f"--output={tmp_path}"])
+    assert spark.read.parquet(f"{tmp_path}/probs").count() == 2 * 80
+
+
+def test_deliveries_are_scored_from_saved_state_alone(text_logs, parquet_logs, tables, tmp_path):
+    main(["fit-serving", parquet_logs[0], f"--output={tmp_path}", *TINY_MODELS, "--top-features=2"])
+    assert report(tmp_path, "serving")["scoring_shape"] == [0, 2]
+    elsewhere = tmp_path / "elsewhere"
+    shutil.copytree(tmp_path / "state", elsewhere / "state")
+    folders = [f"--fitted={elsewhere}", f"--output={elsewhere}"]
+    main(["score-deliveries", f"--lines={text_logs}", *folders])
+    lines = read_parts(elsewhere, f"deliveries_{STAMP}.csv", SUBMISSION_HEADER)
+    assert [int(id_) for id_, _ in lines] == [r["instance_id"] for r in tables["score_impressions"]]
 
 
 def test_raw_log_job_resumes_and_keeps_input_order(text_logs, tables, tmp_path, monkeypatch):

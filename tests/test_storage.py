@@ -12,7 +12,7 @@ from clickmill.operators import merges
 from clickmill.plans.stages import resume_or_run
 from clickmill.session import CHECKPOINT_SETTING, shared_folder
 from clickmill.sources import versions
-from clickmill.sources.feature_store import FeatureStore
+from clickmill.sources.feature_store import FeatureStore, describe_inputs
 from clickmill.sources.local import local_frame
 from clickmill.sources.predictions import FoldFiles, write_run_submissions, write_submission
 from clickmill.sources.rankings import RANKING_COLUMNS, read_ranking, write_ranking
@@ -155,6 +155,33 @@ def test_feature_store_builds_only_when_absent_damaged_or_asked(spark, tmp_path)
     assert store.load_or_build(build).width == 3
 
 
+def test_feature_store_refuses_changed_inputs_and_outlives_archived_ones(spark, tmp_path):
+    store, log = FeatureStore(spark, str(tmp_path / "store")), tmp_path / "log.tsv"
+
+    def obtain(refresh=False):
+        parts = local_frame(spark, [(0, 1)], "src int, cell int"), spark.range(1)
+        return store.load_or_build(lambda: parts, refresh, describe_inputs(spark, [str(log)]))
+
+    log.write_text("today")
+    assert obtain().just_built and not obtain().just_built
+    log.write_text("tomorrow")
+    with pytest.raises(ValueError, match="log.tsv.*--refresh"):
+        obtain()
+    assert obtain(refresh=True).just_built
+    log.unlink()
+    assert not obtain().just_built
+
+
+def test_markers_are_found_across_pages(spark, tmp_path):
+    folder, numbers = versions.VersionedFolder(spark, str(tmp_path)), [0, 255, 256, 10**6]
+    for number in numbers:
+        with folder.writing(number):
+            pass
+    assert [version.number for version in folder.finished()] == numbers
+    assert [version.number for version in folder.after(255)] == [10**6, 256]
+    assert folder.has(255) and not folder.has(257) and not folder.has(600)
+
+
 def test_stage_is_redone_when_its_input_settings_or_files_change(spark, tmp_path):
     runs = []
 

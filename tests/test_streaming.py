@@ -62,7 +62,9 @@ def test_deliveries_restarts_and_a_repeated_batch(
     assert_same_rows(result.toArrow(), run_sql(statement, odd_folder))
 
 
-def test_blend_is_written_once_in_the_batch_that_completes_it(cramped, tmp_path):
+def test_blend_is_written_once_in_the_batch_that_completes_it(cramped, tmp_path, monkeypatch):
+    # Without this method, no batch can read the blends of earlier ones.
+    monkeypatch.setattr(VersionedTable, "read", None)
     runs = frame_of(cramped, "model_runs", [{"run_id": 1, "n_folds": 2}])
     ids = range(200)
     for number, fold in enumerate([1, 1, 0, 0]):
@@ -74,7 +76,7 @@ def test_blend_is_written_once_in_the_batch_that_completes_it(cramped, tmp_path)
     assert [table.read_version(number).count() for number in range(4)] == [0, 0, len(ids), 0]
 
 
-def test_loss_monitor_survives_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
+def test_loss_monitor_survives_a_stop_before_its_write(spark, tmp_path, monkeypatch):
     prediction = {"instance_id": 1, "run_id": 1, "fold": 0, "prob": 0.5}
     deliver(tmp_path, "validation_probs", 0, [prediction])
     deliver(tmp_path, "train_impressions", 0, [{"instance_id": 1, "time": 0, "click": 1}])
@@ -117,7 +119,7 @@ def test_running_job_stays_current_and_leaves_the_session_as_it_was(spark, tmp_p
 
 
 def test_impressions_are_scored_by_the_newest_finished_model(spark, tables, tmp_path):
-    settings = Boosting(max_rounds=1, learning_rate=0.1, max_depth=2, min_leaf_share=0.05)
+    settings = Boosting(max_rounds=1, learning_rate=0.1, max_depth=2)
     labelled, arriving = tables["train_impressions"], tables["score_impressions"]
     deliver(tmp_path, "train_impressions", 0, labelled[:300])
     deliver(tmp_path, "score_impressions", 0, arriving[:30])
@@ -136,3 +138,31 @@ def test_impressions_are_scored_by_the_newest_finished_model(spark, tables, tmp_
     trainer.catch_up()
     deliver(tmp_path, "score_impressions", 1, arriving[30:])
     assert tuples(scorer.drain().groupBy("model_id").count()) == [(0, 30), (1, len(arriving) - 30)]
+
+
+def test_a_backlog_and_a_running_day_each_cause_one_fit(spark, tmp_path, monkeypatch):
+    fitted_on = []
+
+    def fit(rows, _, model_id):
+        fitted_on.append(rows.count())
+        return frame_of(spark, "tree_nodes", [{"model_id": model_id, "tree_no": 1, "node_no": 1}])
+
+    def deliver_on(number, day):
+        row = {"instance_id": number, "time": day * made_up.DAY, "click": 1}
+        deliver(tmp_path, "train_impressions", number, [row])
+
+    monkeypatch.setattr(refresh, "fit_named_model", fit)
+    monkeypatch.setattr("clickmill.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for number in range(3):
+        deliver_on(number, day=number)
+    arrivals = stream_table(spark, str(tmp_path), "train_impressions")
+    job = refresh.retrain(arrivals, str(tmp_path / "job"))
+    assert job.drain().first().model_id == 2
+    running = job.follow("100 milliseconds")
+    try:
+        for number, day in enumerate([2, 3, 3], start=3):
+            deliver_on(number, day)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert fitted_on == [3, 5]
