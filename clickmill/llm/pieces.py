@@ -25,8 +25,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\u2581"
 UNKNOWN_TEXT = " \u2047 "
 
-_MAX_CACHED_WORDS = 2**19
-_MAX_CACHED_WORD_CHARS = 64
+# Frequent words come early, so a full memory is kept. It starts afresh after many more misses.
+_MAX_CACHED_WORDS = 2**20
+_MAX_MISSES = 8 * _MAX_CACHED_WORDS
+_MAX_CACHED_WORD_CHARS = 32
 
 
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
@@ -44,11 +46,14 @@ def encode_pieces(docs: DataFrame, model: bytes, name: str = "piece_ids") -> Dat
     last piece wins. User-defined symbols count as ordinary pieces. Each row is encoded by itself,
     be it repeated or without an id, and the search needs no more memory for a longer text.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = docs.sparkSession.sparkContext.broadcast({"model": model})
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(shipped.value)
+        # A worker keeps its copy of a broadcast, so what one task has learnt serves the next.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = _Encoder(shipped.value["model"])
+        encoder = shipped.value["encoder"]
         for texts in batches:
             ids, offsets = array("i"), [0]
             for text in texts:
@@ -91,6 +96,7 @@ class _Encoder(dict[str, bytes]):
         self._lattice = Lattice(scores, by_merges=not _is_unigram(processor))
         self._packed = {piece: _pack(n) for piece, n in zip(scores, ordinary)}
         self._byte_ids = [processor.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
+        self._n_misses = 0
         self._unknown = None if processor.is_byte(self._byte_ids[0]) else _pack(processor.unk_id())
         spans_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
         self._word = re.compile("(?s).+" if spans_words else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -102,16 +108,17 @@ class _Encoder(dict[str, bytes]):
     def __missing__(self, word: str) -> bytes:
         ids = bytearray()
         for piece in self._lattice.best_path(word):
-            if piece in self._packed:
-                ids += self._packed[piece]
+            if known := self._packed.get(piece):
+                ids += known
             elif self._unknown is None:
                 ids += _pack(*(self._byte_ids[value] for value in piece.encode()))
             elif not ids.endswith(self._unknown):
                 ids += self._unknown
         packed = bytes(ids)
-        if len(word) <= _MAX_CACHED_WORD_CHARS:
-            if len(self) >= _MAX_CACHED_WORDS:
-                self.clear()
+        self._n_misses += 1
+        if self._n_misses % _MAX_MISSES == 0:
+            self.clear()
+        if len(word) <= _MAX_CACHED_WORD_CHARS and len(self) < _MAX_CACHED_WORDS:
             self[word] = packed
         return packed
 

@@ -14,57 +14,65 @@ of such steps, and it is the one that merging the whole text gives (Berglund and
 import math
 from collections.abc import Iterable, Iterator, Mapping
 
-_MAX_CACHED_STEPS = 2**19
+_MAX_CACHED_STEPS = 2**20
 
 
 class Lattice:
-    """The ways to cut texts into the pieces of `scores`."""
+    """The ways to cut texts into the pieces of `scores`, which has all their characters too."""
 
     def __init__(self, scores: Mapping[str, float], by_merges: bool):
         self._scores = scores
         self._by_merges = by_merges
         self._longest = max(map(len, scores), default=1)
-        self._steps: dict[tuple[str, str], bool] = {}
-        prefixes = {piece[:n] for piece in scores for n in range(1, len(piece) + 1)}
+        # For each piece, whether it can follow another, as far as that has been worked out.
+        self._steps: dict[str, dict[str, bool]] = {piece: {} for piece in scores}
+        self._n_steps = 0
+        edges = {piece: (piece, -len(piece), steps) for piece, steps in self._steps.items()}
+        prefixes = {piece[:n] for piece in scores for n in range(len(piece) + 1)}
         # For each possible window, the pieces that end where it does, longest first.
         self._endings = {
-            window: tuple(window[n:] for n in range(len(window)) if window[n:] in scores)
+            window: tuple(edges[window[n:]] for n in range(len(window)) if window[n:] in edges)
             for window in prefixes | {""}
         }
 
     def best_path(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a text, as they become certain. An unknown character stands by itself."""
+        endings, scores, by_merges = self._endings, self._scores, self._by_merges
         # By boundary since the last commit: the piece that ends there, and its path's score.
-        last, totals, window = [""], [0.0], ""
+        last, totals, window, next_commit = [""], [0.0], "", self._longest
         for character in characters:
             window += character
-            while window not in self._endings:
+            while (candidates := endings.get(window)) is None:
                 window = window[1:]
-            if character not in self._scores:
+            if not candidates:
                 yield from _pieces_up_to(last, len(last) - 1)
                 yield character
-                last, totals, window = [""], [0.0], ""
+                last, totals, window, next_commit = [""], [0.0], "", self._longest
                 continue
-            piece = self._best_piece(self._endings[window], last, totals)
-            totals.append(totals[-len(piece)] + self._scores[piece])
+            if by_merges:
+                for piece, start, steps in candidates:
+                    if (is_possible := steps.get(last[start])) is None:
+                        is_possible = self._learn_step(last[start], piece)
+                    if is_possible:
+                        break
+            else:
+                total, _, piece = max((totals[n] + scores[p], -n, p) for p, n, _ in candidates)
+                totals.append(total)
             last.append(piece)
-            if len(last) % self._longest == 0 and (certain := _meeting_point(last, len(window))):
+            if len(last) > next_commit:
+                certain = _meeting_point(last, len(window))
                 yield from _pieces_up_to(last, certain)
                 del last[:certain], totals[:certain]
+                next_commit = len(last) + self._longest
         yield from _pieces_up_to(last, len(last) - 1)
 
-    def _best_piece(self, candidates: tuple[str, ...], last: list[str], totals: list[float]) -> str:
-        if not self._by_merges:
-            return max(candidates, key=lambda piece: totals[-len(piece)] + self._scores[piece])
-        for piece in candidates[:-1]:
-            step = last[-len(piece)], piece
-            if (is_possible := self._steps.get(step)) is None:
-                if len(self._steps) >= _MAX_CACHED_STEPS:
-                    self._steps.clear()
-                is_possible = self._steps[step] = self._survives_merging(*step)
-            if is_possible:
-                return piece
-        return candidates[-1]
+    def _learn_step(self, before: str, piece: str) -> bool:
+        self._n_steps += 1
+        if self._n_steps % _MAX_CACHED_STEPS == 0:
+            for steps in self._steps.values():
+                steps.clear()
+        is_possible = self._steps[piece][before] = self._survives_merging(before, piece)
+        return is_possible
 
     def _survives_merging(self, before: str, piece: str) -> bool:
         """Whether merging the characters of two pieces, best pair first, gives the two again."""
