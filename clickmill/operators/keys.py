@@ -79,7 +79,7 @@ def key_lookups(
 
     If the table has `n_rows`, it must count the very `rows`, and so hold all their keys. Unless
     two of these have the same hash, which is checked, the hash alone then finds the right entry.
-    Such entries are tiny, and all keys can share one broadcast. Other tables join by value.
+    Such entries are tiny, and all keys share one broadcast and one join. Others join by value.
     """
     places = _places(rows, keys)
     names = ", ".join(f"'{key_name}'" for key_name in places)
@@ -93,23 +93,24 @@ def key_lookups(
     demand = [f"n_rows AS {DEMAND}"] if "n_rows" in found else []
     by_hash = bool(demand) and stored.groupBy("_hash").count().where("count > 1").isEmpty()
     if by_hash:
-        stored = stored.drop(*key)
-    sizes = dict(stored.groupBy("_key_no").agg(F.sum(entry_bytes(stored))).collect())
-    fits_whole = sum(sizes.values()) <= broadcast_budget(table.sparkSession)
-    if not fits_whole:
-        # Each key will read its own part, and skips the others if they are sorted apart.
-        stored = stage(stored.sortWithinPartitions("_key_no"))
+        hashed = stored.selectExpr("_hash", f"{value} AS _value", *demand)
+        n_bytes = hashed.agg(F.sum(entry_bytes(hashed))).first()[0] or 0
+    else:
+        sizes = dict(stored.groupBy("_key_no").agg(F.sum(entry_bytes(stored))).collect())
+        if sum(sizes.values()) > broadcast_budget(table.sparkSession):
+            # Each key will read its own part, and skips the others if they are sorted apart.
+            stored = stage(stored.sortWithinPartitions("_key_no"))
 
     def lookup_of(key_no: int, key_name: str) -> Lookup:
         on = {place: _as_key_value(place, column) for place, column in places[key_name].items()}
         on |= dict(zip(by, by))
+        names = {"_value": name.format(key_name)}
         if by_hash:
             is_whole = " AND ".join(f"{asked} IS NOT NULL" for asked in on.values())
-            on = {"_hash": f"IF({is_whole}, {_key_hash(key_no, on.values())}, NULL)"}
-        columns = [*on, f"{value} AS {name.format(key_name)}", *demand]
-        entries = stored.where(f"_key_no = {key_no}").selectExpr(*columns)
-        family = stored.selectExpr(*columns) if by_hash and fits_whole else None
-        return Lookup(entries, on, sizes.get(key_no, 0), family)
+            asked = f"IF({is_whole}, {_key_hash(key_no, on.values())}, NULL)"
+            return Lookup(hashed, {"_hash": asked}, n_bytes, names)
+        entries = stored.where(f"_key_no = {key_no}").selectExpr(*on, f"{value} AS _value", *demand)
+        return Lookup(entries, on, sizes.get(key_no, 0), names)
 
     return [lookup_of(key_no, key_name) for key_no, key_name in enumerate(places, start=1)]
 

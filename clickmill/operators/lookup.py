@@ -7,8 +7,9 @@ others ask for rare keys, so their shuffle join with the *tail* of the table is
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ _MORE_PARTITIONS_THAN_ANY_TABLE = 10**8
 _ENTRY_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _OPEN_ID = "_open_id"
+_IN_HEAD = "_in_head"
 
 
 @dataclass(frozen=True)
@@ -39,24 +41,20 @@ class Lookup:
     """A computed table with at most one entry per key, and its size.
 
     `on` maps each key column of the entries to SQL for the value that a row asks for.
-    `family` is a table that holds the entries of this and other lookups, under keys that tell
-    them apart. Where all of them are broadcast, that one table serves them all.
+    `names` renames the columns that the row gets. Several lookups may thus ask the very same
+    `entries`, which must then have a demand; these are broadcast and joined once for all of them.
     """
 
     entries: DataFrame
     on: Mapping[str, str]
     n_bytes: int
-    family: DataFrame | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def values(self) -> list[str]:
-        """The columns that the lookup adds to a row."""
-        return [name for name in self.entries.columns if name not in (*self.on, DEMAND)]
-
-    @property
-    def row_key(self) -> list[str]:
-        """SQL for a row's key, under the names that it has in the entries."""
-        return [f"{asked} AS {name}" for name, asked in self.on.items()]
+    def values(self) -> dict[str, str]:
+        """The columns that the lookup adds to a row, by their names in the entries."""
+        own = (name for name in self.entries.columns if name not in (*self.on, DEMAND))
+        return {name: self.names.get(name, name) for name in own}
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -94,12 +92,13 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, budget: int | None = None) -
     the session's, for plans that join more than once.
     """
     budget = broadcast_budget(rows.sparkSession) if budget is None else budget
-    share = fair_share([lookup.n_bytes for lookup in lookups], budget)
-    if large := [lookup for lookup in lookups if lookup.n_bytes > share]:
-        small = [lookup for lookup in lookups if lookup.n_bytes <= share]
-        return _join_broadcasts(_join_large(rows, large, share), small)
-    whole = [one if one.family is None else replace(one, entries=one.family) for one in lookups]
-    return _join_broadcasts(rows, whole)
+    by_table = defaultdict(list)
+    for lookup in lookups:
+        by_table[id(lookup.entries)].append(lookup)
+    share = fair_share([askers[0].n_bytes for askers in by_table.values()], budget)
+    if large := [askers for askers in by_table.values() if askers[0].n_bytes > share]:
+        rows = _join_large(rows, large, share)
+    return _join_broadcasts(rows, [lookup for lookup in lookups if lookup.n_bytes <= share])
 
 
 def fair_share(sizes: Sequence[int], budget: int) -> int:
@@ -162,33 +161,38 @@ def summarise_elements(
     return found.groupBy(ROW_ID).agg(*(value.alias(name) for name, value in summaries.items()))
 
 
-def _left_join(rows: DataFrame, entries: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    private = {name: f"_entry_{name}" for name in on}
-    same_key = F.expr(" AND ".join(f"{asked} = {private[name]}" for name, asked in on.items()))
-    joined = rows.join(entries.withColumnsRenamed(private), same_key, "left")
-    return joined.drop(DEMAND, *private.values())
+def _left_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    private = {name: f"_entry_{name}" for name in lookup.on}
+    same_key = " AND ".join(f"{asked} = {private[name]}" for name, asked in lookup.on.items())
+    entries = lookup.entries.withColumnsRenamed(private | lookup.values)
+    return rows.join(entries, F.expr(same_key), "left").drop(DEMAND, *private.values())
 
 
 def _join_broadcasts(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     for n_joined, lookup in enumerate(lookups):
         if n_joined and n_joined % JOINS_PER_METHOD == 0:
             rows = rows.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
-        rows = _left_join(rows, F.broadcast(lookup.entries), lookup.on)
+        rows = _left_join(rows, replace(lookup, entries=F.broadcast(lookup.entries)))
     return rows
 
 
-def _join_large(rows: DataFrame, lookups: Sequence[Lookup], share: int) -> DataFrame:
+def _join_large(rows: DataFrame, by_table: Sequence[Sequence[Lookup]], share: int) -> DataFrame:
     """Broadcast the heads, and take only the rows that they leave open to the tails."""
-    heads, tails, markers = [], [], [f"_in_head_{place}" for place in range(len(lookups))]
-    for lookup, entries, marker in zip(lookups, _with_demand(lookups, rows), markers):
+    heads, tails = [], []
+    for askers, entries in zip(by_table, _with_demand([first for first, *_ in by_table], rows)):
         head, tail = _split_by_demand(entries, share)
-        has_key = (F.expr(asked).isNotNull() for asked in lookup.on.values())
-        is_open = reduce(operator.and_, has_key, F.col(marker).isNull())
-        heads.append(replace(lookup, entries=head.withColumn(marker, F.lit(True))))
-        tails.append((replace(lookup, entries=tail.hint("merge")), is_open))
+        head, tail = head.withColumn(_IN_HEAD, F.lit(True)), tail.hint("merge")
+        tails.append([])
+        for lookup in askers:
+            marker = f"{_IN_HEAD}_{len(heads)}"
+            has_key = (F.expr(asked).isNotNull() for asked in lookup.on.values())
+            is_open = reduce(operator.and_, has_key, F.col(marker).isNull())
+            heads.append(replace(lookup, entries=head, names={**lookup.names, _IN_HEAD: marker}))
+            tails[-1].append((replace(lookup, entries=tail), is_open))
     joined = _join_broadcasts(rows, heads)
-    any_open = reduce(operator.or_, (is_open for _, is_open in tails))
+    any_open = reduce(operator.or_, (is_open for askers in tails for _, is_open in askers))
     answered = _join_tails(joined.where(any_open), tails)
+    markers = (head.names[_IN_HEAD] for head in heads)
     return joined.where(~any_open).unionByName(answered).drop(*markers)
 
 
@@ -227,21 +231,19 @@ def _split_by_demand(entries: DataFrame, budget: int) -> tuple[DataFrame, DataFr
     return entries.where(in_head).drop(DEMAND), entries.where(~in_head).drop(DEMAND)
 
 
-def _join_tails(rows: DataFrame, tails: Sequence[tuple[Lookup, Column]]) -> DataFrame:
+def _join_tails(rows: DataFrame, tails: Sequence[Sequence[tuple[Lookup, Column]]]) -> DataFrame:
     """Fill in what the heads left open.
 
-    A row with one rare key may hold a hot one too. So with several tails, each gets only its own
-    open keys, and the answers find their row by its id. The whole row is shuffled just once.
+    A row with one rare key may hold a hot one too. So with several keys, each tail gets only its
+    open ones, and the answers find their row by its id. The whole row is shuffled just once.
     """
-    if len(tails) == 1:
-        ((tail, _),) = tails
-        return _left_join(rows.drop(*tail.values), tail.entries, tail.on)
+    lookups = [lookup for askers in tails for lookup, _ in askers]
+    added = [name for lookup in lookups for name in lookup.values.values()]
+    if len(lookups) == 1:
+        return _left_join(rows.drop(*added), *lookups)
     rows = with_row_ids(rows, _OPEN_ID)
-    found = [
-        rows.where(is_open).selectExpr(_OPEN_ID, *tail.row_key).join(tail.entries, list(tail.on))
-        for tail, is_open in tails
-    ]
-    late = {name: f"_from_tail_{name}" for tail, _ in tails for name in tail.values}
+    found = [_ask_tail(rows, askers) for askers in tails]
+    late = {name: f"_from_tail_{name}" for name in added}
     answers = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
         .groupBy(_OPEN_ID)
@@ -252,3 +254,16 @@ def _join_tails(rows: DataFrame, tails: Sequence[tuple[Lookup, Column]]) -> Data
         .withColumns({name: F.coalesce(name, alias) for name, alias in late.items()})
         .drop(_OPEN_ID, *late.values())
     )
+
+
+def _ask_tail(rows: DataFrame, askers: Sequence[tuple[Lookup, Column]]) -> DataFrame:
+    """One join for all open keys of a table, which gives each answer with its row's id."""
+    questions, answers = [], []
+    for asker_no, (lookup, is_open) in enumerate(askers):
+        key = (F.expr(asked).alias(name) for name, asked in lookup.on.items())
+        questions.append(F.when(is_open, F.struct(F.lit(asker_no).alias("_asker_no"), *key)))
+        for own, name in lookup.values.items():
+            answers.append(F.when(F.col("_asker_no") == asker_no, F.col(own)).alias(name))
+    tail, _ = askers[0]
+    asked = rows.select(_OPEN_ID, F.inline(F.array(*questions)))
+    return asked.join(tail.entries, list(tail.on)).select(_OPEN_ID, *answers)

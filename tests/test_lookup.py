@@ -105,6 +105,14 @@ def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch):
     assert tuples(counted) == [(1, "a", 2, 1), (1, "b", 2, 1), (2, None, 1, None)]
 
 
+def test_all_keys_of_a_large_key_table_share_one_join(cramped):
+    rows = skewed_rows(cramped, 4).withColumn("third", F.col("id") % 2000)
+    counted = attach(rows, aggregate_keys(rows, rows.columns), rows.columns, "n_rows", "n_{}")
+    assert physical_plan(counted).count("SortMergeJoin") == 2
+    found = tuples(counted.select("n_id", "n_key", "n_third").distinct())
+    assert found == [(1, 2, 3), (1, N_ROWS / 2, 3)] and counted.count() == N_ROWS
+
+
 def test_small_lookup_needs_no_shuffle(spark):
     table = lookup.build_lookup(squares(spark), ["key"])
     joined = lookup.join_lookups(skewed_rows(spark, 4), table)
