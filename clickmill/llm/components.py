@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.staging import settle
-from clickmill.operators.lookup import build_lookup, join_lookups
+from clickmill.operators.lookup import broadcast_budget, build_lookup, join_lookups
+
+# What a node and its root take in a hash table.
+_NODE_BYTES = 48
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,10 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both_ways = edges.unionAll(edges.select("low", "high")).toDF("node", "other")
         lowest = settle(_lowest_neighbours(both_ways))
-        if lowest.where("root < node AND degree > 1").isEmpty():
+        is_inner = (F.col("root") < F.col("node")) & (F.col("degree") > 1)
+        n_nodes, n_inner = lowest.agg(F.count("*"), F.count_if(is_inner)).first()
+        if not n_inner:
             return lowest.select("node", "root")
         upward = edges.select("low", "high").toDF("node", "other")
-        edges = settle(_small_star(_with_roots(upward, lowest).select("other", "root")))
+        large_stars = _with_roots(upward, lowest, n_nodes).select("other", "root")
+        edges = settle(_small_star(large_stars, n_nodes))
 
 
 def with_root(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -32,11 +38,11 @@ def with_root(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", node))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     downward = edges.toDF("node", "other")
     moved = F.when(F.col("other") == F.col("root"), F.col("node")).otherwise(F.col("other"))
-    rooted = _with_roots(downward, _lowest_neighbours(downward))
+    rooted = _with_roots(downward, _lowest_neighbours(downward), n_nodes)
     return rooted.select(moved.alias("high"), F.col("root").alias("low")).distinct()
 
 
@@ -46,5 +52,7 @@ def _lowest_neighbours(arcs: DataFrame) -> DataFrame:
     )
 
 
-def _with_roots(arcs: DataFrame, lowest: DataFrame) -> DataFrame:
+def _with_roots(arcs: DataFrame, lowest: DataFrame, n_nodes: int) -> DataFrame:
+    if n_nodes * _NODE_BYTES <= broadcast_budget(arcs.sparkSession):
+        return arcs.join(F.broadcast(lowest.drop("degree")), "node")
     return join_lookups(arcs, build_lookup(lowest, ["node"], demand="degree"))

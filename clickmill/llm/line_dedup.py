@@ -20,19 +20,22 @@ from pyspark.sql import functions as F
 from clickmill.llm.components import connected_components, with_root
 from clickmill.llm.corpus import DOCUMENT_KEY, attach_decision, document_key
 from clickmill.llm.expressions import Steps, unused_name
-from clickmill.llm.pigeonhole import DEFAULT_BUCKET_SIZE, close_members, neighbourhoods
+from clickmill.llm.pigeonhole import BITS, DEFAULT_BUCKET_SIZE, close_members, neighbourhoods
 from clickmill.llm.staging import settle
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PLACE = (*DOCUMENT_KEY, "line_no")
 
-# One sum counts the votes of two bits, 32 places apart. A line has under 2^30 words.
-_LANES = 32
-_BOTH_HALVES = 2**_LANES + 1
-_MAJORITY_BIT = 30
+# One sum counts the votes of four bits, 16 places apart. Its counters hold this many votes.
+_LANES = 16
+_EACH_COUNTER = 0x0001_0001_0001_0001
+_MAJORITY_BIT = 14
+_MAX_VOTES = 2**_MAJORITY_BIT
 
-# Longer lines are first compared stretch by stretch, which takes linear time.
+# Lines are first compared stretch by stretch, which takes linear time. A stretch that needs more
+# edits than these is charged in full.
 _STRETCH_CHARS = 256
+_STRETCH_EDITS = 48
 
 
 @dataclass(frozen=True)
@@ -83,13 +86,18 @@ def _line_words(line: Column) -> Column:
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """The `fingerprint` and first place of each normalised line, told apart by 128 bits."""
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    each_line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    is_huge = F.size("set") > _MAX_VOTES
+    # A line with too many words for the counters casts one vote: its own majority.
     votes = (
-        lines.select(*_PLACE, _line_words(F.col("line")).alias("words"))
-        .select(*_PLACE, F.xxhash64("words").alias("digest"), F.array_distinct("words").alias("set"))
-        .select(*_PLACE, "digest", F.explode_outer("set").alias("word"))
+        texts.select(*DOCUMENT_KEY, each_line)
+        .select(*_PLACE, _line_words(F.col("line")).alias("words"))
+        .withColumns({"digest": F.xxhash64("words"), "set": F.array_distinct("words")})
+        .withColumn("sole_vote", F.when(is_huge, _majority_in_row(F.col("set"))))
+        .withColumn("voters", F.when(is_huge, F.slice("set", 1, 1)).otherwise(F.col("set")))
+        .select(*_PLACE, "digest", "sole_vote", F.explode_outer("voters").alias("word"))
         .where("word IS NOT NULL")
-        .select(*_PLACE, "digest", F.xxhash64("word").alias("vote"))
+        .select(*_PLACE, "digest", F.coalesce("sole_vote", F.xxhash64("word")).alias("vote"))
     )
     printed = votes.groupBy(*_PLACE, "digest").agg(_majority(F.col("vote")).alias("fingerprint"))
     firsts = printed.groupBy("digest", "fingerprint").agg(F.min(F.struct(*_PLACE)).alias("first"))
@@ -99,16 +107,26 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 def _majority(vote: Column) -> Column:
     """An aggregate: the bits that are set in more than half of the votes."""
     # With this head start, a count reaches the majority bit exactly when it passes one half.
-    head_start = (2**_MAJORITY_BIT - 1 - F.shiftright(F.count("*"), 1)) * _BOTH_HALVES
+    head_start = (2**_MAJORITY_BIT - 1 - F.shiftright(F.count("*"), 1)) * _EACH_COUNTER
 
     def lane(place: int) -> Column:
-        counts = F.sum(F.shiftright(vote, place).bitwiseAND(_BOTH_HALVES))
-        won = F.shiftright(counts + head_start, _MAJORITY_BIT).bitwiseAND(_BOTH_HALVES)
+        counts = F.sum(F.shiftright(vote, place).bitwiseAND(_EACH_COUNTER))
+        won = F.shiftright(counts + head_start, _MAJORITY_BIT).bitwiseAND(_EACH_COUNTER)
         return F.shiftleft(won, place)
 
     return reduce(lambda bits, more: bits.bitwiseOR(more), map(lane, range(_LANES)))
 
 
+def _majority_in_row(words: Column) -> Column:
+    """The same bits for the hashes of an array of any length, counted one by one."""
+
+    def add_bit(bits: Column, place: Column) -> Column:
+        in_favour = F.size(F.filter(words, lambda word: F.getbit(F.xxhash64(word), place) == 1))
+        return F.shiftleft(bits, 1).bitwiseOR((in_favour > F.size(words) / 2).cast("bigint"))
+
+    return F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("bigint"), add_bit)
+
+
 def _later_near_copies(lines: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The places of the distinct lines that are not the first of their group."""
     counted = settle(lines.groupBy("fingerprint").count())
@@ -179,30 +197,52 @@ def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) ->
     once = pairs.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b")).distinct()
     texts = suspects.select("line_id", "line")
     n_tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    similar = _is_similar(F.col("line_a"), F.col("line_b"), matching.min_similarity)
-    tested = (
+    steps = Steps(
         once.toDF("a", "b")
         .join(texts.toDF("a", "line_a"), "a")
         .join(texts.toDF("b", "line_b"), "b")
         .repartition(n_tasks, "a", "b")
-        .select("a", "b", similar.alias("is_similar"))
     )
-    return settle(tested).where("is_similar").select("a", "b")
+    similar = _is_similar(steps, F.col("line_a"), F.col("line_b"), matching.min_similarity)
+    tested = settle(steps.finish(is_similar=similar).select("a", "b", "is_similar"))
+    return tested.where("is_similar").select("a", "b")
 
 
-def _is_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """The exact test, after a shortcut: edits that turn stretch into stretch bound the distance."""
+def _is_similar(steps: Steps, left: Column, right: Column, min_similarity: float) -> Column:
+    """The exact test, after two shortcuts.
+
+    A common beginning and end need no edits. And the edits that turn stretch into stretch are an
+    upper bound, which is enough to accept nearly all near copies.
+    """
     longest = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(F.round(longest * (1 - min_similarity), 6)).cast("int")
+    allowed = steps.bind(F.floor(F.round(longest * (1 - min_similarity), 6)).cast("int"))
+    for _ in ("beginning", "end"):
+        n_common = _common_prefix_length(steps, left, right)
+        left, right = (steps.bind(F.reverse(F.substr(s, n_common + 1))) for s in (left, right))
+
+    def most_edits(a: Column, b: Column) -> Column:
+        # The distance is -1 where it is above the limit, which wraps round to a whole stretch.
+        distance = F.pmod(F.levenshtein(a, b, _STRETCH_EDITS), _STRETCH_CHARS + 1)
+        return F.coalesce(distance, F.length(a), F.length(b))
+
     stretch = F.lit(f".{{1,{_STRETCH_CHARS}}}")
-    distances = F.zip_with(
-        *(F.regexp_extract_all(line, stretch, 0) for line in (left, right)),
-        lambda a, b: F.coalesce(F.levenshtein(a, b), F.length(a), F.length(b)),
-    )
-    is_bounded = (longest > _STRETCH_CHARS) & (
-        F.aggregate(distances, F.lit(0), operator.add) <= allowed
+    bounds = F.zip_with(*(F.regexp_extract_all(s, stretch, 0) for s in (left, right)), most_edits)
+    return (F.abs(F.length(left) - F.length(right)) <= allowed) & (
+        (F.greatest(F.length(left), F.length(right)) <= allowed)
+        | (F.aggregate(bounds, F.lit(0), operator.add) <= allowed)
+        | (F.call_function("levenshtein", left, right, allowed) >= 0)
     )
-    return is_bounded | (F.call_function("levenshtein", left, right, allowed) >= 0)
+
+
+def _common_prefix_length(steps: Steps, left: Column, right: Column) -> Column:
+    shortest = steps.bind(F.least(F.length(left), F.length(right)))
+
+    def advance(n_common: Column, stride: Column) -> Column:
+        longer = n_common + stride
+        agree = (longer <= shortest) & (F.left(left, longer) == F.left(right, longer))
+        return F.when(agree, longer).otherwise(n_common)
+
+    return steps.bind(F.aggregate(F.lit([2**n for n in reversed(range(31))]), F.lit(0), advance))
 
 
 def _keep_lines(docs: DataFrame, decision: Column) -> DataFrame:

@@ -6,6 +6,7 @@ A crowded bucket, such as a large group of near copies makes, is cut again by th
 close pair is ever separated, and no bucket exceeds a fixed size.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
@@ -50,11 +51,14 @@ def close_members(
     `fingerprints` must be distinct and cheap to read again. Every close pair shares a bucket of
     the result. Pairs are tested inside a semi-join on the blocks, and none is written out.
     """
-    members = _bounded_buckets(fingerprints, max_distance, bucket_size)
     own, other = F.col("own.fingerprint"), F.col("other.fingerprint")
     same_bucket = F.col("own.bucket") == F.col("other.bucket")
     partners = same_bucket & (own != other) & is_close(own, other, max_distance)
-    return members.alias("own").join(members.alias("other").hint("merge"), partners, "left_semi")
+    by_depth = [
+        members.alias("own").join(members.alias("other").hint("merge"), partners, "left_semi")
+        for members in _bounded_buckets(fingerprints, max_distance, bucket_size)
+    ]
+    return reduce(DataFrame.unionByName, by_depth)
 
 
 def neighbourhoods(members: DataFrame, max_distance: int) -> DataFrame:
@@ -69,21 +73,24 @@ def neighbourhoods(members: DataFrame, max_distance: int) -> DataFrame:
     return each.select("own", near.alias("near"))
 
 
-def _bounded_buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+def _bounded_buckets(
+    fingerprints: DataFrame, max_distance: int, bucket_size: int
+) -> Iterator[DataFrame]:
+    """The members of the buckets that are small enough after no cut, after one, and so on."""
     members = _deal(fingerprints, long_array(block_masks(fingerprints.count(), max_distance)))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     # Above this size a bucket varies in enough bits to give one to each of its blocks.
     is_crowded = F.col("size") > max(bucket_size, 2**max_distance)
-    finished = []
     while True:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
         crowded = settle(sizes.where(is_crowded).drop("size"))
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, finished, members)
-        marked = settle(members.join(crowded, "bucket", "left"))
-        finished.append(marked.where("varying IS NULL").drop("varying"))
-        finer = _finer_masks(F.col("varying"), max_distance + 1)
-        members = settle(_deal(marked.where("varying IS NOT NULL"), finer).distinct())
+            yield members
+            return
+        yield members.join(crowded, "bucket", "left_anti")
+        finer = _finer_masks(F.col("varying"), max_distance + 1).alias("masks")
+        to_cut = members.join(crowded.select("bucket", finer), "bucket")
+        members = settle(_deal(to_cut, F.col("masks")).distinct())
 
 
 def _deal(fingerprints: DataFrame, masks: Column) -> DataFrame:
