@@ -113,7 +113,7 @@ def test_raw_log_job_resumes_and_keeps_input_order(text_logs, tables, tmp_path,
         broken.delattr(final_job, "sparse_inputs")
         main(command)
     saved = finished_versions(tmp_path)
-    assert [path.parts[-3] for path in saved] == ["features", "loaded", "ranking", "sweep"]
+    assert [path.parts[-4] for path in saved] == ["features", "loaded", "ranking", "sweep"]
 
     saved.pop().unlink()
     main(command)
