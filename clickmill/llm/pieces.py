@@ -7,7 +7,7 @@ the streaming search of `viterbi`, on Arrow batches, and decoded with DataFrame
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import sentencepiece
@@ -30,6 +30,8 @@ _MAX_CACHED_WORDS = 2**20
 _MAX_MISSES = 8 * _MAX_CACHED_WORDS
 _MAX_CACHED_WORD_CHARS = 32
 
+_IDS_PER_BATCH = 2**20
+
 
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
     """A unigram or byte-pair model file from any storage; by default that in `TOKENIZER_DIR`."""
@@ -55,12 +57,7 @@ def encode_pieces(docs: DataFrame, model: bytes, name: str = "piece_ids") -> Dat
             shipped.value["encoder"] = _Encoder(shipped.value["model"])
         encoder = shipped.value["encoder"]
         for texts in batches:
-            ids, offsets = array("i"), [0]
-            for text in texts:
-                ids.frombytes(encoder.encode(text.as_py()))
-                offsets.append(len(ids))
-            values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+            yield from _as_lists(encoder.encode(text.as_py()) for text in texts)
 
     return docs.withColumn(name, encode(F.make_valid_utf8(or_empty("text"))))
 
@@ -123,6 +120,23 @@ class _Encoder(dict[str, bytes]):
         return packed
 
 
+def _as_lists(rows: Iterable[bytes]) -> Iterator[pa.Array]:
+    """Rows of packed ids in small batches, as ids take more room than their texts."""
+    ids, offsets = array("i"), [0]
+    for packed in rows:
+        if len(ids) >= _IDS_PER_BATCH:
+            yield _list_array(ids, offsets)
+            ids, offsets = array("i"), [0]
+        ids.frombytes(packed)
+        offsets.append(len(ids))
+    yield _list_array(ids, offsets)
+
+
+def _list_array(ids: array, offsets: list[int]) -> pa.Array:
+    values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def _pack(*ids: int) -> bytes:
     return array("i", ids).tobytes()
 

@@ -61,7 +61,8 @@ def test_pieces_are_committed_before_an_endless_text_ends():
     assert list(islice(lattice.best_path(repeat("a")), 50)) == ["aaaa"] * 50
 
 
-def test_ids_are_those_of_sentencepiece_and_decode_to_the_text(spark, model):
+def test_ids_are_those_of_sentencepiece_and_decode_to_the_text(spark, model, monkeypatch):
+    monkeypatch.setattr("clickmill.llm.pieces._IDS_PER_BATCH", 20)
     spaced = ["  two  spaces ", " " * 70 + "x", "<s> <0x41> </s>", "a" * 999, "x=1;\ty𝔘\n\n\n"]
     rows = [*texts.odd_rows(), *enumerate(spaced)]
     encoded = encode_pieces(texts.documents(spark, rows), model)
