@@ -20,19 +20,20 @@ from pyspark.sql import functions as F
 from clickmill.llm.components import connected_components, with_root
 from clickmill.llm.corpus import DOCUMENT_KEY, attach_decision, document_key
 from clickmill.llm.expressions import Steps, unused_name
-from clickmill.llm.pigeonhole import BITS, DEFAULT_BUCKET_SIZE, close_members, neighbourhoods
+from clickmill.llm.pigeonhole import DEFAULT_BUCKET_SIZE, close_members, neighbourhoods
 from clickmill.llm.staging import settle
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_TRIPLE = r"\G(?=([^ ]*+ [^ ]*+ [^ ]*+))[^ ]*+ "
 _PLACE = (*DOCUMENT_KEY, "line_no")
 
-# One sum counts the votes of four bits, 16 places apart. Its counters hold this many votes.
-_LANES = 16
-_EACH_COUNTER = 0x0001_0001_0001_0001
-_MAJORITY_BIT = 14
-_MAX_VOTES = 2**_MAJORITY_BIT
+# One sum counts the votes of two bits, 32 places apart. Repeated rows vote together, and so the
+# counters need room for far more votes than a line has words.
+_LANES = 32
+_EACH_COUNTER = 2**_LANES + 1
+_MAJORITY_BIT = 30
 
-# Lines are first compared stretch by stretch, which takes linear time. A stretch that needs more
+# Lines are also compared stretch by stretch, which takes linear time. A stretch that needs more
 # edits than these is charged in full.
 _STRETCH_CHARS = 256
 _STRETCH_EDITS = 48
@@ -87,17 +88,13 @@ def _line_words(line: Column) -> Column:
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """The `fingerprint` and first place of each normalised line, told apart by 128 bits."""
     each_line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    is_huge = F.size("set") > _MAX_VOTES
-    # A line with too many words for the counters casts one vote: its own majority.
     votes = (
         texts.select(*DOCUMENT_KEY, each_line)
         .select(*_PLACE, _line_words(F.col("line")).alias("words"))
         .withColumns({"digest": F.xxhash64("words"), "set": F.array_distinct("words")})
-        .withColumn("sole_vote", F.when(is_huge, _majority_in_row(F.col("set"))))
-        .withColumn("voters", F.when(is_huge, F.slice("set", 1, 1)).otherwise(F.col("set")))
-        .select(*_PLACE, "digest", "sole_vote", F.explode_outer("voters").alias("word"))
+        .select(*_PLACE, "digest", F.explode_outer("set").alias("word"))
         .where("word IS NOT NULL")
-        .select(*_PLACE, "digest", F.coalesce("sole_vote", F.xxhash64("word")).alias("vote"))
+        .select(*_PLACE, "digest", F.xxhash64("word").alias("vote"))
     )
     printed = votes.groupBy(*_PLACE, "digest").agg(_majority(F.col("vote")).alias("fingerprint"))
     firsts = printed.groupBy("digest", "fingerprint").agg(F.min(F.struct(*_PLACE)).alias("first"))
@@ -117,16 +114,6 @@ def _majority(vote: Column) -> Column:
     return reduce(lambda bits, more: bits.bitwiseOR(more), map(lane, range(_LANES)))
 
 
-def _majority_in_row(words: Column) -> Column:
-    """The same bits for the hashes of an array of any length, counted one by one."""
-
-    def add_bit(bits: Column, place: Column) -> Column:
-        in_favour = F.size(F.filter(words, lambda word: F.getbit(F.xxhash64(word), place) == 1))
-        return F.shiftleft(bits, 1).bitwiseOR((in_favour > F.size(words) / 2).cast("bigint"))
-
-    return F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("bigint"), add_bit)
-
-
 def _later_near_copies(lines: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The places of the distinct lines that are not the first of their group."""
     counted = settle(lines.groupBy("fingerprint").count())
@@ -209,17 +196,25 @@ def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) ->
 
 
 def _is_similar(steps: Steps, left: Column, right: Column, min_similarity: float) -> Column:
-    """The exact test, after two shortcuts.
+    """The exact test, after shortcuts that accept nearly all near copies in linear time.
 
-    A common beginning and end need no edits. And the edits that turn stretch into stretch are an
-    upper bound, which is enough to accept nearly all near copies.
+    A common beginning and end need no edits. For the rest there are two upper bounds: that of
+    the common words copes with long insertions, and that of the stretches with repetitive lines.
     """
     longest = F.greatest(F.length(left), F.length(right))
     allowed = steps.bind(F.floor(F.round(longest * (1 - min_similarity), 6)).cast("int"))
     for _ in ("beginning", "end"):
         n_common = _common_prefix_length(steps, left, right)
         left, right = (steps.bind(F.reverse(F.substr(s, n_common + 1))) for s in (left, right))
+    most_edits = F.length(left) + F.length(right) - 2 * _common_word_chars(steps, left, right)
+    return (F.abs(F.length(left) - F.length(right)) <= allowed) & (
+        (F.least(F.greatest(F.length(left), F.length(right)), most_edits) <= allowed)
+        | (_edits_by_stretch(left, right) <= allowed)
+        | (F.call_function("levenshtein", left, right, allowed) >= 0)
+    )
+
 
+def _edits_by_stretch(left: Column, right: Column) -> Column:
     def most_edits(a: Column, b: Column) -> Column:
         # The distance is -1 where it is above the limit, which wraps round to a whole stretch.
         distance = F.pmod(F.levenshtein(a, b, _STRETCH_EDITS), _STRETCH_CHARS + 1)
@@ -227,11 +222,18 @@ def _is_similar(steps: Steps, left: Column, right: Column, min_similarity: float
 
     stretch = F.lit(f".{{1,{_STRETCH_CHARS}}}")
     bounds = F.zip_with(*(F.regexp_extract_all(s, stretch, 0) for s in (left, right)), most_edits)
-    return (F.abs(F.length(left) - F.length(right)) <= allowed) & (
-        (F.greatest(F.length(left), F.length(right)) <= allowed)
-        | (F.aggregate(bounds, F.lit(0), operator.add) <= allowed)
-        | (F.call_function("levenshtein", left, right, allowed) >= 0)
-    )
+    return F.aggregate(bounds, F.lit(0), operator.add)
+
+
+def _common_word_chars(steps: Steps, left: Column, right: Column) -> Column:
+    """The length of a common subsequence of whole words, each with its space, or else 0.
+
+    A word is known by itself and the next two, which nearly always makes it unique in its line.
+    """
+    a, b = (steps.bind(F.regexp_extract_all(line, F.lit(_TRIPLE), 1)) for line in (left, right))
+    shared = steps.bind(F.array_intersect(a, b))
+    n_chars = F.aggregate(shared, F.lit(0), lambda n, triple: n + F.instr(triple, " "))
+    return F.when(shared == F.array_intersect(b, a), n_chars).otherwise(0)
 
 
 def _common_prefix_length(steps: Steps, left: Column, right: Column) -> Column:

@@ -7,8 +7,12 @@ from functools import cache
 import numpy as np
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
-from clickmill.llm.line_dedup import LineMatching, dedup_lines
+from clickmill.llm.corpus import document_key
+from clickmill.llm.expressions import Steps
+from clickmill.llm.line_dedup import LineMatching, _distinct_lines, _is_similar, dedup_lines
+from clickmill.sources.local import local_frame
 from tests.llm import texts
 
 
@@ -56,6 +60,29 @@ def outcome(rows):
     return Counter((row.doc_id, row.text, row.n_lines_kept, row.n_lines_removed) for row in rows)
 
 
+def test_fingerprints_are_exact_for_long_lines_and_much_repeated_rows(spark):
+    lines = [" ".join(f"w{n}" for n in range(size)) for size in (100, 1, 2, 3, 70_000)]
+    docs = texts.documents(spark, [*enumerate(lines), *[(0, lines[0])] * 3000])
+    found = _distinct_lines(docs.select(*document_key(), "text")).orderBy("doc_rank").collect()
+    assert [row.fingerprint for row in found] == [texts.signed(simhash(line)) for line in lines]
+
+
+def test_shortcuts_never_change_the_edit_test(spark):
+    rng, pairs = random.Random(14), [("abcde", "abcdx"), ("abcd", "abcx"), ("a", "a a")]
+    for _ in range(400):
+        words = rng.choices(texts.SYLLABLES[: rng.choice([2, 13])], k=rng.randint(1, 90))
+        changed = list(words)
+        for _ in range(rng.randint(1, 9)):
+            place = rng.randrange(len(changed) + 1)
+            changed[place : place + rng.randint(0, 3)] = words[: rng.randint(0, 3)]
+        pairs.append((" ".join(words), " ".join(changed)))
+    steps = Steps(local_frame(spark, pairs, "a string, b string"))
+    found = steps.finish(similar=_is_similar(steps, F.col("a"), F.col("b"), 0.8)).collect()
+    for a, b, similar in found:
+        assert similar == (5 * edit_distance(b, a) <= max(len(a), len(b)))
+    assert 100 < sum(row.similar for row in found) < 300
+
+
 def test_result_is_that_of_all_pairs(cramped):
     rng = random.Random(5)
     template, short = texts.sentence(rng, 70), texts.sentence(rng, 24)
@@ -77,7 +104,7 @@ def test_result_is_that_of_all_pairs(cramped):
 def test_odd_rows_and_a_near_copy_of_a_very_long_line(spark):
     rows = texts.odd_rows()
     longest = max((text or "" for _, text in rows), key=len)
-    near_copy = (2000, "Extra " + longest)
+    near_copy = (2000, "Extra " * 300 + longest + " More")
     found = dedup_lines(texts.documents(spark, [*rows, near_copy])).collect()
     assert outcome(found) == Counter([*brute_force(rows), (2000, "", 0, 1)])
     assert texts.passes_extra_columns(found)
