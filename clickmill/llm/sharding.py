@@ -10,13 +10,14 @@ A shard is permuted in *segments*, ranges of its sort key, and so never has to f
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.expressions import count_below, row_hash
+from clickmill.operators.lookup import ROW_ID, with_row_ids
 from clickmill.sources.local import local_frame
 
 # Bounds the count matrix, and with it all that is collected or broadcast: 32 MiB.
@@ -28,26 +29,32 @@ _KEY_BITS = 63
 
 
 def shard_rows(
-    rows: DataFrame, n_shards: int, seed: int = 0, key: Sequence[str] = ("doc_id",)
+    rows: DataFrame,
+    n_shards: int,
+    seed: int = 0,
+    key: Sequence[str] = ("doc_id",),
+    partition_rows: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in the shard, gapless from 0.
 
     Shard sizes are at most one apart, and the first shards are the larger ones. Every row gets a
     slot of its own, also if it is repeated or has nulls or a text of any length. Rows with equal
-    or null keys start in one partition, where a hash of all columns orders them.
+    or null keys start in one partition, where a hash of all columns orders them. If that gives a
+    partition twice its `partition_rows`, rows are dealt by all columns instead. If copies of one
+    row still crowd it, they are dealt by position, and only then does the input's layout matter.
     """
     if not 1 <= n_shards <= MAX_MATRIX_CELLS // MIN_PARTITIONS:
         raise ValueError(f"n_shards must be from 1 to {MAX_MATRIX_CELLS // MIN_PARTITIONS}")
-    wanted = max(math.ceil(rows.count() / ROWS_PER_PARTITION), MIN_PARTITIONS)
+    n_rows = rows.count()
+    wanted = max(math.ceil(n_rows / partition_rows), MIN_PARTITIONS)
     n_partitions = min(wanted, MAX_MATRIX_CELLS // n_shards)
-    first_key = F.xxhash64(F.lit(seed), *key)
-    placed = rows.select(
-        F.pmod(first_key, n_partitions).alias("partition"),
-        first_key.alias("first_key"),
-        row_hash(rows).alias("tie_break"),
-        F.struct("*").alias("row"),
-    )
-    ends = F.broadcast(_shard_ends(placed, n_shards, seed))
+    most_rows = 2 * max(partition_rows, n_rows / n_partitions)
+    for keyed in _ever_finer_keys(rows, key, seed):
+        placed = keyed.withColumn("partition", F.pmod("first_key", n_partitions))
+        partition_sizes = dict(sorted(placed.groupBy("partition").count().collect()))
+        if max(partition_sizes.values(), default=0) <= most_rows:
+            break
+    ends = F.broadcast(_shard_ends(rows.sparkSession, partition_sizes, n_shards, seed))
 
     def exchanged(*order: str) -> DataFrame:
         return _exchange(placed, order, ends, n_shards, n_partitions, seed)
@@ -98,12 +105,24 @@ def _hypergeometric(generator: np.random.Generator, urn: np.ndarray, n_drawn: in
     return drawn
 
 
-def _shard_ends(placed: DataFrame, n_shards: int, seed: int) -> DataFrame:
+def _ever_finer_keys(rows: DataFrame, key: Sequence[str], seed: int) -> Iterator[DataFrame]:
+    """Each `row` with a `first_key`: a hash of its key, of its content, then of a stored id."""
+    keyed = rows.select(
+        F.xxhash64(F.lit(seed), *key).alias("first_key"),
+        row_hash(rows).alias("tie_break"),
+        F.struct("*").alias("row"),
+    )
+    yield keyed
+    yield keyed.withColumn("first_key", F.xxhash64("first_key", "tie_break"))
+    yield with_row_ids(keyed).withColumn("first_key", F.xxhash64("first_key", ROW_ID))
+
+
+def _shard_ends(
+    spark: SparkSession, partition_sizes: Mapping[int, int], n_shards: int, seed: int
+) -> DataFrame:
     """For each `partition`, the rank of the last row that it sends to each shard."""
-    sizes = sorted(placed.groupBy("partition").count().collect())
-    ends = draw_counts([size for _, size in sizes], n_shards, seed).cumsum(axis=1)
-    rows = zip((partition for partition, _ in sizes), ends)
-    return local_frame(placed.sparkSession, rows, "partition bigint, ends array<bigint>")
+    ends = draw_counts(list(partition_sizes.values()), n_shards, seed).cumsum(axis=1)
+    return local_frame(spark, zip(partition_sizes, ends), "partition bigint, ends array<bigint>")
 
 
 def _exchange(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickmill.llm import sharding
 from clickmill.llm.sharding import draw_counts, shard_rows, write_shards
 from tests.helpers import tuples
 from tests.llm import texts
@@ -55,3 +56,21 @@ def test_odd_rows_each_get_a_slot_and_can_be_written(spark, tmp_path):
     assert slots_by_shard(spark.read.parquet(str(tmp_path / "shards")).collect()) == slots_by_shard(
         found
     )
+
+
+@pytest.mark.parametrize("hot_id, hot_text", [("NULL", "string(id)"), ("-1", "'same'")])
+def test_a_key_or_row_that_makes_up_a_third_is_split(spark, monkeypatch, hot_id, hot_text):
+    sizes = []
+
+    def recording(partition_sizes, *settings):
+        sizes.extend(partition_sizes)
+        return draw_counts(partition_sizes, *settings)
+
+    monkeypatch.setattr(sharding, "draw_counts", recording)
+    docs = spark.range(6000).selectExpr(
+        f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", f"IF(id % 3 = 0, {hot_text}, '') AS text"
+    )
+    found = shard_rows(docs, 4, partition_rows=20).collect()
+    assert sum(sizes) == 6000 and max(sizes) <= 40
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(map(tuple, docs.collect()))
+    assert slots_by_shard(found) == {n: list(range(1500)) for n in range(4)}
