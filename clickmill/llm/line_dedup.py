@@ -1,13 +1,13 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. DataFrame functions only.
 
 A line is *normalised* to its lower-cased runs of letters and digits, and its fingerprint is the
-SimHash of the set of those words. Two lines link if their fingerprints are close and their edit
-similarity is high. Of each connected group, only the first occurrence in the corpus stays.
+SimHash of the set of those words. Lines are compared if they have runs of characters in common, as
+`line_candidates` describes, or close fingerprints. They link if their edit similarity is high. Of
+each connected group, only the first occurrence in the corpus stays.
 
-The search moves hashes, not texts. Equal lines merge on the map side, and only the few distinct
-lines that have a close fingerprint fetch their text. Those are first compared with a few likely
-partners, which connects a large group of near copies at linear cost, and then with every close
-line that is still in another group. So the groups are those that all pairs would give.
+Equal lines merge on the map side. The distinct ones are first compared with a few likely partners,
+which connects a large group of near copies at linear cost, and then with every candidate that is
+still in another group. So the groups are those that all candidate pairs would give.
 """
 
 import operator
@@ -17,10 +17,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.components import connected_components, with_root
+from clickmill.llm.components import connected_components
 from clickmill.llm.corpus import DOCUMENT_KEY, attach_decision, document_key
 from clickmill.llm.expressions import Steps, unused_name
-from clickmill.llm.pigeonhole import DEFAULT_BUCKET_SIZE, close_members, neighbourhoods
+from clickmill.llm.line_candidates import (
+    allowed_edits,
+    fingerprint_entries,
+    gram_entries,
+    likely_pairs,
+    open_pairs,
+)
+from clickmill.llm.pigeonhole import DEFAULT_BUCKET_SIZE, close_members
 from clickmill.llm.staging import settle
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -44,12 +51,16 @@ class LineMatching:
     """When two normalised lines count as the same.
 
     Edit similarity is one minus the Levenshtein distance over the longer line's length.
-    `bucket_size` bounds a task's memory and changes no result.
+    Similar lines are certain to be found if neither has more than `exhaustive_chars`, at a cost
+    that grows with the square of their number, or if their fingerprints differ in at most
+    `max_distance` bits. Others are found with a high probability.
+    `bucket_size` bounds the buckets of fingerprints, and loses no close pair.
     """
 
     max_distance: int = 3
     min_similarity: float = 0.8
     bucket_size: int = DEFAULT_BUCKET_SIZE
+    exhaustive_chars: int = 32
 
     def __post_init__(self):
         if not 0 <= self.min_similarity <= 1:
@@ -117,19 +128,21 @@ def _majority(vote: Column) -> Column:
 def _later_near_copies(lines: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The places of the distinct lines that are not the first of their group."""
     counted = settle(lines.groupBy("fingerprint").count())
-    members = settle(close_members(counted, matching.max_distance, matching.bucket_size))
-    shared = counted.where("count > 1").select("fingerprint")
-    wanted = lines.join(shared.unionAll(members.select("fingerprint")), "fingerprint", "left_semi")
-    suspects = settle(_with_texts(wanted, texts))
-
-    links = _verified(_likely_pairs(suspects, members, matching), suspects, matching)
-    rooted = settle(with_root(suspects.drop("line"), "line_id", connected_components(links)))
-    missed = _verified(_open_pairs(rooted, members, matching), suspects, matching)
+    close = close_members(counted, matching.max_distance, matching.bucket_size)
+    shared = counted.where("count > 1").selectExpr("fingerprint AS bucket", "fingerprint")
+    spelled = settle(_with_texts(lines, texts))
+    by_grams = gram_entries(spelled, matching.min_similarity, matching.exhaustive_chars)
+    entries = settle(by_grams.unionByName(fingerprint_entries(spelled, close.unionByName(shared))))
+
+    links = _verified(likely_pairs(entries, matching.min_similarity), spelled, matching)
+    groups = connected_components(links)
+    by_pass = [settle(p.distinct()) for p in open_pairs(entries, groups, matching.min_similarity)]
+    missed = _verified(reduce(DataFrame.unionAll, by_pass), spelled, matching)
     if not missed.isEmpty():
-        groups = connected_components(missed.unionAll(rooted.select("line_id", "root")))
-        rooted = with_root(rooted.drop("root"), "line_id", groups)
-    firsts = rooted.groupBy("root").agg(F.min_by("line_id", F.struct(*_PLACE)).alias("line_id"))
-    return suspects.join(firsts, "line_id", "left_anti").select(*_PLACE)
+        groups = connected_components(missed.unionAll(groups))
+    linked = spelled.join(groups.withColumnRenamed("node", "line_id"), "line_id")
+    firsts = linked.groupBy("root").agg(F.min_by("line_id", F.struct(*_PLACE)).alias("line_id"))
+    return linked.join(firsts, "line_id", "left_anti").select(*_PLACE)
 
 
 def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -145,44 +158,10 @@ def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _likely_pairs(suspects: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line with the leader of its fingerprint, and each leader with two close ones."""
-    leaders = settle(suspects.groupBy("fingerprint").agg(F.min("line_id").alias("leader")))
-    within = suspects.join(leaders, "fingerprint").select("line_id", "leader")
-    around = neighbourhoods(members.join(leaders, "fingerprint"), matching.max_distance)
-    outermost = F.explode(F.array(F.array_min("near.leader"), F.array_max("near.leader")))
-    return within.unionAll(around.select("own.leader", outermost)).toDF("a", "b")
-
-
-def _open_pairs(rooted: DataFrame, members: DataFrame, matching: LineMatching) -> DataFrame:
-    """All pairs of lines that have close fingerprints and lie in different groups."""
-    cells = settle(rooted.select("fingerprint", "root").distinct())
-    sole_roots = cells.groupBy("fingerprint").agg(
-        F.when(F.count("*") == 1, F.min("root")).alias("sole_root")
-    )
-
-    def is_open(other: Column) -> Column:
-        connected = F.coalesce(other["sole_root"] == F.col("own.sole_root"), F.lit(False))
-        return (other["fingerprint"] > F.col("own.fingerprint")) & ~connected
-
-    around = neighbourhoods(members.join(sole_roots, "fingerprint"), matching.max_distance)
-    between = around.select("own.fingerprint", F.explode(F.filter("near", is_open)["fingerprint"]))
-    within = sole_roots.where("sole_root IS NULL").select("fingerprint", "fingerprint")
-    fingerprints = settle(between.unionAll(within).toDF("print_a", "print_b").distinct())
-    side = rooted.select("fingerprint", "root", "line_id")
-    return (
-        fingerprints.join(side.toDF("print_a", "root_a", "a"), "print_a")
-        .join(cells.toDF("print_b", "root_b"), "print_b")
-        .where("root_a <> root_b")
-        .join(side.toDF("print_b", "root_b", "b"), ["print_b", "root_b"])
-        .select("a", "b")
-    )
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs whose lines are similar. They are dealt out evenly before the costly test."""
     once = pairs.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b")).distinct()
-    texts = suspects.select("line_id", "line")
+    texts = lines.select("line_id", "line")
     n_tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = Steps(
         once.toDF("a", "b")
@@ -202,7 +181,7 @@ def _is_similar(steps: Steps, left: Column, right: Column, min_similarity: float
     the common words copes with long insertions, and that of the stretches with repetitive lines.
     """
     longest = F.greatest(F.length(left), F.length(right))
-    allowed = steps.bind(F.floor(F.round(longest * (1 - min_similarity), 6)).cast("int"))
+    allowed = steps.bind(allowed_edits(longest, min_similarity))
     for _ in ("beginning", "end"):
         n_common = _common_prefix_length(steps, left, right)
         left, right = (steps.bind(F.reverse(F.substr(s, n_common + 1))) for s in (left, right))

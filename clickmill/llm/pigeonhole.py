@@ -61,18 +61,6 @@ def close_members(
     return reduce(DataFrame.unionByName, by_depth)
 
 
-def neighbourhoods(members: DataFrame, max_distance: int) -> DataFrame:
-    """For each row of `close_members`, with any added columns: the row itself as the struct
-    `own`, and the close rows of its bucket, itself included, as the array `near`.
-    """
-    member = F.struct(*(name for name in members.columns if name != "bucket"))
-    buckets = members.groupBy("bucket").agg(F.collect_list(member).alias("members"))
-    own = F.col("own.fingerprint")
-    near = F.filter("members", lambda other: is_close(own, other["fingerprint"], max_distance))
-    each = buckets.select("members", F.explode("members").alias("own"))
-    return each.select("own", near.alias("near"))
-
-
 def _bounded_buckets(
     fingerprints: DataFrame, max_distance: int, bucket_size: int
 ) -> Iterator[DataFrame]:

@@ -5,6 +5,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def edit_distance(a, b):
 
 
 def is_linked(a, b):
-    is_close = (simhash(a) ^ simhash(b)).bit_count() <= 3
-    return is_close and 5 * edit_distance(a, b) <= max(len(a), len(b))
+    allowed = max(len(a), len(b)) // 5
+    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
 def brute_force(rows):
@@ -101,6 +102,31 @@ def test_result_is_that_of_all_pairs(cramped):
     assert n_near_copies > 100
 
 
+def test_edit_similarity_decides_however_far_fingerprints_are(spark):
+    rng = random.Random(21)
+    originals = [texts.sentence(rng, n_words) for n_words in (4, 5, 8, 14, 15, 31, 60, 130) * 20]
+    copies = [texts.edited(rng, line, rng.randint(1, 1 + len(line) // 30)) for line in originals]
+    pairs = [(normalised(a), normalised(b)) for a, b in zip(originals, copies)]
+    similar = {n: pair for n, pair in enumerate(pairs, len(pairs)) if is_linked(*pair)}
+    assert sum((simhash(a) ^ simhash(b)).bit_count() > 3 for a, b in similar.values()) > 100
+    found = dedup_lines(texts.documents(spark, enumerate(originals + copies))).collect()
+    assert {row.doc_id for row in found if row.n_lines_removed} == set(similar)
+
+
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(exhaustive_chars=120)])
+def test_exhaustive_search_finds_evenly_spread_edits(spark, matching):
+    # The lines are made up for the test: random ideographs, with every fifth one corrupted.
+    rng, lines = random.Random(22), []
+    for n_chars in (*range(1, 31), matching.exhaustive_chars):
+        line = "".join(chr(0x20000 + rng.randrange(5000)) for _ in range(n_chars))
+        filler, place = rng.choice(["", "x"]), rng.randrange(n_chars % 5, 5)
+        lines += [line, "".join(filler if n % 5 == place else c for n, c in enumerate(line))]
+    rows = list(enumerate(lines))
+    found = dedup_lines(texts.documents(spark, rows), matching).collect()
+    assert outcome(found) == Counter(brute_force(rows))
+    assert sum(row.n_lines_removed for row in found) == len(lines) // 2
+
+
 def test_odd_rows_and_a_near_copy_of_a_very_long_line(spark):
     rows = texts.odd_rows()
     longest = max((text or "" for _, text in rows), key=len)
