@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on made-up, sample and empty tables."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -108,6 +109,15 @@ def test_rows_stay_out_of_python(spark, corpus_folder, query):
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian"))
 
 
+def test_a_copy_with_a_word_changed_in_each_line_leaves_nothing_behind(spark, corpus_folder):
+    rng = random.Random(23)
+    originals = [texts.prose(rng, 6, n_words) for n_words in (12, 20, 31, 45)]
+    copies = ["\n".join(texts.edited(rng, line) for line in text.split("\n")) for text in originals]
+    docs = texts.documents(spark, enumerate(originals + copies))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, corpus_folder).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == list(enumerate(originals))
+
+
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, corpus, corpus_folder):
     unusual = texts.odd_rows()[-5:]
     rows = [(document["doc_id"], document["text"]) for document in corpus] + unusual
