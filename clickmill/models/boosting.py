@@ -102,15 +102,23 @@ def fit_all_rounds(examples: DataFrame, settings: Boosting) -> Fit:
 
 
 def fit_and_validate(
-    examples: DataFrame, held_out: Column, settings: Boosting, train_losses: bool = False
+    examples: DataFrame,
+    held_out: Column,
+    settings: Boosting,
+    train_losses: bool = False,
+    labelled: DataFrame | None = None,
 ) -> Fit:
     """Fit on the examples that are not `held_out`, and stop early on those that are.
 
+    If the examples are a sample of the `labelled` rows, validation covers all of those that are
+    held out. Training losses are always those of the rows that were fitted on.
+
     MLlib's own stopping ends at the first round without gain, and a fit cannot be continued. So
     a short fit comes first, and a longer one follows only while the curve does not contain the
     stop. Fits are repeatable, hence the longer one starts with the same trees.
     """
-    train, valid = examples.where(~held_out), examples.where(held_out)
+    train = examples.where(~held_out)
+    valid = (examples if labelled is None else labelled).where(held_out)
     if valid.isEmpty():
         logger.warning("there are no rows to validate on, so all trees are kept")
         return fit_all_rounds(train, settings)

@@ -183,7 +183,9 @@ def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Training and holdout loss after every boosting round, until patience or rounds run out."""
     settings = QUICK_CURVE
     inputs = dense_inputs(stacked_log(spark, folder), settings)
-    fit = fit_and_validate(inputs.examples, in_holdout(), settings, train_losses=True)
+    fit = fit_and_validate(
+        inputs.examples, in_holdout(), settings, train_losses=True, labelled=inputs.labelled
+    )
     curve = [
         (round_no, *losses, round_no == fit.best_round)
         for round_no, losses in enumerate(zip(fit.train_losses, fit.valid_losses), start=1)
