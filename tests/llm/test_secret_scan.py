@@ -19,7 +19,7 @@ PATTERNS = (
 
 def pattern_spans(text):
     spans = [
-        (kind, *match.span(2))
+        (kind, *match.span())
         for kind, pattern, shortest in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[2]) >= shortest
@@ -76,3 +76,10 @@ def test_only_values_that_are_hard_to_guess_are_added(spark):
     (row,) = find_secrets(texts.documents(spark, [(1, text)])).collect()
     added = [text[span.start : span.end] for span in row.secrets if span.kind == "password"]
     assert added == ["v8#Lq z!2Rm", "Tq7!vZp2Kx", "h3Fz9kWp1Q"]
+
+
+def test_an_assignment_spans_its_name_and_value(spark):
+    text = "😀 Token: '" + "0" * 32 + "' secret=short"
+    (row,) = find_secrets(texts.documents(spark, [(1, text)])).collect()
+    spans = [span[:3] for span in row.secrets if span.kind in PATTERN_KINDS]
+    assert spans == [("assign", 2, 42), ("hex", 10, 42)]
