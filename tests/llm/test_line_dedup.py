@@ -10,6 +10,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from clickmill.llm import line_candidates
 from clickmill.llm.corpus import document_key
 from clickmill.llm.expressions import Steps
 from clickmill.llm.line_dedup import LineMatching, _distinct_lines, _is_similar, dedup_lines
@@ -134,3 +135,22 @@ def test_odd_rows_and_a_near_copy_of_a_very_long_line(spark):
     found = dedup_lines(texts.documents(spark, [*rows, near_copy])).collect()
     assert outcome(found) == Counter([*brute_force(rows), (2000, "", 0, 1)])
     assert texts.passes_extra_columns(found)
+
+
+def test_several_passes_find_all_and_leave_no_large_table_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_candidates, "_PASS_BYTES", 1)
+    monkeypatch.setattr(line_candidates, "_MAX_PASSES", 3)
+    monkeypatch.setattr(line_candidates, "_LEADING_KEYS", 0)
+    folders = []
+
+    def new_folder(*_):
+        folders.append(tmp_path / str(len(folders)))
+        return str(folders[-1])
+
+    monkeypatch.setattr("clickmill.llm.staging.scratch_folder", new_folder)
+    rng = random.Random(23)
+    originals = [texts.sentence(rng, n_words) for n_words in (5, 12, 40) * 5]
+    rows = list(enumerate(originals + [texts.edited(rng, line) for line in originals]))
+    found = dedup_lines(texts.documents(spark, rows))
+    assert folders and not any(folder.exists() for folder in folders)
+    assert outcome(found.collect()) == Counter(brute_force(rows))
