@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
@@ -216,3 +217,11 @@ def test_sweep_carries_the_best_loss_over_and_ends_a_fold_on_gains():
         (1, 2, True),
     ]
     assert (sweep.best_count(trials, 9), sweep.best_count(trials[:1], 9)) == (2, 9)
+
+
+def test_scoring_unpacks_only_the_features_that_trees_use():
+    nodes = [trees.Node(1, 900_000, 0.5), trees.Node(2, value=-1.0), trees.Node(3, value=2.0)]
+    used, ([tree],) = trees._on_used_features([[trees.build_tree(nodes)]])
+    vectors = pa.array([{"size": 10**6, "indices": [n], "values": [1.0]} for n in (5, 900_000)])
+    ((_, block),) = trees._dense_blocks(vectors, used)
+    assert block.shape == (2, 2) and trees._leaf_values(tree, block).tolist() == [-1, 2]
