@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from clickmill.models import boosting, sparse_boosting, trees
-from clickmill.models.examples import lay_out
+from clickmill.models import boosting, sparse_boosting
+from clickmill.models.examples import lay_out, narrow_vectors
 from clickmill.models.settings import Boosting
 from clickmill.operators.splits import in_holdout
 
@@ -41,3 +41,15 @@ def test_large_sparse_matrices_get_mllibs_trees_without_being_unpacked(
         np.testing.assert_allclose(tree.tolist(), other.tolist(), atol=1e-10)
     assert found.valid_losses == pytest.approx(expected.valid_losses, rel=1e-10)
     assert found.train_losses == pytest.approx(expected.train_losses, rel=1e-10)
+
+
+def test_many_positions_are_looked_up_like_few_are_sliced(examples, monkeypatch):
+    expected = narrow_vectors(examples, [7, 0, 40, 1]).collect()
+    monkeypatch.setattr("clickmill.models.examples.MAX_SLICED_POSITIONS", 3)
+    monkeypatch.setattr("clickmill.models.examples.VectorSlicer", None)
+    narrowed = narrow_vectors(examples, [7, 0, 40, 1])
+    assert narrowed.collect() == expected
+    monkeypatch.setattr(boosting, "GBTClassifier", None)
+    monkeypatch.setattr(boosting, "MAX_UNPACKED_CELLS", 1000)
+    fit = boosting.fit_and_validate(narrow_vectors(examples, range(30)), in_holdout(), SETTINGS)
+    assert fit.valid_loss < np.log(2)
