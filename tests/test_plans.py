@@ -50,6 +50,11 @@ def test_impressions_are_not_shuffled(spark, folder_of_parts, query):
     assert shuffles(physical_plan(query(spark, folder_of_parts))) == []
 
 
+def test_matrix_rows_take_one_join_for_all_their_columns(spark, folder_of_parts):
+    matrix, _ = build_matrix(prepared_log(spark, folder_of_parts))
+    assert physical_plan(matrix).count("HashJoin") == 1
+
+
 def test_saved_models_take_one_trip_to_python(spark, folder_of_parts):
     plan = physical_plan(saved_models.score_with_saved_models(spark, folder_of_parts))
     assert plan.count("EvalPython") == 1
