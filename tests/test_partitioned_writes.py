@@ -13,4 +13,4 @@ def test_rows_are_not_sorted_for_their_partitions(spark, tmp_path):
     (plan,) = (plan for plan in plans if str(tmp_path) in plan)
     assert "Sort" not in plan
     assert sorted(map(tuple, table.read().collect())) == [(n, str(n % 2)) for n in range(100)]
-    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "4"
