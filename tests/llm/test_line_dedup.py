@@ -154,3 +154,13 @@ def test_several_passes_find_all_and_leave_no_large_table_behind(spark, tmp_path
     found = dedup_lines(texts.documents(spark, rows))
     assert folders and not any(folder.exists() for folder in folders)
     assert outcome(found.collect()) == Counter(brute_force(rows))
+
+
+def test_decided_pairs_skip_the_test_for_very_long_lines(spark, monkeypatch):
+    monkeypatch.setattr("clickmill.llm.line_dedup._is_similar", None)
+    rng = random.Random(24)
+    originals = [texts.sentence(rng, n_words) for n_words in (12, 40, 130)]
+    rows = list(enumerate(originals + [texts.edited(rng, line) for line in originals]))
+    found = dedup_lines(texts.documents(spark, rows)).collect()
+    assert outcome(found) == Counter(brute_force(rows))
+    assert sum(row.n_lines_removed for row in found) == len(originals)
