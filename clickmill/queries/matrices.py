@@ -177,7 +177,7 @@ def chi2_selected_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Both sparse matrices, cut to the half of the features with the best chi-square scores."""
     matrix, catalog = build_matrix(prepared_log(spark, folder, spread=True))
     scores = rank_by_chi2(catalog, class_sizes(stacked_log(spark, folder)))
-    return keep_slots(with_cells(matrix), scores.where("selected"))
+    return keep_slots(with_cells(matrix, ones=False), scores.where("selected"))
 
 
 SELECTED_MATRIX_SQL = f"""
