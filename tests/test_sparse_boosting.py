@@ -53,3 +53,18 @@ def test_many_positions_are_looked_up_like_few_are_sliced(examples, monkeypatch)
     monkeypatch.setattr(boosting, "MAX_UNPACKED_CELLS", 1000)
     fit = boosting.fit_and_validate(narrow_vectors(examples, range(30)), in_holdout(), SETTINGS)
     assert fit.valid_loss < np.log(2)
+
+
+def test_rows_of_few_cells_share_fewer_tasks_and_give_the_same_trees(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_UNPACKED_CELLS", 1000)
+    n_tasks, grow, models = [], sparse_boosting._grow, []
+
+    def record(blocks, *arguments):
+        n_tasks.append(blocks.getNumPartitions())
+        return grow(blocks, *arguments)
+
+    monkeypatch.setattr(sparse_boosting, "_grow", record)
+    for rows_per_task in (100, 500):
+        monkeypatch.setattr(sparse_boosting, "ROWS_PER_TASK", rows_per_task)
+        models.append([tree.tolist() for tree in boosting.fit_all_rounds(examples, SETTINGS).model])
+    assert n_tasks == [2, 2, 2, 1, 1, 1] and models[0] == models[1]
