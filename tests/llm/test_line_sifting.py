@@ -53,3 +53,11 @@ def test_crowded_buckets_give_every_pair_across_groups():
         if b >= 200 or (a - b) % 2
     ]
     assert sorted(pair for part in found for pair in zip(*part)) == expected
+
+
+def test_near_copies_find_a_leader_behind_a_first_line_of_another_length():
+    members = np.zeros(501, line_sifting.MEMBER)
+    members["key"], members["line_id"] = 2**32 - 1, range(501)
+    members["n_chars"] = [2000] + [400] * 500
+    found = line_sifting.pairs_with_leaders(members, line_sifting.sketches_overlap, 0.8)
+    assert sorted(zip(*found)) == [(1, n) for n in range(2, 501)]
